@@ -6,7 +6,7 @@ import pytest
 
 from sitekpi import jobs
 from sitekpi.operators import calendar, sales, transfers
-from sitekpi.plans import weekly_kpis
+from sitekpi.plans import annual_report, weekly_kpis
 from sitekpi.sources import inbox
 from tests.oracle import assert_matches_sql, duck
 
@@ -36,6 +36,13 @@ CASES = {
     "goals_json": (jobs.goals_json, inbox.GOALS_JSON_SQL),
     "annual_goal_rows": (jobs.annual_goal_rows, inbox.ANNUAL_GOAL_ROWS_SQL),
     "weekly_labor_kpis": (jobs.weekly_labor_kpis, weekly_kpis.WEEKLY_LABOR_KPIS_SQL),
+    "goals_history_load": (jobs.goals_history_load, annual_report.GOALS_HISTORY_LOAD_SQL),
+    "goal_periods": (jobs.goal_periods, annual_report.GOAL_PERIODS_SQL),
+    "annual_goal_report": (jobs.annual_goal_report, annual_report.ANNUAL_GOAL_REPORT_SQL),
+    "ytd_summary": (jobs.ytd_summary, annual_report.YTD_SUMMARY_SQL),
+    "goal_status": (jobs.goal_status, annual_report.GOAL_STATUS_SQL),
+    "weighted_total_goals": (jobs.weighted_total_goals, annual_report.WEIGHTED_TOTAL_GOALS_SQL),
+    "prior_year_goals": (jobs.prior_year_goals, annual_report.PRIOR_YEAR_GOALS_SQL),
 }
 
 
