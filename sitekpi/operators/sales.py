@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitekpi.config import ReportConfig
 from sitekpi.operators.dims import days_between, reporting_sites, weeks_between
+from sitekpi.session import bounded_broadcast
 from sitekpi.sources.tables import Tables
 
 SALES_SUM = "decimal(28,4)"
@@ -48,38 +49,38 @@ def kept_sales(
 ) -> DataFrame:
     """Per (week_start, warehouse, extra keys): sums over the fact rows kept by the report.
 
-    Kept rows: calendar week within the closed-week window, a reporting site, and a
-    customer whose name is present and not one of the excluded pseudo-customers
-    (exact comparison). Facts are first summed per (week, site, customer): that
-    partial aggregation runs before any shuffle, so the exchange carries at most
-    weeks x sites x customers rows per task and a customer holding a large share of
-    the facts cannot skew a task. Only then are customers filtered, by semi-join.
+    Kept rows: calendar week within the closed-week window (also pushed to the fact
+    scan as a ``time_key`` range), a reporting site, and a customer whose name is
+    present and not one of the excluded pseudo-customers (exact comparison).
+
+    Customers are applied as a semi-join. The kept customer keys are broadcast when
+    a size check shows they fit; beyond that bound the semi-join shuffles, and
+    adaptive execution splits the partition of a customer holding a large share of
+    the facts. The aggregation combines map-side, so its shuffle carries at most
+    weeks x sites rows per task.
     """
     extra = extra or {}
     fact = fact if fact is not None else t.fact_sales
     sl = weeks_between(t.dim_time, cfg.report_start, cfg.last_closed_week)
     sites = reporting_sites(t.dim_warehouses, cfg.sites)
+    customers = bounded_broadcast(
+        t.dim_customers.filter(
+            F.col("customer_name").isNotNull() & ~F.col("customer_name").isin(list(cfg.excluded_customers))
+        ).select("customer_key")
+    )
     rows = (
         fact.filter(sl.fact_filter())
         .join(sl.days.select("time_key", "week_start"), "time_key")
         .join(sites, "warehouse_key")
+        .join(customers, "customer_key", "left_semi")
         .withColumns(extra)
     )
     keys = ["week_start", "warehouse", *extra.keys()]
-    per_customer = rows.groupBy(*keys, "customer_key").agg(
+    return rows.groupBy(*keys).agg(
         F.sum("sales").alias("sales"),
         F.sum("shipquantitycseq").alias("cases"),
         F.count(F.lit(1)).alias("fact_rows"),
     )
-    customers = t.dim_customers.filter(
-        F.col("customer_name").isNotNull() & ~F.col("customer_name").isin(list(cfg.excluded_customers))
-    ).select("customer_key")
-    kept = per_customer.join(customers, "customer_key", "left_semi")
-    return kept.groupBy(*keys).agg(
-        F.sum("sales").alias("sales"),
-        F.sum("cases").alias("cases"),
-        F.sum("fact_rows").alias("fact_rows"),
-    )
 
 
 def weekly_sales_extract(t: Tables, cfg: ReportConfig, fact: DataFrame | None = None) -> DataFrame:

@@ -78,13 +78,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/sitekpi/rdd-checkpoints")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and continue from it.
 
     Used at small stage boundaries (payroll table, weekly goals, the weekly KPI panel)
-    that later steps read several times: it cuts the lineage, so a lost executor
-    re-reads the checkpoint instead of recomputing the fact aggregation, and later
-    plans stay small.
+    that later steps read several times: the lineage is cut, so a lost executor
+    re-reads the table instead of recomputing the fact aggregation, and later plans
+    stay small. (A reliable ``checkpoint()`` would evaluate its input twice.)
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

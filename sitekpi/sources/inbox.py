@@ -79,7 +79,7 @@ def dict_entries(m: Column) -> Column:
 def dict_get(m: Column, key: str) -> Column:
     """Value of ``key`` in a decoded JSON object; the last one if the key repeats."""
     matches = F.filter(F.map_entries(m), lambda e: e["key"] == F.lit(key))
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
+    return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 def _first_present(m: Column, aliases) -> Column:
@@ -194,14 +194,23 @@ def payroll_record_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
     files = _fail_unparsed(payroll_files(inbox).filter(F.col("format") == "records"), strict)
     exploded = files.select("path", "received_at", F.posexplode("records").alias("position", "rec"))
     rec = F.col("rec")
-    return exploded.select(
+    fields = exploded.select(
         "path",
         "received_at",
-        F.col("position").cast("int"),
-        _week(_first_present(rec, WEEK_ALIASES), strict).alias("week_start"),
-        normalize_site(_first_present(rec, SITE_ALIASES)).alias("warehouse"),
-        _number(_first_present(rec, COST_ALIASES), strict, "raw_labor_cost").alias("raw_labor_cost"),
-        _number(_first_present(rec, HOURS_ALIASES), strict, "raw_labor_hours").alias("raw_labor_hours"),
+        F.col("position").cast("int").alias("position"),
+        _first_present(rec, WEEK_ALIASES).alias("week_txt"),
+        _first_present(rec, SITE_ALIASES).alias("site_txt"),
+        _first_present(rec, COST_ALIASES).alias("cost_txt"),
+        _first_present(rec, HOURS_ALIASES).alias("hours_txt"),
+    )
+    return fields.select(
+        "path",
+        "received_at",
+        "position",
+        _week(F.col("week_txt"), strict).alias("week_start"),
+        normalize_site(F.col("site_txt")).alias("warehouse"),
+        _number(F.col("cost_txt"), strict, "raw_labor_cost").alias("raw_labor_cost"),
+        _number(F.col("hours_txt"), strict, "raw_labor_hours").alias("raw_labor_hours"),
     )
 
 
