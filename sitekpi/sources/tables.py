@@ -17,6 +17,13 @@ class Tables:
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], root: str = "") -> Tables:
+        """Tables backed by given DataFrames (e.g. built in memory); others read from ``root``."""
+        t = cls(spark, root)
+        t._cache.update(frames)
+        return t
+
     def __call__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
