@@ -59,3 +59,13 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel: float = 1e-9, abs_: flo
     got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
     bad = [(g, w) for g, w in zip(got_s, want_s) if not all(_close(a, b, rel, abs_) for a, b in zip(g, w))]
     assert not bad, f"{len(bad)} rows differ, e.g. spark={bad[0][0]} duckdb={bad[0][1]} (columns {cols})"
+
+
+def assert_frames_match(got_df, want_df, rel: float = 1e-9, abs_: float = 1e-6) -> None:
+    """Two DataFrames hold the same rows as multisets (floats within tolerance)."""
+    _, got = rows_of(got_df)
+    _, want = rows_of(want_df.select(*got_df.columns))
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
+    bad = [(g, w) for g, w in zip(got_s, want_s) if not all(_close(a, b, rel, abs_) for a, b in zip(g, w))]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[0][0]} vs {bad[0][1]}"
