@@ -26,7 +26,7 @@ from sitekpi.operators.goals import (
 )
 from sitekpi.operators.report import REPORT_COLUMNS, report_order, require_columns, with_ytd_rows
 from sitekpi.session import materialize
-from sitekpi.plans.weekly_kpis import WEEKLY_KPI_SQL_CTES
+from sitekpi.plans.weekly_kpis import TRANSFER_KPI_SQL_CTES, WEEKLY_KPI_SQL_CTES
 from sitekpi.sources.inbox import GOALS_SQL_CTES, goals_json
 from sitekpi.sources.tables import Tables
 
@@ -232,3 +232,22 @@ SELECT n.week_start, n.warehouse, n.acc_week_number, p.g1 AS raw_labor_cost_per_
        p.g2 AS labor_cost_with_pto_per_case_goal, p.g3 AS loaded_labor_cost_per_case_goal
 FROM numbered n LEFT JOIN prior p ON p.week_start = n.week_start AND p.warehouse = n.warehouse
 WHERE n.acc_year = 2026"""
+
+_REPORT_WITH = "WITH " + WEEKLY_KPI_SQL_CTES + "," + GOALS_SQL_CTES + REPORT_SQL_CTES
+
+REPORT_READBACK_SQL = _REPORT_WITH + """
+SELECT acc_year, warehouse, row_type, week_start, raw_labor_cost_per_case, raw_labor_cost_per_case_status FROM report"""
+
+PARTITIONED_REPORT_SINK_SQL = _REPORT_WITH + """
+SELECT acc_year, warehouse, CAST(COUNT(*) AS BIGINT) AS rows FROM report GROUP BY 1, 2"""
+
+WEEKLY_REFRESH_SQL = _REPORT_WITH + """
+SELECT acc_year, warehouse, row_type, week_start, raw_labor_cost_per_case, raw_labor_cost_per_case_goal,
+       raw_labor_cost_per_case_status
+FROM report"""
+
+TRANSFER_ADJUSTED_REPORT_SQL = "WITH " + TRANSFER_KPI_SQL_CTES + "," + GOALS_SQL_CTES + REPORT_SQL_CTES + """
+SELECT acc_year, warehouse, row_type, week_start, all_cases, raw_labor_cost_per_case, raw_labor_cost_per_case_goal,
+       raw_labor_cost_per_case_status, loaded_labor_cost_per_case, loaded_labor_cost_per_case_goal,
+       loaded_labor_cost_per_case_status
+FROM report"""

@@ -23,6 +23,7 @@ from sitekpi.operators.kpis import (
 )
 from sitekpi.operators.sales import WEEKLY_SALES_EXTRACT_SQL, weekly_sales_extract
 from sitekpi.operators.transfers import (
+    WEEKLY_TRANSFER_TABLE_SQL,
     daily_transfers,
     outbound_transfer_lines,
     sales_with_transfers,
@@ -115,14 +116,35 @@ def _r6(x: str) -> str:
     return f"round_even(CAST({x} AS DOUBLE) * 1e6, 0) / 1e6"
 
 
-# CTEs ``kpi_panel`` (unrounded, site codes) and ``kpis`` (the weekly KPI table).
-WEEKLY_KPI_SQL_CTES = PAYROLL_SQL_CTES + f""",
-sales AS ({WEEKLY_SALES_EXTRACT_SQL}),
+def kpi_sql_ctes(with_transfers: bool = False) -> str:
+    """CTEs ``sales``, ``payroll``, ``cal``, ``kpi_panel`` (unrounded, site codes) and ``kpis``.
+
+    With transfers, sales rows carry the site's outbound transfer cases (unpivoted
+    from the wide weekly table), all_cases counts them and ``kpis`` has a
+    transfer_cases column.
+    """
+    if with_transfers:
+        sales = f"""sales_only AS ({WEEKLY_SALES_EXTRACT_SQL}),
+wide AS ({WEEKLY_TRANSFER_TABLE_SQL}),
+long AS (SELECT week_start, 'SP' AS warehouse, transfer_cases_HA AS transfer_cases FROM wide
+         UNION ALL SELECT week_start, 'JA', transfer_cases_JA FROM wide
+         UNION ALL SELECT week_start, 'ML', transfer_cases_ML FROM wide
+         UNION ALL SELECT week_start, 'LX', transfer_cases_LX FROM wide
+         UNION ALL SELECT week_start, 'WA', transfer_cases_WA FROM wide),
+sales AS (SELECT s.week_start, s.warehouse, s.sales, s.cases, l.transfer_cases
+          FROM sales_only s LEFT JOIN long l ON l.week_start = s.week_start AND l.warehouse = s.warehouse)"""
+        tc, tc_sum, tc_all = "s.transfer_cases", "COALESCE(SUM(transfer_cases), 0)", " + CAST(COALESCE(transfer_cases, 0) AS DOUBLE)"
+    else:
+        sales = f"sales AS ({WEEKLY_SALES_EXTRACT_SQL})"
+        tc, tc_sum, tc_all = "CAST(NULL AS DECIMAL(38,4))", "CAST(NULL AS DECIMAL(38,4))", ""
+    return PAYROLL_SQL_CTES + f""",
+{sales},
 cal AS (SELECT DISTINCT week_start, acc_year, acc_week_number, acc_period FROM fiscal_days WHERE week_day_number = 1),
 site_panel AS (
   SELECT c.acc_year, s.week_start, s.warehouse, s.sales, s.cases, p.raw_labor_cost, p.raw_labor_hours,
          CAST(p.raw_labor_cost AS DOUBLE) * CASE s.warehouse WHEN 'LX' THEN 1.08 WHEN 'WA' THEN 1.11
-           WHEN 'JA' THEN 1.09 WHEN 'ML' THEN 1.10 WHEN 'SP' THEN 1.06 END AS labor_cost_with_pto
+           WHEN 'JA' THEN 1.09 WHEN 'ML' THEN 1.10 WHEN 'SP' THEN 1.06 END AS labor_cost_with_pto,
+         {tc} AS transfer_cases
   FROM sales s
   LEFT JOIN payroll p ON p.week_start = s.week_start AND p.warehouse = s.warehouse
   LEFT JOIN cal c ON c.week_start = s.week_start),
@@ -130,11 +152,13 @@ kpi_base AS (
   SELECT * FROM site_panel
   UNION ALL
   SELECT acc_year, week_start, 'TOTAL', COALESCE(SUM(sales), 0), COALESCE(SUM(cases), 0),
-         COALESCE(SUM(raw_labor_cost), 0), COALESCE(SUM(raw_labor_hours), 0), COALESCE(SUM(labor_cost_with_pto), 0)
+         COALESCE(SUM(raw_labor_cost), 0), COALESCE(SUM(raw_labor_hours), 0), COALESCE(SUM(labor_cost_with_pto), 0),
+         {tc_sum}
   FROM site_panel WHERE acc_year IS NOT NULL GROUP BY acc_year, week_start),
 kpi_panel AS (
-  SELECT acc_year, week_start, warehouse, CAST(COALESCE(cases, 0) AS DOUBLE) AS all_cases, cases, sales,
-         raw_labor_hours, raw_labor_cost, labor_cost_with_pto, labor_cost_with_pto * 1.45 AS loaded_labor_cost
+  SELECT acc_year, week_start, warehouse, CAST(COALESCE(cases, 0) AS DOUBLE){tc_all} AS all_cases, cases, sales,
+         raw_labor_hours, raw_labor_cost, labor_cost_with_pto, labor_cost_with_pto * 1.45 AS loaded_labor_cost,
+         transfer_cases
   FROM kpi_base),
 kpis AS (
   SELECT acc_year, week_start, CASE warehouse WHEN 'SP' THEN 'HA' ELSE warehouse END AS warehouse,
@@ -147,7 +171,29 @@ kpis AS (
          {_r6('labor_cost_with_pto')} AS labor_cost_with_pto,
          {_r6('labor_cost_with_pto / NULLIF(all_cases, 0)')} AS labor_cost_with_pto_per_case,
          {_r6('loaded_labor_cost')} AS loaded_labor_cost,
-         {_r6('loaded_labor_cost / NULLIF(all_cases, 0)')} AS loaded_labor_cost_per_case
+         {_r6('loaded_labor_cost / NULLIF(all_cases, 0)')} AS loaded_labor_cost_per_case,
+         {_r6('transfer_cases')} AS transfer_cases
   FROM kpi_panel)"""
 
-WEEKLY_LABOR_KPIS_SQL = "WITH " + WEEKLY_KPI_SQL_CTES + " SELECT * FROM kpis"
+
+WEEKLY_KPI_SQL_CTES = kpi_sql_ctes()
+TRANSFER_KPI_SQL_CTES = kpi_sql_ctes(with_transfers=True)
+
+_KPI_COLUMNS_SQL = ", ".join(WEEKLY_KPI_COLUMNS)
+
+WEEKLY_LABOR_KPIS_SQL = "WITH " + WEEKLY_KPI_SQL_CTES + f" SELECT {_KPI_COLUMNS_SQL} FROM kpis"
+
+TRANSFER_ADJUSTED_KPIS_SQL = "WITH " + TRANSFER_KPI_SQL_CTES + f" SELECT {', '.join(TRANSFER_KPI_COLUMNS)} FROM kpis"
+
+SALES_WITH_TRANSFERS_SQL = "WITH " + TRANSFER_KPI_SQL_CTES + """
+SELECT week_start, warehouse, sales, cases, transfer_cases FROM sales"""
+
+CSV_SINK_SQL = "WITH " + WEEKLY_KPI_SQL_CTES + " SELECT acc_year, week_start, warehouse, raw_labor_cost_per_case FROM kpis"
+
+TABLE_PROFILE_SQL = "WITH " + WEEKLY_KPI_SQL_CTES + " " + " UNION ALL ".join(
+    f"SELECT {grp} AS warehouse, '{c}' AS column_name, '{ty}' AS data_type, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST(COUNT({c}) AS BIGINT) AS non_null FROM kpis{' GROUP BY warehouse' if grp == 'warehouse' else ''}"
+    for grp in ("warehouse", "'ALL'")
+    for c, ty in [("acc_year", "int"), ("week_start", "date"), ("warehouse", "string")]
+    + [(c, "double") for c in WEEKLY_KPI_COLUMNS[3:]]
+)

@@ -120,3 +120,57 @@ def labor_range_totals(cleaned: DataFrame, site: str, start: dt.date, end: dt.da
         "total_hours",
         "total_pay",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NUM = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+
+TIMECARD_SQL_CTES = rf"""
+tc_kind AS (
+  SELECT path, line_no, c1, c2, c3,
+         CASE WHEN line_no = 1 THEN 'report_title'
+              WHEN c1 = 'Counter Date' AND c2 = 'Total Hours' AND c3 = 'Pay Rate Amount' THEN 'header'
+              WHEN c1 IS NOT NULL AND c2 IS NULL AND c3 IS NULL THEN 'title'
+              WHEN c1 IS NOT NULL AND c2 IS NOT NULL AND c3 IS NOT NULL THEN 'data'
+              ELSE 'other' END AS kind,
+         regexp_replace(c1, '^\s+|\s+$', '', 'g') AS c1s
+  FROM timecard_lines),
+tc_parsed AS (
+  SELECT *,
+         last_value(CASE WHEN kind = 'title' THEN c1s END IGNORE NULLS)
+           OVER (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS job_title,
+         COALESCE(CASE WHEN regexp_full_match(c1s, '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN CAST(TRY_STRPTIME(c1s, '%m/%d/%Y') AS DATE) END,
+                  CASE WHEN regexp_full_match(c1s, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST(c1s AS DATE) END) AS date,
+         CASE WHEN regexp_full_match(c2, '{_NUM}') THEN TRY_CAST(trim(c2) AS DECIMAL(18,4)) END AS total_hours,
+         CASE WHEN regexp_full_match(replace(c3, ',', ''), '{_NUM}')
+              THEN TRY_CAST(trim(replace(c3, ',', '')) AS DECIMAL(18,4)) END AS pay_rate_amount
+  FROM tc_kind),
+tc_clean AS (
+  SELECT path, line_no, job_title, date, total_hours, pay_rate_amount,
+         regexp_extract(path, '^timecards/([^/]+)/', 1) AS warehouse
+  FROM tc_parsed
+  WHERE kind = 'data' AND date IS NOT NULL AND total_hours IS NOT NULL AND pay_rate_amount IS NOT NULL),
+tc_weekly AS (
+  SELECT CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start, warehouse,
+         CAST(SUM(total_hours) AS DECIMAL(28,4)) AS total_hours, CAST(SUM(pay_rate_amount) AS DECIMAL(28,4)) AS total_pay,
+         CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT job_title) AS BIGINT) AS job_titles
+  FROM tc_clean GROUP BY 1, 2)
+"""
+
+TIMECARD_CLEANING_SQL = "WITH " + TIMECARD_SQL_CTES + """
+SELECT path, line_no, job_title, date, total_hours, pay_rate_amount FROM tc_clean"""
+
+TIMECARD_REJECTED_LINES_SQL = "WITH " + TIMECARD_SQL_CTES + """
+SELECT path, line_no, c1, c2, c3,
+       CASE WHEN date IS NULL THEN 'bad_date' WHEN total_hours IS NULL THEN 'bad_hours' ELSE 'bad_pay' END AS reason
+FROM tc_parsed
+WHERE kind = 'data' AND (date IS NULL OR total_hours IS NULL OR pay_rate_amount IS NULL)"""
+
+TIMECARD_WEEKLY_LABOR_SQL = "WITH " + TIMECARD_SQL_CTES + " SELECT * FROM tc_weekly"
+
+LABOR_RANGE_TOTALS_SQL = "WITH " + TIMECARD_SQL_CTES + """
+SELECT 'LX' AS warehouse, DATE '2025-08-03' AS start_date, DATE '2025-08-09' AS end_date,
+       CAST(COALESCE(SUM(total_hours), 0) AS DECIMAL(28,4)) AS total_hours,
+       CAST(COALESCE(SUM(pay_rate_amount), 0) AS DECIMAL(28,4)) AS total_pay
+FROM tc_clean WHERE warehouse = 'LX' AND date BETWEEN DATE '2025-08-03' AND DATE '2025-08-09'"""

@@ -6,8 +6,8 @@ import pytest
 
 from sitekpi import jobs
 from sitekpi.operators import calendar, sales, transfers
-from sitekpi.plans import annual_report, weekly_kpis
-from sitekpi.sources import inbox
+from sitekpi.plans import annual_report, audits, legacy, weekly_kpis
+from sitekpi.sources import inbox, timecards
 from tests.oracle import assert_matches_sql, duck
 
 CASES = {
@@ -43,6 +43,24 @@ CASES = {
     "goal_status": (jobs.goal_status, annual_report.GOAL_STATUS_SQL),
     "weighted_total_goals": (jobs.weighted_total_goals, annual_report.WEIGHTED_TOTAL_GOALS_SQL),
     "prior_year_goals": (jobs.prior_year_goals, annual_report.PRIOR_YEAR_GOALS_SQL),
+    "timecard_cleaning": (jobs.timecard_cleaning, timecards.TIMECARD_CLEANING_SQL),
+    "timecard_rejected_lines": (jobs.timecard_rejected_lines, timecards.TIMECARD_REJECTED_LINES_SQL),
+    "timecard_weekly_labor": (jobs.timecard_weekly_labor, timecards.TIMECARD_WEEKLY_LABOR_SQL),
+    "labor_range_totals": (jobs.labor_range_totals, timecards.LABOR_RANGE_TOTALS_SQL),
+    "payroll_vs_timecards": (jobs.payroll_vs_timecards, audits.PAYROLL_VS_TIMECARDS_SQL),
+    "period_summary": (jobs.period_summary, audits.PERIOD_SUMMARY_SQL),
+    "site_week_coverage": (jobs.site_week_coverage, audits.SITE_WEEK_COVERAGE_SQL),
+    "kpi_head_tail": (jobs.kpi_head_tail, audits.KPI_HEAD_TAIL_SQL),
+    "table_profile": (jobs.table_profile, weekly_kpis.TABLE_PROFILE_SQL),
+    "transfer_adjusted_kpis": (jobs.transfer_adjusted_kpis, weekly_kpis.TRANSFER_ADJUSTED_KPIS_SQL),
+    "sales_with_transfers": (jobs.sales_with_transfers, weekly_kpis.SALES_WITH_TRANSFERS_SQL),
+    "transfer_adjusted_report": (jobs.transfer_adjusted_report, annual_report.TRANSFER_ADJUSTED_REPORT_SQL),
+    "csv_sink": (jobs.csv_sink, weekly_kpis.CSV_SINK_SQL),
+    "report_readback": (jobs.report_readback, annual_report.REPORT_READBACK_SQL),
+    "partitioned_report_sink": (jobs.partitioned_report_sink, annual_report.PARTITIONED_REPORT_SINK_SQL),
+    "weekly_refresh": (jobs.weekly_refresh, annual_report.WEEKLY_REFRESH_SQL),
+    "legacy_labor_kpis": (jobs.legacy_labor_kpis, legacy.LEGACY_LABOR_KPIS_SQL),
+    "legacy_goal_report": (jobs.legacy_goal_report, legacy.LEGACY_GOAL_REPORT_SQL),
 }
 
 
