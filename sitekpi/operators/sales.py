@@ -128,18 +128,19 @@ def sales_detail(t: Tables, cfg: ReportConfig, with_products: bool = True) -> Da
     a commodity) drops out. Products are joined to commodities first, so the fact
     meets one product-commodity table, as a semi-join (it adds no columns). Copies of
     fact rows stay copies. ``with_products=False`` skips the product dimensions.
-    The customer join is a shuffle join when the customer table is large; adaptive
-    execution splits the partition of a customer holding a large share of facts.
+    Dimensions are broadcast after a size check; beyond the bound the join shuffles
+    and adaptive execution splits the partition of a customer or product holding a
+    large share of the facts.
     """
     sl = weeks_between(t.dim_time, cfg.report_start, cfg.last_closed_week)
     sites = reporting_sites(t.dim_warehouses, cfg.sites)
-    customers = t.dim_customers.select("customer_key", "customer_name", "division")
+    customers = bounded_broadcast(t.dim_customers.select("customer_key", "customer_name", "division"))
     rows = t.fact_sales.filter(sl.fact_filter()).join(sl.days, "time_key").join(sites, "warehouse_key")
     if with_products:
         products = t.dim_products.select("product_key", "commodity_key").join(
-            t.dim_commodities.select("commodity_key"), "commodity_key"
+            bounded_broadcast(t.dim_commodities.select("commodity_key")), "commodity_key"
         )
-        rows = rows.join(products.select("product_key"), "product_key", "left_semi")
+        rows = rows.join(bounded_broadcast(products.select("product_key")), "product_key", "left_semi")
     rows = rows.join(customers, "customer_key")
     return rows.select(
         "date",

@@ -31,6 +31,11 @@ def outbound_transfer_lines(t: Tables, cfg: ReportConfig) -> DataFrame:
     that differs from the origin) reach the header scan; item filters (commodity
     without trailing blanks, class) apply to the item master before its join. NULL
     destinations, commodities or classes drop the line. Copies of lines stay.
+
+    Header and lines are both large: they meet in a shuffle join on the reference
+    number (unique in the header, a few lines each). The filtered item master is
+    broadcast after a size check; beyond it, adaptive execution splits the partition
+    of an item that carries a large share of the lines.
     """
     head = t.xfer_header.filter(
         (F.col("ship_date") >= _key(cfg.report_start))
@@ -44,8 +49,10 @@ def outbound_transfer_lines(t: Tables, cfg: ReportConfig) -> DataFrame:
         F.col("transfer_from_warehouse").alias("from_warehouse"),
         F.col("transfer_to_warehouse").alias("to_warehouse"),
     )
-    items = t.product_master.select("product", F.rtrim(F.col("commodity")).alias("commodity"), "class").filter(
-        ~F.col("commodity").isin(list(cfg.excluded_commodities)) & ~F.col("class").isin(list(cfg.excluded_classes))
+    items = bounded_broadcast(
+        t.product_master.select("product", F.rtrim(F.col("commodity")).alias("commodity"), "class").filter(
+            ~F.col("commodity").isin(list(cfg.excluded_commodities)) & ~F.col("class").isin(list(cfg.excluded_classes))
+        )
     )
     lines = t.xfer_detail.select("reference_number", "line_number", "product", "receive_quantity")
     joined = lines.join(head, "reference_number").join(items, "product")

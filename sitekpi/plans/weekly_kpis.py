@@ -60,8 +60,13 @@ def payroll_panel(sales: DataFrame, payroll: DataFrame, fiscal_days: DataFrame)
 
 
 def kpis_from_panel(panel: DataFrame, cfg: ReportConfig, transfer_col: str | None = None) -> DataFrame:
-    """PTO cost, TOTAL rows and unit rates of a (week, site) panel, unrounded, site codes kept."""
-    with_pto = with_site_pto(panel, cfg.pto_factors)
+    """PTO cost, TOTAL rows and unit rates of a (week, site) panel, unrounded, site codes kept.
+
+    The site panel is written once (it is weeks x sites rows): the TOTAL rows and the
+    site rows are then both read from it, instead of each branch of the union
+    re-running the fact aggregation.
+    """
+    with_pto = materialize(with_site_pto(panel, cfg.pto_factors), "site_panel")
     by = ("acc_year", "week_start")
     measures = (*TOTAL_MEASURES, "labor_cost_with_pto") + ((transfer_col,) if transfer_col else ())
     totals = site_totals(with_pto, measures, by)
@@ -72,7 +77,7 @@ def weekly_labor_kpi_panel(t: Tables, cfg: ReportConfig, fact: DataFrame | None
     """The unrounded KPI panel with site codes (SP not yet relabelled)."""
     sales = weekly_sales_extract(t, cfg, fact=fact)
     payroll = payroll_history_load(inbox if inbox is not None else t.inbox_files)
-    return materialize(kpis_from_panel(payroll_panel(sales, payroll, t.fiscal_days), cfg))
+    return kpis_from_panel(payroll_panel(sales, payroll, t.fiscal_days), cfg)
 
 
 def weekly_labor_kpis(t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None) -> DataFrame:
@@ -95,7 +100,7 @@ def transfer_adjusted_panel(t: Tables, cfg: ReportConfig) -> DataFrame:
     sales = sales_with_transfers(weekly_sales_extract(t, cfg), transfer_table(t, cfg), cfg)
     payroll = payroll_history_load(t.inbox_files)
     panel = payroll_panel(sales, payroll, t.fiscal_days)
-    return materialize(kpis_from_panel(panel, cfg, transfer_col="transfer_cases"))
+    return kpis_from_panel(panel, cfg, transfer_col="transfer_cases")
 
 
 def transfer_adjusted_kpis(t: Tables, cfg: ReportConfig) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each export file is a report title line, then sections: a job-title line, a header
 line, data lines and a subtotal line. Lines arrive as rows (path, line_no, c0..c3).
-The section title is carried down with a window partitioned by file and ordered by
-line number, so titles never cross files and each file is handled by one task
-(export files are bounded; more data means more files, i.e. more tasks).
+Each data line takes the title of the last title line above it in the same file.
+Title lines are few (one per section), so they are turned into line-number
+intervals per file and joined to the data lines where those lines already sit
+(broadcast after a size check): no shuffle of the lines, and one very large export
+is still read and matched by many tasks. Titles never cross files.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import iso_date_or_null, week_start
 from sitekpi.functions.numeric import NUMBER_PATTERN
+from sitekpi.session import bounded_broadcast
 
 # Column titles of the header line repeated in every section.
 HEADER_LINE = ("Counter Date", "Total Hours", "Pay Rate Amount")
@@ -51,11 +54,9 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("other"))
     )
     k = lines.select("path", "line_no", "c1", "c2", "c3", kind.alias("kind"))
-    per_file = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    title_here = F.when(F.col("kind") == "title", _strip(F.col("c1")))
-    return k.withColumns(
+    titled = k.join(title_intervals(k), title_match(), "left").drop("t_path", "t_start", "t_end")
+    return titled.withColumns(
         {
-            "job_title": F.last(title_here, ignorenulls=True).over(per_file),
             "date": timecard_date(c1),
             "total_hours": _number(c2),
             "pay_rate_amount": _number(F.regexp_replace(c3, ",", "")),
@@ -63,6 +64,27 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def title_intervals(kinds: DataFrame) -> DataFrame:
+    """Per file, each title line's span: from its line up to the next title line.
+
+    Only title lines are windowed (a handful per file), ordered by line number within
+    their file. The result is broadcast when a size check shows it fits.
+    """
+    titles = kinds.filter(F.col("kind") == "title").select(
+        F.col("path").alias("t_path"), F.col("line_no").alias("t_start"), _strip(F.col("c1")).alias("job_title")
+    )
+    nxt = F.lead("t_start").over(Window.partitionBy("t_path").orderBy("t_start"))
+    return bounded_broadcast(titles.withColumn("t_end", F.coalesce(nxt, F.lit(2**31 - 1))))
+
+
+def title_match():
+    return (
+        (F.col("path") == F.col("t_path"))
+        & (F.col("line_no") > F.col("t_start"))
+        & (F.col("line_no") < F.col("t_end"))
+    )
+
+
 def timecard_cleaning(lines: DataFrame) -> DataFrame:
     """Data lines whose date, hours and pay all parse, with their section title."""
     c = classified_lines(lines)
