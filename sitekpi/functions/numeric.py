@@ -50,7 +50,3 @@ def strict_decimal(txt: Column, what: str, dtype: str = "decimal(18,4)") -> Colu
         txt.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparseable {what}: "), txt)),
     ).otherwise(parsed)
-
-
-def zero_if_null(x: Column) -> Column:
-    return F.coalesce(x, F.lit(0))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitekpi.config import TOTAL
 from sitekpi.functions.dates import goal_horizon
 from sitekpi.functions.text import relabel_sites
 from sitekpi.operators.kpis import is_total
@@ -149,19 +148,3 @@ def rescale_goals(panel: DataFrame, acc_year: int) -> DataFrame:
 
 def with_goal_columns(kpis: DataFrame) -> DataFrame:
     return kpis.withColumns({g: F.lit(None).cast("double") for g in GOAL_COLUMNS})
-
-
-__all__ = [
-    "GOAL_COLUMNS",
-    "GOAL_ACTUALS",
-    "TOTAL",
-    "goal_period_bounds",
-    "expand_goals_weekly",
-    "goal_periods",
-    "attach_plan_goals",
-    "prior_year_goal_rows",
-    "attach_prior_year_goals",
-    "weighted_total_goals",
-    "rescale_goals",
-    "with_goal_columns",
-]

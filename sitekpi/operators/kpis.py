@@ -70,11 +70,6 @@ def with_site_pto(panel: DataFrame, factors: dict) -> DataFrame:
     )
 
 
-def totals_with_pto(panel: DataFrame, by=("acc_year", "week_start")) -> DataFrame:
-    """Site totals where TOTAL's PTO cost is the week's sum of site PTO costs (0 if none)."""
-    return site_totals(panel, (*TOTAL_MEASURES, "labor_cost_with_pto"), by)
-
-
 def unit_rates(panel: DataFrame, loaded_multiplier: float, transfer_col: str | None = None) -> DataFrame:
     """all_cases, sales per case, cases per hour, and each cost per case.
 
