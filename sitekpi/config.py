@@ -66,6 +66,7 @@ class ReportConfig:
     goal_policy: dict = field(default_factory=lambda: dict(DEFAULT_GOAL_POLICY))
     legacy_excluded_weeks: tuple[dt.date, ...] = DEFAULT_LEGACY_EXCLUDED_WEEKS
     decimals: int = 6
+    # Count outbound transfer cases into all_cases (otherwise they are attached but not counted).
     include_transfers: bool = False
 
     @property

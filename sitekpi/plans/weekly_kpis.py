@@ -74,7 +74,13 @@ def kpis_from_panel(panel: DataFrame, cfg: ReportConfig, transfer_col: str | Non
 
 
 def weekly_labor_kpi_panel(t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None) -> DataFrame:
-    """The unrounded KPI panel with site codes (SP not yet relabelled)."""
+    """The unrounded KPI panel with site codes (SP not yet relabelled).
+
+    With ``cfg.include_transfers`` all_cases also counts the site's outbound transfer
+    cases (the panel then carries a transfer_cases column).
+    """
+    if cfg.include_transfers:
+        return transfer_adjusted_panel(t, cfg, fact=fact, inbox=inbox)
     sales = weekly_sales_extract(t, cfg, fact=fact)
     payroll = payroll_history_load(inbox if inbox is not None else t.inbox_files)
     return kpis_from_panel(payroll_panel(sales, payroll, t.fiscal_days), cfg)
@@ -95,10 +101,12 @@ def transfer_table(t: Tables, cfg: ReportConfig) -> DataFrame:
     return weekly_transfer_table(weekly, t, cfg)
 
 
-def transfer_adjusted_panel(t: Tables, cfg: ReportConfig) -> DataFrame:
+def transfer_adjusted_panel(
+    t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None
+) -> DataFrame:
     """KPI panel whose all_cases counts outbound transfer cases too (unrounded, site codes)."""
-    sales = sales_with_transfers(weekly_sales_extract(t, cfg), transfer_table(t, cfg), cfg)
-    payroll = payroll_history_load(t.inbox_files)
+    sales = sales_with_transfers(weekly_sales_extract(t, cfg, fact=fact), transfer_table(t, cfg), cfg)
+    payroll = payroll_history_load(inbox if inbox is not None else t.inbox_files)
     panel = payroll_panel(sales, payroll, t.fiscal_days)
     return kpis_from_panel(panel, cfg, transfer_col="transfer_cases")
 
