@@ -33,17 +33,30 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _csv(df: DataFrame, out_dir: str | None, order=()) -> DataFrame:
+    """Optionally overwrite ``out_dir`` with a header CSV of ``df`` (rows in ``order``)."""
+    if out_dir:
+        files.write_csv(df.orderBy(*order) if order else df, out_dir)
+    return df
+
+
 # ------------------------------------------------------------------ extracts
 
 
-def weekly_sales_extract(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Weekly net sales and shipped cases per reporting site over the closed weeks."""
-    return sales.weekly_sales_extract(_t(spark, data_dir), cfg)
+def weekly_sales_extract(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Weekly net sales and shipped cases per reporting site over the closed weeks, by week.
+
+    With ``out_dir`` the extract file is overwritten (header CSV, rows by week).
+    """
+    out = sales.weekly_sales_extract(_t(spark, data_dir), cfg).orderBy("week_start", "warehouse")
+    return _csv(out, out_dir)
 
 
-def fiscal_calendar_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fiscal year, week start and week number of every fiscal week."""
-    return calendar.fiscal_calendar_extract(_t(spark, data_dir).fiscal_days)
+def fiscal_calendar_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fiscal year, week start and week number of every fiscal week (optionally written)."""
+    return _csv(calendar.fiscal_calendar_extract(_t(spark, data_dir).fiscal_days), out_dir, ("week_start",))
 
 
 def closed_weeks_filter(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -93,9 +106,15 @@ def weekly_transfers(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     return transfers.weekly_transfers(transfers.daily_transfers(transfers.outbound_transfer_lines(t, cfg)), t.dim_time)
 
 
-def weekly_transfer_table(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Wide weekly table of outbound transfer quantities per sending site, with fiscal year."""
-    return weekly_kpis.transfer_table(_t(spark, data_dir), cfg)
+def weekly_transfer_table(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Wide weekly table of outbound transfer quantities per sending site, with fiscal year.
+
+    All sites come from one scan of the transfer tables. With ``out_dir`` the
+    transfer extract file is overwritten.
+    """
+    return _csv(weekly_kpis.transfer_table(_t(spark, data_dir), cfg), out_dir, ("week_start",))
 
 
 def sales_with_transfers(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -168,9 +187,15 @@ def goal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ KPI table and report
 
 
-def weekly_labor_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Flagship weekly KPI table per site and network TOTAL."""
-    return weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg)
+def weekly_labor_kpis(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Flagship weekly KPI table per site and network TOTAL.
+
+    A repeated payroll key stops the job. With ``out_dir`` the weekly KPI file is
+    overwritten (header CSV).
+    """
+    return _csv(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg), out_dir, ("week_start", "warehouse"))
 
 
 def transfer_adjusted_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -178,16 +203,32 @@ def transfer_adjusted_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig
     return weekly_kpis.transfer_adjusted_kpis(_t(spark, data_dir), cfg)
 
 
-def annual_goal_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per fiscal year and site: weekly rows with goals and status plus a YTD row."""
+def annual_goal_report(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Per fiscal year and site: weekly rows with goals and status plus a YTD row.
+
+    Sites alphabetically, weeks ascending, YTD last. With ``out_dir`` the report is
+    written as one part per fiscal year and site.
+    """
     t = _t(spark, data_dir)
-    return annual_report.annual_goal_report(weekly_kpis.weekly_labor_kpis(t, cfg), t, cfg)
+    report = annual_report.annual_goal_report(weekly_kpis.weekly_labor_kpis(t, cfg), t, cfg)
+    if out_dir:
+        files.write_report_parts(report, out_dir)
+    return report
+
 
+def transfer_adjusted_report(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Yearly goal report built on the transfer-adjusted KPI table.
 
-def transfer_adjusted_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Yearly goal report built on the transfer-adjusted KPI table."""
+    With ``out_dir`` the report is written as one part per fiscal year and site.
+    """
     t = _t(spark, data_dir)
     report = annual_report.annual_goal_report(weekly_kpis.full_transfer_adjusted_kpis(t, cfg), t, cfg)
+    if out_dir:
+        files.write_report_parts(report, out_dir)
     return report.select(
         "acc_year",
         "warehouse",
@@ -350,26 +391,65 @@ def dense_sales_grid(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     return sales.dense_sales_grid(sl_detail)
 
 
-def legacy_sales_extract(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Older extract: full star-schema detail, then the dense week x site grid."""
-    _, grid = legacy.legacy_sales_grid(_t(spark, data_dir), cfg)
+def legacy_sales_extract(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Older extract: full star-schema detail, then the dense week x site grid.
+
+    With ``out_dir`` the grid file and the detail file are written (header CSVs).
+    """
+    detail, grid = legacy.legacy_sales_grid(_t(spark, data_dir), cfg)
+    if out_dir:
+        legacy.write_legacy_extract(detail, grid, out_dir)
     return grid
 
 
-def legacy_labor_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Older weekly KPI table (totals before joining, weekly goals, no fiscal year)."""
-    return legacy.legacy_labor_kpis(_t(spark, data_dir), cfg)
+def legacy_labor_kpis(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Older weekly KPI table (totals before joining, weekly goals, no fiscal year).
 
+    Repeated payroll or goal keys stop the job. With ``out_dir`` the enriched KPI file
+    is overwritten.
+    """
+    return _csv(legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), out_dir, ("week_start", "warehouse"))
 
-def legacy_goal_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Older report: weekly rows with recomputed TOTAL goals and an all-time row per site."""
-    return legacy.legacy_goal_report(legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), cfg)
+
+def legacy_goal_report(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Older report: weekly rows with recomputed TOTAL goals and an all-time row per site.
+
+    With ``out_dir`` one part per site is written.
+    """
+    report = legacy.legacy_goal_report(legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), cfg)
+    if out_dir:
+        files.write_report_parts(report, out_dir, keys=("warehouse",))
+    return report
 
 
-def oldest_weekly_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Oldest report's weekly totals with the plain mean of site sales per case."""
+def oldest_weekly_report(
+    spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Oldest report's weekly totals with the plain mean of site sales per case.
+
+    With ``out_dir`` one part per site (its grid rows) and one totals part are written.
+    """
     _, grid = legacy.legacy_sales_grid(_t(spark, data_dir), cfg)
-    return legacy.oldest_weekly_report(grid)
+    totals = legacy.oldest_weekly_report(grid)
+    if out_dir:
+        legacy.write_oldest_report(grid, totals, out_dir)
+    return totals
+
+
+def legacy_refresh(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_root: str | None = None) -> str:
+    """Run the older chain end to end into a fresh folder; returns the folder."""
+    root = out_root or new_work_dir(spark, "legacy_run")
+    legacy_sales_extract(spark, data_dir, cfg, f"{root}/extract")
+    legacy_labor_kpis(spark, data_dir, cfg, f"{root}/enriched_kpis")
+    legacy_goal_report(spark, data_dir, cfg, f"{root}/report")
+    oldest_weekly_report(spark, data_dir, cfg, f"{root}/oldest_report")
+    return root
 
 
 def customer_drilldown(

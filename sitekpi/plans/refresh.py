@@ -44,7 +44,7 @@ def run_weekly_refresh(spark: SparkSession, data_dir: str, out_root: str, cfg: R
     run = f"{out_root.rstrip('/')}/run={cfg.as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
 
     write_csv(weekly_sales_extract(t, cfg).orderBy("week_start", "warehouse"), f"{run}/weekly_sales")
-    write_csv(fiscal_calendar_extract(t.fiscal_days), f"{run}/fiscal_calendar")
+    write_csv(fiscal_calendar_extract(t.fiscal_days).orderBy("week_start"), f"{run}/fiscal_calendar")
     write_csv(transfer_table(t, cfg).orderBy("week_start"), f"{run}/weekly_transfers")
 
     write_csv(weekly_labor_kpis(t, cfg), f"{run}/weekly_kpis")

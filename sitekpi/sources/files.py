@@ -111,7 +111,7 @@ def write_report_parts(report: DataFrame, path: str, keys=REPORT_PART_KEYS, fmt:
     """
     (
         report.repartition(*keys)
-        .sortWithinPartitions(*keys, F.col("week_start").asc_nulls_last())
+        .sortWithinPartitions(*keys, *([F.col("week_start").asc_nulls_last()] if "week_start" in report.columns else []))
         .write.mode("overwrite")
         .partitionBy(*keys)
         .format(fmt)
