@@ -98,42 +98,34 @@ def _number(txt: Column, strict: bool, what: str) -> Column:
 
 
 def payroll_files(inbox: DataFrame) -> DataFrame:
-    """Inbox rows under ``payroll/`` with their text and detected layout.
+    """Inbox rows under ``payroll/`` with their text and layout.
 
     ``format`` is ``nested`` for a JSON object, ``records`` for a JSON array and
-    ``text`` otherwise; ``parsed`` tells whether the JSON actually decoded.
+    ``text`` otherwise, told by the first non-blank character (a cheap test that can
+    be pushed into filters; the JSON itself is decoded once, by the parser of that
+    layout).
     """
     files = inbox.filter(F.col("path").startswith(PAYROLL_PREFIX)).select(
         "path", "received_at", _text(F.col("content")).alias("text")
     )
     first = _first_char(F.col("text"))
-    nested = F.from_json(F.col("text"), NESTED_SCHEMA)
-    records = F.from_json(F.col("text"), RECORDS_SCHEMA)
     fmt = F.when(first == "{", F.lit("nested")).when(first == "[", F.lit("records")).otherwise(F.lit("text"))
-    return files.select(
-        "path",
-        "received_at",
-        "text",
-        fmt.alias("format"),
-        F.when(first == "{", nested).alias("nested"),
-        F.when(first == "[", records).alias("records"),
-    ).withColumn(
-        "parsed",
-        F.when(F.col("format") == "nested", F.col("nested").isNotNull())
-        .when(F.col("format") == "records", F.col("records").isNotNull())
-        .otherwise(F.lit(True)),
-    )
+    return files.withColumn("format", fmt)
 
 
-def _fail_unparsed(files: DataFrame, strict: bool) -> DataFrame:
-    if not strict:
-        return files
-    return files.withColumn(
-        "parsed",
-        F.when(~F.col("parsed"), F.raise_error(F.concat(F.lit("payroll file does not parse: "), F.col("path")))).otherwise(
-            F.col("parsed")
-        ),
-    ).filter(F.col("parsed"))
+def _decoded(files: DataFrame, layout: str, schema: str, strict: bool) -> DataFrame:
+    """Files of one layout with their JSON decoded as ``doc``.
+
+    An undecodable file stops the job when ``strict``; otherwise it keeps a NULL
+    ``doc`` and yields no rows. The failure test names the layout itself, because the
+    optimizer may evaluate copies of it below the layout filter.
+    """
+    mine = F.col("format") == layout
+    out = files.filter(mine).select("path", "received_at", "format", F.from_json(F.col("text"), schema).alias("doc"))
+    if strict:
+        bad = F.concat(F.lit("payroll file does not parse: "), F.col("path"))
+        out = out.withColumn("doc", F.when(mine & F.col("doc").isNull(), F.raise_error(bad)).otherwise(F.col("doc")))
+    return out
 
 
 def payroll_nested_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
@@ -143,10 +135,10 @@ def payroll_nested_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
     and upper-cased (TOTAL stays), metrics are cast to decimal; a bad number or week
     key stops the job when ``strict``. ``position`` orders rows within the file.
     """
-    files = _fail_unparsed(payroll_files(inbox).filter(F.col("format") == "nested"), strict)
+    files = _decoded(payroll_files(inbox), "nested", NESTED_SCHEMA, strict)
     rows = F.flatten(
         F.transform(
-            dict_entries(F.col("nested")),
+            dict_entries(F.col("doc")),
             lambda w: F.transform(
                 F.coalesce(dict_entries(w["value"]), F.array().cast("array<struct<key:string,value:map<string,string>>>")),
                 lambda s: F.struct(
@@ -191,8 +183,8 @@ def payroll_record_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
     raw_labor_cost or labor_cost; hours from raw_labor_hours or labor_hours, taking
     the first present. ``position`` is the 0-based index in the array.
     """
-    files = _fail_unparsed(payroll_files(inbox).filter(F.col("format") == "records"), strict)
-    exploded = files.select("path", "received_at", F.posexplode("records").alias("position", "rec"))
+    files = _decoded(payroll_files(inbox), "records", RECORDS_SCHEMA, strict)
+    exploded = files.select("path", "received_at", F.posexplode("doc").alias("position", "rec"))
     rec = F.col("rec")
     fields = exploded.select(
         "path",
@@ -264,11 +256,12 @@ def payroll_rows(inbox: DataFrame, strict: bool = True) -> DataFrame:
     """All payroll rows of all files, before any de-duplication across files.
 
     With ``strict``, a payroll file that is neither a decodable JSON object, a
-    decodable JSON array nor a ``.txt`` text stops the job.
+    decodable JSON array nor a ``.txt`` text stops the job (JSON files are checked by
+    their parsers, other files here).
     """
     if strict:
         files = payroll_files(inbox)
-        is_bad = ~F.col("parsed") | ((F.col("format") == "text") & ~F.col("path").endswith(".txt"))
+        is_bad = (F.col("format") == "text") & ~F.col("path").endswith(".txt")
         bad = files.filter(is_bad)
         guard = bad.select(
             F.lit(None).cast("string").alias("path"),
@@ -357,7 +350,10 @@ def goal_files(inbox: DataFrame) -> DataFrame:
     doc = F.when(first == "{", F.from_json(F.col("text"), NESTED_SCHEMA))
     return files.select("path", "received_at", doc.alias("doc")).withColumn(
         "doc",
-        F.when(F.col("doc").isNull(), F.raise_error(F.concat(F.lit("goal file is not a JSON object: "), F.col("path")))).otherwise(
+        F.when(
+            F.col("path").startswith(GOALS_PREFIX) & F.col("doc").isNull(),
+            F.raise_error(F.concat(F.lit("goal file is not a JSON object: "), F.col("path"))),
+        ).otherwise(
             F.col("doc")
         ),
     )
