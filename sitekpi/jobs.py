@@ -267,6 +267,11 @@ def prior_year_goals(spark: SparkSession, data_dir: str, acc_year: int = 2026, c
     return annual_report.prior_year_goals(weekly_kpis.weekly_labor_kpis(t, cfg), t, acc_year)
 
 
+def goal_gap_trend(spark: SparkSession, data_dir: str, weeks: int = 4, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Weekly raw cost-per-case gap to goal per site, with a rolling mean and over-goal count."""
+    return audits.goal_gap_trend(annual_goal_report(spark, data_dir, cfg), weeks)
+
+
 def report_layout(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The yearly report with display headers in a fixed order."""
     return display_layout(annual_goal_report(spark, data_dir, cfg))

@@ -51,6 +51,7 @@ CASES = {
     "period_summary": (jobs.period_summary, audits.PERIOD_SUMMARY_SQL),
     "site_week_coverage": (jobs.site_week_coverage, audits.SITE_WEEK_COVERAGE_SQL),
     "kpi_head_tail": (jobs.kpi_head_tail, audits.KPI_HEAD_TAIL_SQL),
+    "goal_gap_trend": (jobs.goal_gap_trend, audits.GOAL_GAP_TREND_SQL),
     "table_profile": (jobs.table_profile, weekly_kpis.TABLE_PROFILE_SQL),
     "transfer_adjusted_kpis": (jobs.transfer_adjusted_kpis, weekly_kpis.TRANSFER_ADJUSTED_KPIS_SQL),
     "sales_with_transfers": (jobs.sales_with_transfers, weekly_kpis.SALES_WITH_TRANSFERS_SQL),
