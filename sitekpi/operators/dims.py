@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import lit_date
-from sitekpi.session import BROADCAST_ROW_LIMIT, bounded_broadcast
+from sitekpi.session import bounded_broadcast, broadcast_row_limit
 
 
 @dataclass
@@ -31,7 +31,7 @@ class DaySlice:
         return F.col(key_col).between(self.key_min, self.key_max)
 
 
-def day_slice(dim_time: DataFrame, cond, cols: list, max_rows: int = BROADCAST_ROW_LIMIT) -> DaySlice:
+def day_slice(dim_time: DataFrame, cond, cols: list, max_rows: int | None = None) -> DaySlice:
     """Rows of ``dim_time`` meeting ``cond``, broadcast after a size check.
 
     One small job measures the slice: its row count (the broadcast bound) and the
@@ -39,7 +39,8 @@ def day_slice(dim_time: DataFrame, cond, cols: list, max_rows: int = BROADCAST_R
     """
     days = dim_time.filter(cond).select(*cols)
     stats = days.agg(F.count(F.lit(1)).alias("n"), F.min("time_key").alias("lo"), F.max("time_key").alias("hi")).first()
-    joinable = F.broadcast(days) if stats["n"] <= max_rows else days
+    limit = broadcast_row_limit(dim_time.sparkSession) if max_rows is None else max_rows
+    joinable = F.broadcast(days) if stats["n"] <= limit else days
     return DaySlice(joinable, stats["lo"], stats["hi"])
 
 

@@ -18,8 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
 }
 
-# Dimension tables are broadcast only when they hold at most this many rows.
+# Dimension tables are broadcast only when they hold at most this many rows; the
+# session setting below overrides it.
 BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT_CONF = "sitekpi.broadcast.maxRows"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -44,15 +46,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitek
     return builder.getOrCreate()
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_row_limit(spark: SparkSession) -> int:
+    """Row bound for broadcasting a dimension (``sitekpi.broadcast.maxRows``, default 100k)."""
+    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check is a small job over an already filtered dimension. Above the bound the
     frame is returned unmarked and the planner picks a shuffle join (adaptive execution
-    still converts it to a broadcast when the measured size is small).
+    still converts it to a broadcast when the measured size is small, and splits
+    skewed partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -80,3 +80,24 @@ def test_job_matches_reference_sql(spark, sf01, con, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Every join as a shuffle join: no size-checked broadcasts, no automatic ones."""
+    old_auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("sitekpi.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("sitekpi.broadcast.maxRows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_auto)
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["weekly_labor_kpis", "sales_detail", "outbound_transfer_lines", "timecard_cleaning"])
+def test_results_do_not_depend_on_broadcasts(spark, sf01, con, no_broadcasts, name):
+    job, sql = CASES[name]
+    df = job(spark, sf01)
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(df, sql, sf01, con=con)
