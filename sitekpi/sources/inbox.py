@@ -54,36 +54,29 @@ def _first_char(txt: Column) -> Column:
     return F.substring(F.regexp_replace(txt, r"^\s+", ""), 1, 1)
 
 
-def dict_entries(m: Column) -> Column:
-    """Entries of a JSON-decoded map with dictionary semantics for repeated keys.
+def dict_entries_sql(m: str, tag: str) -> str:
+    """SQL for the entries of a JSON-decoded map with dictionary semantics for repeated keys.
 
     ``from_json`` keeps every occurrence of a repeated key. A JSON object read as a
     dictionary keeps one entry per key, at the key's first position and with its
-    last value; this returns exactly those entries, in order.
+    last value; this returns exactly those entries, in order, as
+    ``array<struct<key, value>>``. ``tag`` keeps lambda names apart when nested.
+    The expression is built as SQL text so it reaches the JVM in one call.
     """
-    entries = F.map_entries(m)
-    keys = F.transform(entries, lambda e: e["key"])
-    n = F.size(entries)
-    firsts = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-    return F.transform(
-        firsts,
-        lambda e: F.struct(
-            e["key"].alias("key"),
-            F.element_at(entries, (n - F.array_position(F.reverse(keys), e["key"]) + 1).cast("int"))["value"].alias(
-                "value"
-            ),
-        ),
-    )
+    ents = f"map_entries({m})"
+    keys = f"transform({ents}, k{tag} -> k{tag}.key)"
+    last = f"element_at({ents}, cast(size({ents}) - array_position(reverse({keys}), e{tag}.key) + 1 as int)).value"
+    firsts = f"filter({ents}, (f{tag}, i{tag}) -> array_position({keys}, f{tag}.key) = i{tag} + 1)"
+    return f"transform({firsts}, e{tag} -> named_struct('key', e{tag}.key, 'value', {last}))"
 
 
-def dict_get(m: Column, key: str) -> Column:
-    """Value of ``key`` in a decoded JSON object; the last one if the key repeats."""
-    matches = F.filter(F.map_entries(m), lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+def dict_get_sql(m: str, key: str, tag: str) -> str:
+    """SQL for the value of ``key`` in a decoded JSON object; the last one if it repeats."""
+    return f"try_element_at(filter(map_entries({m}), g{tag} -> g{tag}.key = '{key}'), -1).value"
 
 
-def _first_present(m: Column, aliases) -> Column:
-    return F.coalesce(*[dict_get(m, a) for a in aliases])
+def _first_present_sql(m: str, aliases) -> str:
+    return "coalesce(" + ", ".join(dict_get_sql(m, a, str(i)) for i, a in enumerate(aliases)) + ")"
 
 
 def _week(txt: Column, strict: bool, what: str = "payroll week") -> Column:
@@ -136,19 +129,13 @@ def payroll_nested_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
     key stops the job when ``strict``. ``position`` orders rows within the file.
     """
     files = _decoded(payroll_files(inbox), "nested", NESTED_SCHEMA, strict)
-    rows = F.flatten(
-        F.transform(
-            dict_entries(F.col("doc")),
-            lambda w: F.transform(
-                F.coalesce(dict_entries(w["value"]), F.array().cast("array<struct<key:string,value:map<string,string>>>")),
-                lambda s: F.struct(
-                    w["key"].alias("week_key"),
-                    s["key"].alias("site_key"),
-                    dict_get(s["value"], "raw_labor_cost").alias("cost"),
-                    dict_get(s["value"], "raw_labor_hours").alias("hours"),
-                ),
-            ),
-        )
+    empty = "cast(array() as array<struct<key:string,value:map<string,string>>>)"
+    rows = F.expr(
+        f"""flatten(transform({dict_entries_sql('doc', 'w')}, w ->
+              transform(coalesce({dict_entries_sql('w.value', 's')}, {empty}), s ->
+                named_struct('week_key', w.key, 'site_key', s.key,
+                             'cost', {dict_get_sql('s.value', 'raw_labor_cost', 'c')},
+                             'hours', {dict_get_sql('s.value', 'raw_labor_hours', 'h')}))))"""
     )
     exploded = files.select("path", "received_at", F.posexplode(rows).alias("position", "r"))
     parsed = exploded.select(
@@ -185,15 +172,19 @@ def payroll_record_json(inbox: DataFrame, strict: bool = True) -> DataFrame:
     """
     files = _decoded(payroll_files(inbox), "records", RECORDS_SCHEMA, strict)
     exploded = files.select("path", "received_at", F.posexplode("doc").alias("position", "rec"))
-    rec = F.col("rec")
     fields = exploded.select(
         "path",
         "received_at",
         F.col("position").cast("int").alias("position"),
-        _first_present(rec, WEEK_ALIASES).alias("week_txt"),
-        _first_present(rec, SITE_ALIASES).alias("site_txt"),
-        _first_present(rec, COST_ALIASES).alias("cost_txt"),
-        _first_present(rec, HOURS_ALIASES).alias("hours_txt"),
+        *[
+            F.expr(_first_present_sql("rec", aliases)).alias(name)
+            for name, aliases in (
+                ("week_txt", WEEK_ALIASES),
+                ("site_txt", SITE_ALIASES),
+                ("cost_txt", COST_ALIASES),
+                ("hours_txt", HOURS_ALIASES),
+            )
+        ],
     )
     return fields.select(
         "path",
@@ -361,18 +352,14 @@ def goal_files(inbox: DataFrame) -> DataFrame:
 
 def goal_entries(inbox: DataFrame) -> DataFrame:
     """One row per (file, label, site) with position in file and the three goal values."""
-    rows = F.flatten(
-        F.transform(
-            dict_entries(F.col("doc")),
-            lambda lab: F.transform(
-                F.coalesce(dict_entries(lab["value"]), F.array().cast("array<struct<key:string,value:map<string,string>>>")),
-                lambda s: F.struct(
-                    lab["key"].alias("label"),
-                    s["key"].alias("site"),
-                    *[dict_get(s["value"], k).alias(v) for k, v in GOAL_METRICS.items()],
-                ),
-            ),
-        )
+    empty = "cast(array() as array<struct<key:string,value:map<string,string>>>)"
+    metrics = ", ".join(
+        f"'{out}', {dict_get_sql('s.value', name, str(i))}" for i, (name, out) in enumerate(GOAL_METRICS.items())
+    )
+    rows = F.expr(
+        f"""flatten(transform({dict_entries_sql('doc', 'l')}, lab ->
+              transform(coalesce({dict_entries_sql('lab.value', 's')}, {empty}), s ->
+                named_struct('label', lab.key, 'site', s.key, {metrics}))))"""
     )
     exploded = goal_files(inbox).select("path", "received_at", F.posexplode(rows).alias("position", "r"))
     label = F.trim(F.col("r.label"))
