@@ -272,6 +272,11 @@ def goal_gap_trend(spark: SparkSession, data_dir: str, weeks: int = 4, cfg: Repo
     return audits.goal_gap_trend(annual_goal_report(spark, data_dir, cfg), weeks)
 
 
+def weekly_cost_bridge(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Week-over-week change in network loaded cost per case split into site mix and site rates."""
+    return audits.weekly_cost_bridge(weekly_labor_kpis(spark, data_dir, cfg))
+
+
 def report_layout(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The yearly report with display headers in a fixed order."""
     return display_layout(annual_goal_report(spark, data_dir, cfg))

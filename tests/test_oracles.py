@@ -52,6 +52,7 @@ CASES = {
     "site_week_coverage": (jobs.site_week_coverage, audits.SITE_WEEK_COVERAGE_SQL),
     "kpi_head_tail": (jobs.kpi_head_tail, audits.KPI_HEAD_TAIL_SQL),
     "goal_gap_trend": (jobs.goal_gap_trend, audits.GOAL_GAP_TREND_SQL),
+    "weekly_cost_bridge": (jobs.weekly_cost_bridge, audits.WEEKLY_COST_BRIDGE_SQL),
     "table_profile": (jobs.table_profile, weekly_kpis.TABLE_PROFILE_SQL),
     "transfer_adjusted_kpis": (jobs.transfer_adjusted_kpis, weekly_kpis.TRANSFER_ADJUSTED_KPIS_SQL),
     "sales_with_transfers": (jobs.sales_with_transfers, weekly_kpis.SALES_WITH_TRANSFERS_SQL),
@@ -101,3 +102,19 @@ def test_results_do_not_depend_on_broadcasts(spark, sf01, con, no_broadcasts, na
     df = job(spark, sf01)
     assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
     assert_matches_sql(df, sql, sf01, con=con)
+
+
+def test_cost_bridge_effects_add_up_to_the_total_change(spark, sf01):
+    from pyspark.sql import functions as F
+
+    bridge = jobs.weekly_cost_bridge(spark, sf01)
+    per_week = bridge.groupBy("week_start", "prev_week_start").agg(
+        F.sum(F.col("mix_effect") + F.col("rate_effect")).alias("effects")
+    )
+    total = jobs.weekly_labor_kpis(spark, sf01).filter(F.col("warehouse") == "TOTAL")
+    cur = total.select("week_start", F.col("loaded_labor_cost_per_case").alias("c"))
+    prev = total.select(F.col("week_start").alias("prev_week_start"), F.col("loaded_labor_cost_per_case").alias("p"))
+    rows = per_week.join(cur, "week_start").join(prev, "prev_week_start").collect()
+    assert rows
+    for r in rows:
+        assert abs(r.effects - ((r.c or 0.0) - (r.p or 0.0))) < 1e-3, r
