@@ -74,18 +74,20 @@ def test_weekly_refresh_publishes_only_complete_runs(spark, sf001, tmp_path):
     assert second != first and latest_run(spark, root) == second
     assert_frames_match(published_report(spark, root), report)
     # A run whose payroll cannot be read stops before publishing.
-    from sitekpi.sources.tables import Tables
-
-    bad_inbox = spark.createDataFrame(
-        [("payroll/bad.json", dt.datetime(2026, 1, 1), 5, bytearray(b'{"x":'))],  # made-up broken file
-        "path string, received_at timestamp, length long, content binary",
+    bad_dir = tmp_path / "bad_tables"
+    for name in ("fact_sales", "dim_time", "dim_customers", "dim_warehouses", "fiscal_days",
+                 "xfer_header", "xfer_detail", "product_master"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(bad_dir / f"{name}.parquet"))
+    inbox = spark.read.parquet(f"{sf001}/inbox_files.parquet")
+    broken = spark.createDataFrame(
+        [("payroll/weekly/broken.json", dt.datetime(2026, 1, 20), 5, bytearray(b'{"x":'))],  # made up for the test
+        inbox.schema,
     )
-    t = Tables.from_frames(spark, {"inbox_files": bad_inbox}, sf001)
-    with pytest.raises(Exception):
-        from sitekpi.plans.weekly_kpis import weekly_labor_kpis
-
-        weekly_labor_kpis(t, DEFAULT_CONFIG).collect()
+    inbox.unionByName(broken).write.parquet(str(bad_dir / "inbox_files.parquet"))
+    with pytest.raises(Exception, match="does not parse"):
+        run_weekly_refresh(spark, str(bad_dir), root, DEFAULT_CONFIG)
     assert latest_run(spark, root) == second
+    assert_frames_match(published_report(spark, root), report)
 
 
 def _deliver(df, landing):
