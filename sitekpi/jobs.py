@@ -272,6 +272,13 @@ def goal_gap_trend(spark: SparkSession, data_dir: str, weeks: int = 4, cfg: Repo
     return audits.goal_gap_trend(annual_goal_report(spark, data_dir, cfg), weeks)
 
 
+def site_cost_outliers(
+    spark: SparkSession, data_dir: str, factor: float = 1.5, trailing_weeks: int = 8, cfg: ReportConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Weeks where a site's raw cost per case departs from its trailing median by more than ``factor``."""
+    return audits.site_cost_outliers(weekly_labor_kpis(spark, data_dir, cfg), factor, trailing_weeks)
+
+
 def weekly_cost_bridge(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Week-over-week change in network loaded cost per case split into site mix and site rates."""
     return audits.weekly_cost_bridge(weekly_labor_kpis(spark, data_dir, cfg))

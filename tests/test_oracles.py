@@ -53,6 +53,7 @@ CASES = {
     "kpi_head_tail": (jobs.kpi_head_tail, audits.KPI_HEAD_TAIL_SQL),
     "goal_gap_trend": (jobs.goal_gap_trend, audits.GOAL_GAP_TREND_SQL),
     "weekly_cost_bridge": (jobs.weekly_cost_bridge, audits.WEEKLY_COST_BRIDGE_SQL),
+    "site_cost_outliers": (jobs.site_cost_outliers, audits.SITE_COST_OUTLIERS_SQL),
     "table_profile": (jobs.table_profile, weekly_kpis.TABLE_PROFILE_SQL),
     "transfer_adjusted_kpis": (jobs.transfer_adjusted_kpis, weekly_kpis.TRANSFER_ADJUSTED_KPIS_SQL),
     "sales_with_transfers": (jobs.sales_with_transfers, weekly_kpis.SALES_WITH_TRANSFERS_SQL),
