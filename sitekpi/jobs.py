@@ -404,8 +404,8 @@ def dense_sales_grid(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     Input rows join only the time, customer and site dimensions (no product filter).
     """
     t = _t(spark, data_dir)
-    sl_detail = sales.exclude_customers(sales.sales_detail_basic(t, cfg), cfg.excluded_customers)
-    return sales.dense_sales_grid(sl_detail)
+    detail = sales.exclude_customers(sales.sales_detail_basic(t, cfg), cfg.excluded_customers)
+    return sales.dense_sales_grid(detail)
 
 
 def legacy_sales_extract(
