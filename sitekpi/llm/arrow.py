@@ -45,7 +45,7 @@ def slices(texts: list[str | None], most: int) -> Iterator[tuple[int, int]]:
     """Index ranges of neighbouring texts with about ``most`` characters in all."""
     start = size = 0
     for i, t in enumerate(texts):
-        n = len(t) if t else 0
+        n = len(t) if isinstance(t, str) else len(t["text"] or "") if t else 0
         if i > start and size + n > most:
             yield start, i
             start, size = i, 0
