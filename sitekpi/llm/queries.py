@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitekpi.llm import language_id, line_dedup, packing, quality_rules, token_counts
+from sitekpi.llm import language_id, line_dedup, packing, page_text, quality_rules, token_counts, url_filter
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +49,13 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Lines of every document before and after dropping those that ten or more documents share."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_text(_table(spark, data_dir, "pages"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule and verdict for the address of every web page."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
