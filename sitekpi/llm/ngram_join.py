@@ -35,6 +35,8 @@ SAMPLE = 48
 BAND = 1.15
 # Further ways to deal tokens to parts, for sets that leave too many parts empty.
 RETRIES = 4
+# Rounds in which each set is compared with one other per word, before all that are still unconnected.
+STARS = 2
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -128,6 +130,14 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("_common") >= SIMILAR * union).select("a", "b")
 
 
+def _unsettled(met: DataFrame, links: DataFrame) -> DataFrame:
+    """(word, _set, _root) of the words whose sets are not all connected yet."""
+    roots = connected_components(links)
+    placed = met.join(roots, F.col("_set") == F.col("node"), "left").select("word", "_set", F.coalesce("root", "_set").alias("_root"))
+    groups = placed.groupBy("word").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high")).where("_low != _high")
+    return materialize(placed.join(groups.select("word"), "word"), "open-groups")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, n_shingles and component_id, the smallest id reachable over links.
 
@@ -159,16 +169,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meets = words.groupBy("word").agg(F.min("_set").alias("_first"), F.count("*").alias("n")).where("n > 1").select("word", "_first")
     met = materialize(words.join(meets, "word"), "sketch-groups")
 
-    # First every set against one of those it meets, then only what is still unconnected.
+    # Every set against one of those it meets, a few times over with others, then what is still unconnected.
     stars = met.where("_set != _first").select(F.col("_first").alias("a"), F.col("_set").alias("b")).distinct()
     links = materialize(_verified(stars, tokens), "similar-sets")
-    roots = connected_components(links)
-    placed = met.join(roots, F.col("_set") == F.col("node"), "left").select("word", "_set", "_first", F.coalesce("root", "_set").alias("_root"))
-    open_words = placed.groupBy("word").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high")).where("_low != _high").select("word")
-    unsettled = materialize(placed.join(open_words, "word"), "open-groups")
-    one = unsettled.select("word", F.col("_set").alias("a"), F.col("_root").alias("_root_a"), "_first")
+    for turn in range(STARS):
+        unsettled = _unsettled(met, links)
+        centre = F.min(F.struct(F.xxhash64("_root", F.lit(turn)).alias("order"), "_set", "_root")).alias("_centre")
+        centres = unsettled.groupBy("word").agg(centre).select("word", "_centre._set", "_centre._root").toDF("word", "a", "_root_a")
+        stars = unsettled.join(centres, "word").where("_root != _root_a").select("a", F.col("_set").alias("b")).distinct()
+        links = materialize(links.unionByName(_verified(stars, tokens)), "similar-sets")
+    unsettled = _unsettled(met, links)
+    one = unsettled.select("word", F.col("_set").alias("a"), F.col("_root").alias("_root_a"))
     other = unsettled.select("word", F.col("_set").alias("b"), F.col("_root").alias("_root_b"))
-    rest = one.join(other, "word").where("a < b AND _root_a != _root_b AND a != _first AND b != _first").select("a", "b").distinct()
+    rest = one.join(other, "word").where("a < b AND _root_a != _root_b").select("a", "b").distinct()
     links = materialize(links.unionByName(_verified(rest, tokens)), "similar-sets")
 
     groups = connected_components(links)
