@@ -9,6 +9,7 @@ weekly run (:data:`sitekpi.config.DEFAULT_CONFIG`) and can be overridden.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from sitekpi.operators.goals import GOAL_COLUMNS, goal_periods as goal_period_ta
 from sitekpi.operators.kpis import TOTAL_MEASURES, site_totals as replace_site_totals
 from sitekpi.operators.report import goal_status_long, report_layout as display_layout, ytd_summary as ytd_rows
 from sitekpi.plans import annual_report, audits, legacy, refresh, weekly_kpis
-from sitekpi.session import new_work_dir
+from sitekpi.session import materialize, new_work_dir
 from sitekpi.sources import files, inbox, timecards
 from sitekpi.sources.tables import Tables
 
@@ -335,22 +336,30 @@ def kpi_upsert_merge(
 ) -> DataFrame:
     """Merge this run's KPI rows into the stored KPI table and tag each row's change.
 
-    The stored table is the run of ``stored_as_of`` over the facts and files that had
-    arrived by then; it is written first, then merged with the new run, and the
-    merged table is written as a new version next to it (one commit per version).
+    The store in ``out_dir`` holds one folder per version and is read at its last
+    published one; a stopped merge publishes nothing. An empty store first gets the run of
+    ``stored_as_of`` over the facts and files that had arrived by then.
     """
     t = _t(spark, data_dir)
-    cut = dt.datetime.combine(stored_as_of, dt.time(0, 0), tzinfo=UTC)
-    fact_then = t.fact_sales.filter(F.col("loaded_at") < F.lit(cut).cast("timestamp"))
-    inbox_then = t.inbox_files.filter(F.col("received_at") < F.lit(cut).cast("timestamp"))
     root = out_dir or new_work_dir(spark, "kpi_store")
-    stored_path = f"{root}/version=0"
-    files.write_csv(weekly_kpis.weekly_labor_kpis(t, cfg.with_(as_of=stored_as_of), fact=fact_then, inbox=inbox_then), stored_path)
-    stored = files.read_csv(spark, stored_path, refresh.KPI_SCHEMA)
-    merged = audits.merge_kpis(stored, weekly_kpis.weekly_labor_kpis(t, cfg))
-    files.write_csv(merged.select(*refresh.KPI_SCHEMA.fieldNames(), "change"), f"{root}/version=1")
-    out = files.read_csv(spark, f"{root}/version=1", refresh.KPI_SCHEMA.add("change", "string"))
-    return out.select("acc_year", "week_start", "warehouse", "all_cases", "sales", "raw_labor_cost", "raw_labor_cost_per_case", "change")
+    stored_path = refresh.latest_run(spark, root)
+    if stored_path is None:
+        cut = F.lit(dt.datetime.combine(stored_as_of, dt.time(0, 0), tzinfo=UTC)).cast("timestamp")
+        fact_then = t.fact_sales.filter(F.col("loaded_at") < cut)
+        inbox_then = t.inbox_files.filter(F.col("received_at") < cut)
+        first = weekly_kpis.weekly_labor_kpis(t, cfg.with_(as_of=stored_as_of), fact=fact_then, inbox=inbox_then)
+        stored_path = _store_version(spark, root, first)
+    merged = audits.merge_kpis(files.read_csv(spark, stored_path, refresh.KPI_SCHEMA), weekly_kpis.weekly_labor_kpis(t, cfg))
+    merged = materialize(merged, "kpi_merge")
+    _store_version(spark, root, merged.select(*refresh.KPI_SCHEMA.fieldNames()))
+    return merged.select("acc_year", "week_start", "warehouse", "all_cases", "sales", "raw_labor_cost", "raw_labor_cost_per_case", "change")
+
+
+def _store_version(spark: SparkSession, root: str, kpis: DataFrame) -> str:
+    path = f"{root}/version={uuid.uuid4().hex[:12]}"
+    files.write_csv(kpis, path)
+    refresh.publish(spark, root, path)
+    return path
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_root: str | None = None) -> DataFrame:

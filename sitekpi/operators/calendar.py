@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import last_closed_week_start
-from sitekpi.session import bounded_broadcast
 
 
 def fiscal_calendar_extract(fiscal_days: DataFrame) -> DataFrame:
@@ -19,13 +18,13 @@ def fiscal_calendar_extract(fiscal_days: DataFrame) -> DataFrame:
 
 
 def week_years(fiscal_days: DataFrame) -> DataFrame:
-    """(week_start, acc_year, acc_week_number, acc_period) per fiscal week, broadcast after a size check."""
+    """(week_start, acc_year, acc_week_number, acc_period) per fiscal week."""
     weeks = (
         fiscal_days.filter(F.col("week_day_number") == 1)
         .select("week_start", "acc_year", "acc_week_number", "acc_period")
         .distinct()
     )
-    return bounded_broadcast(weeks)
+    return weeks
 
 
 def fiscal_year_bounds(fiscal_days: DataFrame) -> DataFrame:

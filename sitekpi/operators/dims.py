@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import lit_date
-from sitekpi.session import bounded_broadcast, broadcast_row_limit
 
 
 @dataclass
@@ -31,17 +30,11 @@ class DaySlice:
         return F.col(key_col).between(self.key_min, self.key_max)
 
 
-def day_slice(dim_time: DataFrame, cond, cols: list, max_rows: int | None = None) -> DaySlice:
-    """Rows of ``dim_time`` meeting ``cond``, broadcast after a size check.
-
-    One small job measures the slice: its row count (the broadcast bound) and the
-    range of its keys.
-    """
+def day_slice(dim_time: DataFrame, cond, cols: list) -> DaySlice:
+    """Rows of ``dim_time`` meeting ``cond``; one small job finds the range of their keys."""
     days = dim_time.filter(cond).select(*cols)
-    stats = days.agg(F.count(F.lit(1)).alias("n"), F.min("time_key").alias("lo"), F.max("time_key").alias("hi")).first()
-    limit = broadcast_row_limit(dim_time.sparkSession) if max_rows is None else max_rows
-    joinable = F.broadcast(days) if stats["n"] <= limit else days
-    return DaySlice(joinable, stats["lo"], stats["hi"])
+    stats = days.agg(F.min("time_key").alias("lo"), F.max("time_key").alias("hi")).first()
+    return DaySlice(days, stats["lo"], stats["hi"])
 
 
 def weeks_between(dim_time: DataFrame, first_week: dt.date, last_week: dt.date) -> DaySlice:
@@ -66,6 +59,4 @@ def days_between(dim_time: DataFrame, start: dt.date, end_excl: dt.date) -> DayS
 
 def reporting_sites(dim_warehouses: DataFrame, sites) -> DataFrame:
     """Warehouse keys of the reporting sites (codes compared exactly)."""
-    return bounded_broadcast(
-        dim_warehouses.filter(F.col("warehouse").isin(list(sites))).select("warehouse_key", "warehouse")
-    )
+    return dim_warehouses.filter(F.col("warehouse").isin(list(sites))).select("warehouse_key", "warehouse")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sitekpi.config import ReportConfig
 from sitekpi.operators.dims import days_between, reporting_sites, weeks_between
-from sitekpi.session import bounded_broadcast
 from sitekpi.sources.tables import Tables
 
 SALES_SUM = "decimal(28,4)"
@@ -63,11 +62,9 @@ def kept_sales(
     fact = fact if fact is not None else t.fact_sales
     sl = weeks_between(t.dim_time, cfg.report_start, cfg.last_closed_week)
     sites = reporting_sites(t.dim_warehouses, cfg.sites)
-    customers = bounded_broadcast(
-        t.dim_customers.filter(
-            F.col("customer_name").isNotNull() & ~F.col("customer_name").isin(list(cfg.excluded_customers))
-        ).select("customer_key")
-    )
+    customers = t.dim_customers.filter(
+        F.col("customer_name").isNotNull() & ~F.col("customer_name").isin(list(cfg.excluded_customers))
+    ).select("customer_key")
     rows = (
         fact.filter(sl.fact_filter())
         .join(sl.days.select("time_key", "week_start"), "time_key")
@@ -128,19 +125,17 @@ def sales_detail(t: Tables, cfg: ReportConfig, with_products: bool = True) -> Da
     a commodity) drops out. Products are joined to commodities first, so the fact
     meets one product-commodity table, as a semi-join (it adds no columns). Copies of
     fact rows stay copies. ``with_products=False`` skips the product dimensions.
-    Dimensions are broadcast after a size check; beyond the bound the join shuffles
+    Spark broadcasts dimensions by their size; beyond the threshold the join shuffles
     and adaptive execution splits the partition of a customer or product holding a
     large share of the facts.
     """
     sl = weeks_between(t.dim_time, cfg.report_start, cfg.last_closed_week)
     sites = reporting_sites(t.dim_warehouses, cfg.sites)
-    customers = bounded_broadcast(t.dim_customers.select("customer_key", "customer_name", "division"))
+    customers = t.dim_customers.select("customer_key", "customer_name", "division")
     rows = t.fact_sales.filter(sl.fact_filter()).join(sl.days, "time_key").join(sites, "warehouse_key")
     if with_products:
-        products = t.dim_products.select("product_key", "commodity_key").join(
-            bounded_broadcast(t.dim_commodities.select("commodity_key")), "commodity_key"
-        )
-        rows = rows.join(bounded_broadcast(products.select("product_key")), "product_key", "left_semi")
+        products = t.dim_products.select("product_key", "commodity_key").join(t.dim_commodities.select("commodity_key"), "commodity_key")
+        rows = rows.join(products.select("product_key"), "product_key", "left_semi")
     rows = rows.join(customers, "customer_key")
     return rows.select(
         "date",
@@ -212,14 +207,14 @@ def dense_sales_grid(detail: DataFrame) -> DataFrame:
 
 
 def duplicate_delivery_audit(fact: DataFrame) -> DataFrame:
-    """Per arrival day: rows, distinct rows and extra copies of exact duplicate facts.
+    """Per arrival day in UTC: rows, distinct rows and extra copies of exact duplicate facts.
 
     Copies agree on every column (NULLs equal), hence on the arrival day, so rows are
     grouped by all columns once and the group sizes are summed per day.
     """
     cols = fact.columns
     per_row = fact.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_day = per_row.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
+    per_day = per_row.groupBy(F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")).alias("load_date")).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_day.select(

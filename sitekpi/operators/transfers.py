@@ -14,7 +14,6 @@ from sitekpi.config import ReportConfig
 from sitekpi.functions.dates import date_to_key, key_to_date, lit_date
 from sitekpi.functions.text import relabel_sites, unlabel_sites
 from sitekpi.operators.calendar import week_years
-from sitekpi.session import bounded_broadcast
 from sitekpi.sources.tables import Tables
 
 TRANSFER_PREFIX = "transfer_cases_"
@@ -49,10 +48,8 @@ def outbound_transfer_lines(t: Tables, cfg: ReportConfig) -> DataFrame:
         F.col("transfer_from_warehouse").alias("from_warehouse"),
         F.col("transfer_to_warehouse").alias("to_warehouse"),
     )
-    items = bounded_broadcast(
-        t.product_master.select("product", F.rtrim(F.col("commodity")).alias("commodity"), "class").filter(
-            ~F.col("commodity").isin(list(cfg.excluded_commodities)) & ~F.col("class").isin(list(cfg.excluded_classes))
-        )
+    items = t.product_master.select("product", F.rtrim(F.col("commodity")).alias("commodity"), "class").filter(
+        ~F.col("commodity").isin(list(cfg.excluded_commodities)) & ~F.col("class").isin(list(cfg.excluded_classes))
     )
     lines = t.xfer_detail.select("reference_number", "line_number", "product", "receive_quantity")
     joined = lines.join(head, "reference_number").join(items, "product")
@@ -83,9 +80,7 @@ def weekly_transfers(daily: DataFrame, dim_time: DataFrame) -> DataFrame:
     Ship dates are matched to calendar days through their yyyymmdd key; numbers that
     are no calendar day drop out. Daily sums are made before this join.
     """
-    days = bounded_broadcast(
-        dim_time.select(date_to_key(F.col("date")).alias("ship_date"), F.col("sunday_saturdayweekstart").alias("week_start"))
-    )
+    days = dim_time.select(date_to_key(F.col("date")).alias("ship_date"), F.col("sunday_saturdayweekstart").alias("week_start"))
     return (
         daily.join(days, "ship_date")
         .groupBy("week_start", F.col("from_warehouse").alias("warehouse"))

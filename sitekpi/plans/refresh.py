@@ -2,15 +2,17 @@
 
 Every run writes into its own fresh folder below the output root, each stage reading
 the previous stage's files back from that folder. Only when all stages succeed is
-the run published, by writing the root's ``_latest`` pointer (a one-row table naming
-the run folder). A run that stops part-way is never published, so readers never see
+the run published, by adding a marker to the root's list of finished runs; readers take
+the newest. A run that stops part-way is never published, so readers never see
 partial or stale outputs, and rerunning simply produces a new complete run.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,6 @@ from sitekpi.plans.weekly_kpis import transfer_table, weekly_labor_kpis
 from sitekpi.sources.files import read_csv, read_report_parts, write_csv, write_report_parts
 from sitekpi.sources.tables import Tables
 
-SALES_EXTRACT_SCHEMA = "week_start date, warehouse string, sales decimal(28,4), cases decimal(28,4)"
-CALENDAR_SCHEMA = "acc_year int, week_start date, acc_week_number int"
 KPI_SCHEMA = T.StructType(
     [
         T.StructField("acc_year", T.IntegerType()),
@@ -35,7 +35,7 @@ KPI_SCHEMA = T.StructType(
     ]
 )
 
-LATEST_POINTER = "_latest"
+FINISHED = "_finished"
 
 
 def run_weekly_refresh(spark: SparkSession, data_dir: str, out_root: str, cfg: ReportConfig) -> str:
@@ -51,17 +51,25 @@ def run_weekly_refresh(spark: SparkSession, data_dir: str, out_root: str, cfg: R
     kpis = read_csv(spark, f"{run}/weekly_kpis", KPI_SCHEMA)
     write_report_parts(annual_goal_report(kpis, t, cfg, ordered=False), f"{run}/report")
 
-    pointer = spark.createDataFrame([(run, cfg.as_of.isoformat())], "run string, as_of string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{out_root.rstrip('/')}/{LATEST_POINTER}")
+    publish(spark, out_root, run)
     return run
 
 
-def latest_run(spark: SparkSession, out_root: str) -> str:
-    """The folder of the last published run below ``out_root``."""
-    row = spark.read.json(f"{out_root.rstrip('/')}/{LATEST_POINTER}").first()
-    if row is None:
-        raise FileNotFoundError(f"no published run below {out_root}")
-    return row["run"]
+def publish(spark: SparkSession, out_root: str, run: str) -> None:
+    """Mark ``run`` as finished. Earlier markers stay, so a stop at any point leaves a published run."""
+    marker = spark.createDataFrame([(run, time.time_ns())], "run string, finished_at long")
+    marker.coalesce(1).write.mode("append").json(f"{out_root.rstrip('/')}/{FINISHED}")
+
+
+def latest_run(spark: SparkSession, out_root: str) -> str | None:
+    """The folder of the last run published below ``out_root``, or None."""
+    try:
+        markers = spark.read.schema("run string, finished_at long").json(f"{out_root.rstrip('/')}/{FINISHED}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return markers.agg(F.max_by("run", "finished_at")).first()[0]
 
 
 def published_report(spark: SparkSession, out_root: str) -> DataFrame:

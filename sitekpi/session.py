@@ -1,4 +1,4 @@
-"""Session settings, size-checked broadcasts and shared work folders."""
+"""Session settings and shared work folders."""
 
 from __future__ import annotations
 
@@ -16,13 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Spark broadcasts a join side by its size in bytes. At 64 MB the key lists of several
+    # million customers or products still reach every fact row without a shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
-# Dimension tables are broadcast only when they hold at most this many rows; the
-# session setting below overrides it.
-BROADCAST_ROW_LIMIT = 100_000
-BROADCAST_ROW_LIMIT_CONF = "sitekpi.broadcast.maxRows"
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings above to an existing session."""
@@ -46,24 +44,6 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitek
     return builder.getOrCreate()
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Row bound for broadcasting a dimension (``sitekpi.broadcast.maxRows``, default 100k)."""
-    return int(spark.conf.get(BROADCAST_ROW_LIMIT_CONF, str(BROADCAST_ROW_LIMIT)))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check is a small job over an already filtered dimension. Above the bound the
-    frame is returned unmarked and the planner picks a shuffle join (adaptive execution
-    still converts it to a broadcast when the measured size is small, and splits
-    skewed partitions).
-    """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

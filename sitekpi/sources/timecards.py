@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import iso_date_or_null, week_start
 from sitekpi.functions.numeric import NUMBER_PATTERN
-from sitekpi.session import bounded_broadcast
 
 # Column titles of the header line repeated in every section.
 HEADER_LINE = ("Counter Date", "Total Hours", "Pay Rate Amount")
@@ -68,13 +67,13 @@ def title_intervals(kinds: DataFrame) -> DataFrame:
     """Per file, each title line's span: from its line up to the next title line.
 
     Only title lines are windowed (a handful per file), ordered by line number within
-    their file. The result is broadcast when a size check shows it fits.
+    their file.
     """
     titles = kinds.filter(F.col("kind") == "title").select(
         F.col("path").alias("t_path"), F.col("line_no").alias("t_start"), _strip(F.col("c1")).alias("job_title")
     )
     nxt = F.lead("t_start").over(Window.partitionBy("t_path").orderBy("t_start"))
-    return bounded_broadcast(titles.withColumn("t_end", F.coalesce(nxt, F.lit(2**31 - 1))))
+    return titles.withColumn("t_end", F.coalesce(nxt, F.lit(2**31 - 1)))
 
 
 def title_match():

@@ -86,13 +86,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Every join as a shuffle join: no size-checked broadcasts, no automatic ones."""
+    """Every join as a shuffle join: no broadcasts by size."""
     old_auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("sitekpi.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     yield
-    spark.conf.unset("sitekpi.broadcast.maxRows")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_auto)
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 

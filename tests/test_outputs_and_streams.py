@@ -61,8 +61,8 @@ def test_report_layout_headers(spark, sf01):
     report = jobs.annual_goal_report(spark, sf01).limit(40)
     out = report_layout(report.drop("sales"))
     assert out.columns[2:] == [h for h, _ in DISPLAY_HEADERS]
-    assert out.filter(F.col("Sales ($)").isNotNull()).count() == 0
-    assert "YTD" in {r["Week Start"] for r in report_layout(jobs.annual_goal_report(spark, sf01)).collect()}
+    assert out.filter(F.col("Sales").isNotNull()).count() == 0
+    assert "YTD" in {r["Week start"] for r in report_layout(jobs.annual_goal_report(spark, sf01)).collect()}
 
 
 def test_weekly_refresh_publishes_only_complete_runs(spark, sf001, tmp_path):
