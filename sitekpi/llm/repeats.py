@@ -10,16 +10,19 @@ To form runs only where something can repeat, every ``length``-byte window is fi
 represented by the smallest hash among its ``ANCHOR``-byte strings. Equal windows have
 equal anchors, and neighbouring windows mostly share theirs, so a text comes down to a
 row per few dozen bytes. Windows with an anchor that occurs once are unique; stretches
-with equal anchors and equal bytes repeat as a whole; only the rest is compared window
-by window.
+with equal anchors and equal bytes repeat as a whole. The rest is compared in two steps:
+first the bytes that ``STEP`` neighbouring windows have in common, then, where those
+repeat, window by window.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -29,6 +32,7 @@ from sitekpi.llm.rolling import BLOCK, INVERSE, mixed, powers, running_sums, sub
 from sitekpi.session import materialize
 
 ANCHOR = 88
+STEP = 28
 # Kinds of stretches: repeated as a whole, or to be compared window by window.
 WHOLE, OPEN, PARTNER = 0, 1, 2
 
@@ -38,7 +42,7 @@ def _bytes(text: str | None) -> bytes:
 
 
 def stretches(data: np.ndarray, length: int) -> list[tuple[np.ndarray, ...]]:
-    """(anchor, hash of all bytes, first window, number of windows) of neighbouring windows with one anchor."""
+    """(anchor, hash of all bytes, first window, number of windows, anchor's place in the first) of neighbouring windows with one anchor."""
     found = []
     for start in range(0, max(0, len(data) - length + 1), BLOCK // 2):
         part = data[start : start + BLOCK // 2 + length - 1]
@@ -56,7 +60,7 @@ def stretches(data: np.ndarray, length: int) -> list[tuple[np.ndarray, ...]]:
         place = (least & low).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
         count = np.diff(first, append=len(place))
-        found.append((grams[place[first]], substring_hashes(sums, first, first + count + length - 1), first + start, count))
+        found.append((grams[place[first]], substring_hashes(sums, first, first + count + length - 1), first + start, count, place[first] - first))
     return found
 
 
@@ -67,7 +71,7 @@ def _window_hashes(data: np.ndarray, first: int, count: int, length: int) -> np.
 
 
 def _stretch_table(texts: DataFrame, length: int) -> DataFrame:
-    kind = StructType([StructField("anchor", LongType()), StructField("bytes", LongType()), StructField("first", LongType()), StructField("windows", IntegerType())])
+    kind = StructType([StructField("anchor", LongType()), StructField("bytes", LongType()), StructField("first", LongType()), StructField("windows", IntegerType()), StructField("at", IntegerType())])
 
     def make():
         def find(rows):
@@ -76,9 +80,9 @@ def _stretch_table(texts: DataFrame, length: int) -> DataFrame:
                 found = stretches(np.frombuffer(_bytes(t), np.uint8), length)
                 parts += found
                 sizes.append(sum(len(p[0]) for p in found))
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 4
-            arrays = [pa.array(c.view(np.int64)) for c in columns[:3]] + [pa.array(columns[3].astype(np.int32))]
-            values = pa.StructArray.from_arrays(arrays, ["anchor", "bytes", "first", "windows"])
+            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 5
+            arrays = [pa.array(c.view(np.int64)) for c in columns[:3]] + [pa.array(c.astype(np.int32)) for c in columns[3:]]
+            values = pa.StructArray.from_arrays(arrays, ["anchor", "bytes", "first", "windows", "at"])
             return [pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)]
 
         return find
@@ -86,26 +90,47 @@ def _stretch_table(texts: DataFrame, length: int) -> DataFrame:
     return add_columns(texts, "_text", [StructField("_found", ArrayType(kind))], make).select("_key", F.inline("_found"))
 
 
+def _cores(texts: DataFrame, length: int) -> DataFrame:
+    """(hash, _key, first, windows, open): up to ``STEP`` neighbouring windows and the bytes that all of them hold.
+
+    Windows are grouped by their anchor's place in them, so equal windows fall into groups with equal bytes.
+    """
+
+    def find(data, s):
+        end = s["at"] + 1
+        for group in range(max(0, end - s["windows"]) // STEP, s["at"] // STEP + 1):
+            low, high = max(0, end - STEP * (group + 1)), min(s["windows"], end - STEP * group)
+            start = s["first"] + s["at"] - STEP * group
+            yield xxhash.xxh3_64_intdigest(data[start : start + length - STEP + 1]) - (1 << 63), s["first"] + low, high - low, int(s["kind"] == OPEN)
+
+    return _compared(texts, find, ["hash", "first", "windows", "open"])
+
+
 def _opened(texts: DataFrame, length: int) -> DataFrame:
-    """Hashes of the windows that are to be compared: (hash, _key, place, open)."""
-    kind = StructType([StructField("hash", LongType()), StructField("place", LongType()), StructField("open", IntegerType())])
+    """(hash, _key, place, open) of the single windows that are to be compared."""
+
+    def find(data, s):
+        hashes = _window_hashes(np.frombuffer(data, np.uint8), s["first"], s["windows"], length)
+        return ((h, s["first"] + i, s["open"]) for i, h in enumerate(hashes.view(np.int64).tolist()))
+
+    return _compared(texts, find, ["hash", "place", "open"])
+
+
+def _compared(texts: DataFrame, find: Callable, names: list[str]) -> DataFrame:
+    """Rows that ``find`` gives for the bytes of a text and each of its stretches that don't repeat as a whole."""
+    kind = StructType([StructField(n, LongType()) for n in names])
 
     def make():
-        def find(rows):
+        def each(rows):
             lists = []
             for r in rows:
-                data, found = np.frombuffer(_bytes(r["text"]), np.uint8), []
-                for s in r["stretches"]:
-                    if s["kind"] != WHOLE:
-                        hashes = _window_hashes(data, s["first"], s["windows"], length).view(np.int64)
-                        found.append((hashes, s["first"] + np.arange(s["windows"]), np.full(s["windows"], s["kind"] == OPEN, np.int32)))
-                lists.append([np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)])
-            values = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*lists)], ["hash", "place", "open"])
-            return [pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(x[0]) for x in lists]), pa.int32()), values)]
+                data = _bytes(r["text"])
+                lists.append([dict(zip(names, x)) for s in r["stretches"] if s.get("kind") != WHOLE for x in find(data, s)])
+            return [pa.array(lists, pa.list_(pa.struct([(n, pa.int64()) for n in names])))]
 
-        return find
+        return each
 
-    return add_columns(texts, "_row", [StructField("_windows", ArrayType(kind))], make).select("_key", F.inline("_windows"))
+    return add_columns(texts, "_row", [StructField("_found", ArrayType(kind))], make).select("_key", F.inline("_found"))
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
@@ -147,22 +172,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_key"), text.alias("_text"))
     long_rows = rows.where(F.octet_length("_text") >= length)
-    table = materialize(_stretch_table(long_rows.select("_key", "_text"), length), "text-stretches")
+    table = _stretch_table(long_rows.select("_key", "_text"), length)
 
     anchors = table.groupBy("anchor").agg(F.count("*").alias("n"), F.min("bytes").alias("_low"), F.max("bytes").alias("_high")).where("n > 1")
     hits = materialize(table.join(anchors.select("anchor", (F.col("_low") == F.col("_high")).alias("same")), "anchor"), "repeated-anchors")
-    whole = hits.where("same").select("_key", "first", "windows", F.lit(WHOLE).alias("kind"))
+    whole = hits.where("same").select("_key", "first", "windows", "at", F.lit(WHOLE).alias("kind"))
     # One place for each different stretch of an anchor; a stretch found once is open.
-    place = F.struct("_key", "first", "windows")
+    place = F.struct("_key", "first", "windows", "at")
     different = hits.where("NOT same").groupBy("anchor", "bytes").agg(F.count("*").alias("n"), F.min(place).alias("p"))
     compared = different.select("p.*", F.when(F.col("n") == 1, OPEN).otherwise(PARTNER).alias("kind"))
-    others = hits.where("NOT same").join(different.where("n > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select("_key", "first", "windows", F.lit(WHOLE).alias("kind"))
-    wanted = whole.unionByName(compared).unionByName(others).groupBy("_key").agg(F.collect_set(F.struct("first", "windows", "kind")).alias("stretches"))
+    others = hits.where("NOT same").join(different.where("n > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select("_key", "first", "windows", "at", F.lit(WHOLE).alias("kind"))
+    wanted = whole.unionByName(compared).unionByName(others).groupBy("_key").agg(F.collect_set(F.struct("first", "windows", "at", "kind")).alias("stretches"))
 
     texts = long_rows.groupBy("_key").agg(F.first("_text").alias("_text"))
     found = materialize(texts.join(wanted, "_key"), "texts-with-repeats")
-    windows = _opened(found.select("_key", F.struct(F.col("_text").alias("text"), "stretches").alias("_row")), length)
-    windows = materialize(windows, "open-windows")
+    cores = materialize(_cores(found.select("_key", F.struct(F.col("_text").alias("text"), "stretches").alias("_row")), length), "window-groups")
+    shared = cores.groupBy("hash").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 AND any = 1").select("hash")
+    near = cores.join(shared, "hash").groupBy("_key").agg(F.collect_list(F.struct("first", "windows", "open")).alias("near"))
+    close = found.select("_key", "_text").join(near, "_key").select("_key", F.struct(F.col("_text").alias("text"), F.col("near").alias("stretches")).alias("_row"))
+    windows = materialize(_opened(close, length), "open-windows")
     runs = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     places = windows.where("open = 1").join(runs, "hash").groupBy("_key").agg(F.collect_list("place").alias("places"))
     ready = found.join(places, "_key", "left").select("_key", F.struct(F.col("_text").alias("text"), "stretches", "places").alias("_row"))
