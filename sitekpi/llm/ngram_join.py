@@ -133,7 +133,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _unsettled(met: DataFrame, links: DataFrame) -> DataFrame:
     """(word, _set, _root) of the words whose sets are not all connected yet."""
     roots = connected_components(links)
-    placed = met.join(roots, F.col("_set") == F.col("node"), "left").select("word", "_set", F.coalesce("root", "_set").alias("_root"))
+    placed = met.select("word", "_set").join(roots, F.col("_set") == F.col("node"), "left").select("word", "_set", F.coalesce("root", "_set").alias("_root"))
     groups = placed.groupBy("word").agg(F.min("_root").alias("_low"), F.max("_root").alias("_high")).where("_low != _high")
     return materialize(placed.join(groups.select("word"), "word"), "open-groups")
 
@@ -166,14 +166,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = materialize(add_columns(texts, "_text", fields, make), "parity-sketches")
     tokens = sketched.select("_set", "_tokens")
     words = sketched.select("_set", F.explode("_words").alias("word"))
-    meets = words.groupBy("word").agg(F.min("_set").alias("_first"), F.count("*").alias("n")).where("n > 1").select("word", "_first")
+    # Similar sets meet under most of their words: of the words with the same sets, one is enough.
+    groups = words.groupBy("word").agg(F.min("_set").alias("_first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("_set")).alias("_members"))
+    meets = groups.where("n > 1").groupBy("_members", "n", "_first").agg(F.min("word").alias("word")).select("word", "_first")
     met = materialize(words.join(meets, "word"), "sketch-groups")
 
     # Every set against one of those it meets, a few times over with others, then what is still unconnected.
     stars = met.where("_set != _first").select(F.col("_first").alias("a"), F.col("_set").alias("b")).distinct()
     links = materialize(_verified(stars, tokens), "similar-sets")
     for turn in range(STARS):
-        unsettled = _unsettled(met, links)
+        met = unsettled = _unsettled(met, links)
         centre = F.min(F.struct(F.xxhash64("_root", F.lit(turn)).alias("order"), "_set", "_root")).alias("_centre")
         centres = unsettled.groupBy("word").agg(centre).select("word", "_centre._set", "_centre._root").toDF("word", "a", "_root_a")
         stars = unsettled.join(centres, "word").where("_root != _root_a").select("a", F.col("_set").alias("b")).distinct()
