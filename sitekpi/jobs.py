@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sitekpi.config import DEFAULT_CONFIG, ReportConfig
 from sitekpi.operators import calendar, sales, transfers
+from sitekpi.operators.dims import days_between
 from sitekpi.operators.goals import GOAL_COLUMNS, goal_periods as goal_period_table
 from sitekpi.operators.kpis import TOTAL_MEASURES, site_totals as replace_site_totals
-from sitekpi.operators.report import goal_status_long, report_layout as display_layout, ytd_summary as ytd_rows
-from sitekpi.plans import annual_report, audits, legacy, refresh, weekly_kpis
+from sitekpi.operators.report import display_header, goal_status_long, older_layout, report_layout as display_layout, ytd_summary as ytd_rows
+from sitekpi.plans import annual_report, audits, legacy, reconciliation, refresh, weekly_kpis
 from sitekpi.session import materialize, new_work_dir
-from sitekpi.sources import files, inbox, timecards
+from sitekpi.sources import files, goal_checks, inbox, timecards
 from sitekpi.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -34,11 +35,22 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _csv(df: DataFrame, out_dir: str | None, order=()) -> DataFrame:
-    """Optionally overwrite ``out_dir`` with a header CSV of ``df`` (rows in ``order``)."""
-    if out_dir:
-        files.write_csv(df.orderBy(*order) if order else df, out_dir)
-    return df
+def _csv(spark: SparkSession, df: DataFrame, label: str, order: tuple[str, ...], out_dir: str | None) -> DataFrame:
+    """Replace the header CSV in ``out_dir`` (a fresh folder if not given) with ``df``; rows in ``order``."""
+    rows = materialize(df, label).orderBy(*order)
+    files.write_csv(rows, out_dir or new_work_dir(spark, f"{label}_file"))
+    return rows
+
+
+def _parts(spark: SparkSession, report: DataFrame, label: str, out_dir: str | None, keys=("acc_year", "warehouse")) -> DataFrame:
+    """Replace the report parts in ``out_dir`` (a fresh folder if not given) with ``report``."""
+    files.write_report_parts(report, out_dir or new_work_dir(spark, label), keys=keys)
+    return report
+
+
+def _yearly_report(spark: SparkSession, data_dir: str, cfg: ReportConfig) -> DataFrame:
+    t = _t(spark, data_dir)
+    return annual_report.annual_goal_report(weekly_kpis.weekly_labor_kpis(t, cfg), t, cfg)
 
 
 # ------------------------------------------------------------------ extracts
@@ -49,15 +61,16 @@ def weekly_sales_extract(
 ) -> DataFrame:
     """Weekly net sales and shipped cases per reporting site over the closed weeks, by week.
 
-    With ``out_dir`` the extract file is overwritten (header CSV, rows by week).
+    The extract file in ``out_dir`` is replaced (header CSV, rows by week).
     """
-    out = sales.weekly_sales_extract(_t(spark, data_dir), cfg).orderBy("week_start", "warehouse")
-    return _csv(out, out_dir)
+    extract = sales.weekly_sales_extract(_t(spark, data_dir), cfg)
+    return _csv(spark, extract, "weekly_sales", ("week_start", "warehouse"), out_dir)
 
 
 def fiscal_calendar_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fiscal year, week start and week number of every fiscal week (optionally written)."""
-    return _csv(calendar.fiscal_calendar_extract(_t(spark, data_dir).fiscal_days), out_dir, ("week_start",))
+    """Fiscal year, week start and week number of every fiscal week, also written as a file."""
+    weeks = calendar.fiscal_calendar_extract(_t(spark, data_dir).fiscal_days)
+    return _csv(spark, weeks, "fiscal_calendar", ("week_start",), out_dir)
 
 
 def closed_weeks_filter(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -88,9 +101,19 @@ def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.duplicate_delivery_audit(_t(spark, data_dir).fact_sales)
 
 
+def sales_reconciliation(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every delivered sales row as reported, or as left out and why, per week and warehouse."""
+    return reconciliation.sales_reconciliation(_t(spark, data_dir), cfg)
+
+
 # ------------------------------------------------------------------ transfers
 
 
+def transfer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped against received quantity per week and transfer route."""
+    return reconciliation.transfer_losses(_t(spark, data_dir))
+
+
 def outbound_transfer_lines(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Transfer lines that count as outbound site-to-site shipments in the window."""
     return transfers.outbound_transfer_lines(_t(spark, data_dir), cfg)
@@ -112,10 +135,10 @@ def weekly_transfer_table(
 ) -> DataFrame:
     """Wide weekly table of outbound transfer quantities per sending site, with fiscal year.
 
-    All sites come from one scan of the transfer tables. With ``out_dir`` the
-    transfer extract file is overwritten.
+    All sites come from one scan of the transfer tables. The transfer extract file in
+    ``out_dir`` is replaced.
     """
-    return _csv(weekly_kpis.transfer_table(_t(spark, data_dir), cfg), out_dir, ("week_start",))
+    return _csv(spark, weekly_kpis.transfer_table(_t(spark, data_dir), cfg), "weekly_transfers", ("week_start",), out_dir)
 
 
 def sales_with_transfers(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -185,18 +208,34 @@ def goal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return goal_period_table(annual_report.goals_history_load(_t(spark, data_dir).inbox_files))
 
 
+def goal_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal values that a later goal file changed against the ones in force."""
+    return goal_checks.goal_file_diff(_t(spark, data_dir).inbox_files)
+
+
+def goal_rejected_values(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Goal file values that loading skips or blanks, with the reason; ``strict`` stops on bad labels."""
+    return goal_checks.goal_rejected_values(_t(spark, data_dir).inbox_files, strict)
+
+
 # ------------------------------------------------------------------ KPI table and report
 
 
+def customer_cost_to_serve(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Labor cost of serving each customer per fiscal year and site, against its sales."""
+    return reconciliation.customer_cost_to_serve(_t(spark, data_dir), cfg)
+
+
 def weekly_labor_kpis(
     spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Flagship weekly KPI table per site and network TOTAL.
 
-    A repeated payroll key stops the job. With ``out_dir`` the weekly KPI file is
-    overwritten (header CSV).
+    A repeated payroll key stops the job. The weekly KPI file in ``out_dir`` is
+    replaced (header CSV).
     """
-    return _csv(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg), out_dir, ("week_start", "warehouse"))
+    kpis = weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg)
+    return _csv(spark, kpis, "weekly_kpis", ("week_start", "warehouse"), out_dir)
 
 
 def transfer_adjusted_kpis(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -209,14 +248,10 @@ def annual_goal_report(
 ) -> DataFrame:
     """Per fiscal year and site: weekly rows with goals and status plus a YTD row.
 
-    Sites alphabetically, weeks ascending, YTD last. With ``out_dir`` the report is
-    written as one part per fiscal year and site.
+    Sites alphabetically, weeks ascending, YTD last. The report is also written to
+    ``out_dir``, one part per fiscal year and site.
     """
-    t = _t(spark, data_dir)
-    report = annual_report.annual_goal_report(weekly_kpis.weekly_labor_kpis(t, cfg), t, cfg)
-    if out_dir:
-        files.write_report_parts(report, out_dir)
-    return report
+    return _parts(spark, _yearly_report(spark, data_dir, cfg), "yearly_report", out_dir)
 
 
 def transfer_adjusted_report(
@@ -224,13 +259,11 @@ def transfer_adjusted_report(
 ) -> DataFrame:
     """Yearly goal report built on the transfer-adjusted KPI table.
 
-    With ``out_dir`` the report is written as one part per fiscal year and site.
+    The report is also written to ``out_dir``, one part per fiscal year and site.
     """
     t = _t(spark, data_dir)
     report = annual_report.annual_goal_report(weekly_kpis.full_transfer_adjusted_kpis(t, cfg), t, cfg)
-    if out_dir:
-        files.write_report_parts(report, out_dir)
-    return report.select(
+    return _parts(spark, report, "transfer_adjusted_report", out_dir).select(
         "acc_year",
         "warehouse",
         "row_type",
@@ -247,12 +280,12 @@ def transfer_adjusted_report(
 
 def goal_status(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Met/over status of each weekly and YTD cost per case against its goal, one row per measure."""
-    return goal_status_long(annual_goal_report(spark, data_dir, cfg))
+    return goal_status_long(_yearly_report(spark, data_dir, cfg))
 
 
 def ytd_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Year-to-date totals, rates and case-weighted goals per fiscal year and site."""
-    report = annual_goal_report(spark, data_dir, cfg)
+    report = _yearly_report(spark, data_dir, cfg)
     return ytd_rows(report.filter(F.col("row_type") == "WEEK"))
 
 
@@ -270,24 +303,24 @@ def prior_year_goals(spark: SparkSession, data_dir: str, acc_year: int = 2026, c
 
 def goal_gap_trend(spark: SparkSession, data_dir: str, weeks: int = 4, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Weekly raw cost-per-case gap to goal per site, with a rolling mean and over-goal count."""
-    return audits.goal_gap_trend(annual_goal_report(spark, data_dir, cfg), weeks)
+    return audits.goal_gap_trend(_yearly_report(spark, data_dir, cfg), weeks)
 
 
 def site_cost_outliers(
     spark: SparkSession, data_dir: str, factor: float = 1.5, trailing_weeks: int = 8, cfg: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Weeks where a site's raw cost per case departs from its trailing median by more than ``factor``."""
-    return audits.site_cost_outliers(weekly_labor_kpis(spark, data_dir, cfg), factor, trailing_weeks)
+    return audits.site_cost_outliers(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg), factor, trailing_weeks)
 
 
 def weekly_cost_bridge(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Week-over-week change in network loaded cost per case split into site mix and site rates."""
-    return audits.weekly_cost_bridge(weekly_labor_kpis(spark, data_dir, cfg))
+    return audits.weekly_cost_bridge(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg))
 
 
 def report_layout(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The yearly report with display headers in a fixed order."""
-    return display_layout(annual_goal_report(spark, data_dir, cfg))
+    return display_layout(_yearly_report(spark, data_dir, cfg))
 
 
 def site_totals_of(panel: DataFrame) -> DataFrame:
@@ -303,12 +336,12 @@ def period_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
 
 def table_profile(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Profile of the weekly KPI table, overall and per site."""
-    return audits.table_profile(weekly_labor_kpis(spark, data_dir, cfg))
+    return audits.table_profile(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg))
 
 
 def kpi_head_tail(spark: SparkSession, data_dir: str, n: int = 10, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """First and last rows of the weekly KPI table in week and site order."""
-    kpis = weekly_labor_kpis(spark, data_dir, cfg)
+    kpis = weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg)
     return audits.head_tail(kpis, ["week_start", "warehouse"], n).select(
         "end", F.col("rank").cast("int").alias("rank"), "week_start", "warehouse", "raw_labor_cost_per_case"
     )
@@ -372,14 +405,14 @@ def weekly_refresh(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
 def partitioned_report_sink(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
     """Write the yearly report as one folder per (year, site); return rows per part."""
     path = out_dir or new_work_dir(spark, "report_parts")
-    files.write_report_parts(annual_goal_report(spark, data_dir, cfg), path)
+    files.write_report_parts(_yearly_report(spark, data_dir, cfg), path)
     return files.report_part_counts(spark, path)
 
 
 def report_readback(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
     """Write the yearly report in parts, then read every part back with typed weeks."""
     path = out_dir or new_work_dir(spark, "report_parts")
-    files.write_report_parts(annual_goal_report(spark, data_dir, cfg), path)
+    files.write_report_parts(_yearly_report(spark, data_dir, cfg), path)
     back = files.read_report_parts(spark, path)
     return back.select(
         F.col("acc_year").cast("int").alias("acc_year"),
@@ -394,7 +427,7 @@ def report_readback(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
 def csv_sink(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
     """Overwrite a header CSV with the KPI table and read it back with the KPI schema."""
     path = out_dir or new_work_dir(spark, "kpi_csv")
-    files.write_csv(weekly_labor_kpis(spark, data_dir, cfg), path)
+    files.write_csv(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg), path)
     back = files.read_csv(spark, path, refresh.KPI_SCHEMA)
     return back.select("acc_year", "week_start", "warehouse", "raw_labor_cost_per_case")
 
@@ -422,11 +455,10 @@ def legacy_sales_extract(
 ) -> DataFrame:
     """Older extract: full star-schema detail, then the dense week x site grid.
 
-    With ``out_dir`` the grid file and the detail file are written (header CSVs).
+    The grid file and the detail file are also written to ``out_dir`` (header CSVs).
     """
     detail, grid = legacy.legacy_sales_grid(_t(spark, data_dir), cfg)
-    if out_dir:
-        legacy.write_legacy_extract(detail, grid, out_dir)
+    legacy.write_legacy_extract(detail, grid, out_dir or new_work_dir(spark, "legacy_extract"))
     return grid
 
 
@@ -435,10 +467,10 @@ def legacy_labor_kpis(
 ) -> DataFrame:
     """Older weekly KPI table (totals before joining, weekly goals, no fiscal year).
 
-    Repeated payroll or goal keys stop the job. With ``out_dir`` the enriched KPI file
-    is overwritten.
+    Repeated payroll or goal keys stop the job. The enriched KPI file in ``out_dir`` is
+    replaced.
     """
-    return _csv(legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), out_dir, ("week_start", "warehouse"))
+    return _csv(spark, legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), "legacy_kpis", ("week_start", "warehouse"), out_dir)
 
 
 def legacy_goal_report(
@@ -446,11 +478,16 @@ def legacy_goal_report(
 ) -> DataFrame:
     """Older report: weekly rows with recomputed TOTAL goals and an all-time row per site.
 
-    With ``out_dir`` one part per site is written.
+    One part per site is also written to ``out_dir``.
     """
     report = legacy.legacy_goal_report(legacy.legacy_labor_kpis(_t(spark, data_dir), cfg), cfg)
-    if out_dir:
-        files.write_report_parts(report, out_dir, keys=("warehouse",))
+    return _parts(spark, report, "legacy_report", out_dir, keys=("warehouse",))
+
+
+def older_layout_of(spark: SparkSession, kpis: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
+    """A legacy KPI table in the older report's layout; the written file has readable headers."""
+    report = older_layout(kpis, cfg.site_labels)
+    files.write_csv(report.toDF(*map(display_header, report.columns)), out_dir or new_work_dir(spark, "older_layout"))
     return report
 
 
@@ -459,12 +496,11 @@ def oldest_weekly_report(
 ) -> DataFrame:
     """Oldest report's weekly totals with the plain mean of site sales per case.
 
-    With ``out_dir`` one part per site (its grid rows) and one totals part are written.
+    One part per site (its grid rows) and one totals part are also written to ``out_dir``.
     """
     _, grid = legacy.legacy_sales_grid(_t(spark, data_dir), cfg)
     totals = legacy.oldest_weekly_report(grid)
-    if out_dir:
-        legacy.write_oldest_report(grid, totals, out_dir)
+    legacy.write_oldest_report(grid, totals, out_dir or new_work_dir(spark, "oldest_report"))
     return totals
 
 
@@ -486,8 +522,11 @@ def customer_drilldown(
     end: dt.date = dt.date(2025, 1, 4),
     cfg: ReportConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """One customer's detail rows within an inclusive date range."""
-    return sales.customer_drilldown(sales.sales_detail(_t(spark, data_dir), cfg), customer_name, start, end)
+    """One customer's detail rows within an inclusive date range; only those days' facts are scanned."""
+    t = _t(spark, data_dir)
+    days = days_between(t.dim_time, start, end + dt.timedelta(days=1))
+    detail = sales.sales_detail(t, cfg, fact=t.fact_sales.filter(days.fact_filter()))
+    return sales.customer_drilldown(detail, customer_name, start, end)
 
 
 # ------------------------------------------------------------------ timecards
@@ -516,7 +555,8 @@ def labor_range_totals(
     end: dt.date = dt.date(2025, 8, 9),
 ) -> DataFrame:
     """Total timecard hours and pay of one site over an inclusive date range."""
-    return timecards.labor_range_totals(timecard_cleaning(spark, data_dir), site, start, end)
+    lines = timecards.site_lines(_t(spark, data_dir).timecard_lines, site)
+    return timecards.labor_range_totals(timecards.timecard_cleaning(lines), site, start, end)
 
 
 def payroll_vs_timecards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitekpi.config import ReportConfig
 from sitekpi.operators.dims import days_between, reporting_sites, weeks_between
+from sitekpi.session import materialize
 from sitekpi.sources.tables import Tables
 
 SALES_SUM = "decimal(28,4)"
@@ -118,7 +119,7 @@ def late_sales_restatement(t: Tables, cfg: ReportConfig, previous_run: dt.dateti
     )
 
 
-def sales_detail(t: Tables, cfg: ReportConfig, with_products: bool = True) -> DataFrame:
+def sales_detail(t: Tables, cfg: ReportConfig, with_products: bool = True, fact: DataFrame | None = None) -> DataFrame:
     """Fact lines with day, week, customer, division and site, through all five dimensions.
 
     Inner joins: a fact row missing any dimension match (including a product without
@@ -132,7 +133,8 @@ def sales_detail(t: Tables, cfg: ReportConfig, with_products: bool = True) -> Da
     sl = weeks_between(t.dim_time, cfg.report_start, cfg.last_closed_week)
     sites = reporting_sites(t.dim_warehouses, cfg.sites)
     customers = t.dim_customers.select("customer_key", "customer_name", "division")
-    rows = t.fact_sales.filter(sl.fact_filter()).join(sl.days, "time_key").join(sites, "warehouse_key")
+    fact = fact if fact is not None else t.fact_sales
+    rows = fact.filter(sl.fact_filter()).join(sl.days, "time_key").join(sites, "warehouse_key")
     if with_products:
         products = t.dim_products.select("product_key", "commodity_key").join(t.dim_commodities.select("commodity_key"), "commodity_key")
         rows = rows.join(products.select("product_key"), "product_key", "left_semi")
@@ -172,10 +174,14 @@ def dense_sales_grid(detail: DataFrame) -> DataFrame:
     Built without a cross join: rows are summed per (week, site), pivoted to one
     column per observed site (the distinct sites are a dimension, a handful of
     values), and stacked back to rows, so absent pairs come back as NULL and are
-    filled with 0.
+    filled with 0. The sums are written once: the sites and the cells both come from
+    that small table, so the detail rows are read a single time.
     """
-    sums = detail.groupBy("week_start", "warehouse").agg(
-        F.sum("net_sales").alias("sales"), F.sum("shipped_cases").alias("cases"), F.count(F.lit(1)).alias("n")
+    sums = materialize(
+        detail.groupBy("week_start", "warehouse").agg(
+            F.sum("net_sales").alias("sales"), F.sum("shipped_cases").alias("cases"), F.count(F.lit(1)).alias("n")
+        ),
+        "site_week_sums",
     )
     sites = sorted(r["warehouse"] for r in sums.select("warehouse").distinct().collect())
     if not sites:

@@ -35,6 +35,8 @@ KPI_SCHEMA = T.StructType(
     ]
 )
 
+SALES_SCHEMA = "week_start date, warehouse string, sales decimal(28,4), cases decimal(28,4)"
+
 FINISHED = "_finished"
 
 
@@ -47,7 +49,8 @@ def run_weekly_refresh(spark: SparkSession, data_dir: str, out_root: str, cfg: R
     write_csv(fiscal_calendar_extract(t.fiscal_days).orderBy("week_start"), f"{run}/fiscal_calendar")
     write_csv(transfer_table(t, cfg).orderBy("week_start"), f"{run}/weekly_transfers")
 
-    write_csv(weekly_labor_kpis(t, cfg), f"{run}/weekly_kpis")
+    sales = read_csv(spark, f"{run}/weekly_sales", SALES_SCHEMA)
+    write_csv(weekly_labor_kpis(t, cfg, sales=sales), f"{run}/weekly_kpis")
     kpis = read_csv(spark, f"{run}/weekly_kpis", KPI_SCHEMA)
     write_report_parts(annual_goal_report(kpis, t, cfg, ordered=False), f"{run}/report")
 

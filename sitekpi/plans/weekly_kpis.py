@@ -73,25 +73,31 @@ def kpis_from_panel(panel: DataFrame, cfg: ReportConfig, transfer_col: str | Non
     return unit_rates(totals, cfg.loaded_multiplier, transfer_col)
 
 
-def weekly_labor_kpi_panel(t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None) -> DataFrame:
+def weekly_labor_kpi_panel(
+    t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None, sales: DataFrame | None = None
+) -> DataFrame:
     """The unrounded KPI panel with site codes (SP not yet relabelled).
 
     With ``cfg.include_transfers`` all_cases also counts the site's outbound transfer
-    cases (the panel then carries a transfer_cases column).
+    cases (the panel then carries a transfer_cases column). ``sales`` is the weekly sales
+    extract, if there is one already.
     """
+    if sales is None:
+        sales = weekly_sales_extract(t, cfg, fact=fact)
     if cfg.include_transfers:
-        return transfer_adjusted_panel(t, cfg, fact=fact, inbox=inbox)
-    sales = weekly_sales_extract(t, cfg, fact=fact)
+        return transfer_adjusted_panel(t, cfg, inbox=inbox, sales=sales)
     payroll = payroll_history_load(inbox if inbox is not None else t.inbox_files)
     return kpis_from_panel(payroll_panel(sales, payroll, t.fiscal_days), cfg)
 
 
-def weekly_labor_kpis(t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None) -> DataFrame:
+def weekly_labor_kpis(
+    t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None, sales: DataFrame | None = None
+) -> DataFrame:
     """Weekly cases per hour, sales per case and labor cost per case, per site and TOTAL.
 
     Numbers are rounded to ``cfg.decimals`` places half-to-even; SP is output as HA.
     """
-    panel = weekly_labor_kpi_panel(t, cfg, fact=fact, inbox=inbox)
+    panel = weekly_labor_kpi_panel(t, cfg, fact=fact, inbox=inbox, sales=sales)
     return finish_kpis(panel, WEEKLY_KPI_COLUMNS, cfg.decimals, cfg.site_labels)
 
 
@@ -102,10 +108,10 @@ def transfer_table(t: Tables, cfg: ReportConfig) -> DataFrame:
 
 
 def transfer_adjusted_panel(
-    t: Tables, cfg: ReportConfig, fact: DataFrame | None = None, inbox: DataFrame | None = None
+    t: Tables, cfg: ReportConfig, inbox: DataFrame | None = None, sales: DataFrame | None = None
 ) -> DataFrame:
     """KPI panel whose all_cases counts outbound transfer cases too (unrounded, site codes)."""
-    sales = sales_with_transfers(weekly_sales_extract(t, cfg, fact=fact), transfer_table(t, cfg), cfg)
+    sales = sales_with_transfers(sales if sales is not None else weekly_sales_extract(t, cfg), transfer_table(t, cfg), cfg)
     payroll = payroll_history_load(inbox if inbox is not None else t.inbox_files)
     panel = payroll_panel(sales, payroll, t.fiscal_days)
     return kpis_from_panel(panel, cfg, transfer_col="transfer_cases")

@@ -4,9 +4,9 @@ Each export file is a report title line, then sections: a job-title line, a head
 line, data lines and a subtotal line. Lines arrive as rows (path, line_no, c0..c3).
 Each data line takes the title of the last title line above it in the same file.
 Title lines are few (one per section), so they are turned into line-number
-intervals per file and joined to the data lines where those lines already sit
-(broadcast after a size check): no shuffle of the lines, and one very large export
-is still read and matched by many tasks. Titles never cross files.
+intervals per file and written as a small table, which Spark broadcasts by its size:
+no shuffle of the lines, and one very large export is still read and matched by many
+tasks. Titles never cross files.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitekpi.functions.dates import iso_date_or_null, week_start
 from sitekpi.functions.numeric import NUMBER_PATTERN
+from sitekpi.session import materialize
 
 # Column titles of the header line repeated in every section.
 HEADER_LINE = ("Counter Date", "Total Hours", "Pay Rate Amount")
@@ -53,7 +54,8 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("other"))
     )
     k = lines.select("path", "line_no", "c1", "c2", "c3", kind.alias("kind"))
-    titled = k.join(title_intervals(k), title_match(), "left").drop("t_path", "t_start", "t_end")
+    titles = materialize(title_intervals(k), "timecard_titles")
+    titled = k.join(titles, title_match(), "left").drop("t_path", "t_start", "t_end")
     return titled.withColumns(
         {
             "date": timecard_date(c1),
@@ -111,6 +113,11 @@ def timecard_rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def site_lines(lines: DataFrame, site: str) -> DataFrame:
+    """Lines of one site's exports; the path prefix is pushed into the scan."""
+    return lines.filter(F.col("path").startswith(f"timecards/{site}/"))
+
+
 def with_site(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("warehouse", F.regexp_extract(F.col("path"), SITE_FROM_PATH, 1))
 

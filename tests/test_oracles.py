@@ -6,7 +6,7 @@ import pytest
 
 from sitekpi import jobs
 from sitekpi.operators import calendar, sales, transfers
-from sitekpi.plans import annual_report, audits, legacy, weekly_kpis
+from sitekpi.plans import annual_report, audits, legacy, reconciliation, weekly_kpis
 from sitekpi.sources import inbox, timecards
 from tests.oracle import assert_matches_sql, duck
 
@@ -62,6 +62,8 @@ CASES = {
     "report_readback": (jobs.report_readback, annual_report.REPORT_READBACK_SQL),
     "partitioned_report_sink": (jobs.partitioned_report_sink, annual_report.PARTITIONED_REPORT_SINK_SQL),
     "weekly_refresh": (jobs.weekly_refresh, annual_report.WEEKLY_REFRESH_SQL),
+    "sales_reconciliation": (jobs.sales_reconciliation, reconciliation.SALES_RECONCILIATION_SQL),
+    "transfer_losses": (jobs.transfer_losses, reconciliation.TRANSFER_LOSSES_SQL),
     "legacy_labor_kpis": (jobs.legacy_labor_kpis, legacy.LEGACY_LABOR_KPIS_SQL),
     "legacy_goal_report": (jobs.legacy_goal_report, legacy.LEGACY_GOAL_REPORT_SQL),
 }

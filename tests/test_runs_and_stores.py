@@ -7,9 +7,12 @@ import datetime as dt
 import pytest
 
 from sitekpi import jobs
+from sitekpi.config import DEFAULT_CONFIG
+from sitekpi.operators import sales
+from sitekpi.operators.report import older_layout
 from sitekpi.plans import refresh
 from sitekpi.session import new_work_dir
-from sitekpi.sources import inbox
+from sitekpi.sources import files, goal_checks, inbox
 from sitekpi.sources.tables import Tables
 
 
@@ -60,5 +63,54 @@ def test_a_million_customers_are_still_broadcast(spark, sf001, monkeypatch):
     spark.range(1_200_000).selectExpr("id AS customer_key", "concat('customer ', id) AS customer_name", "'x' AS division").write.parquet(many)
     tables = Tables(spark, sf001)
     monkeypatch.setattr(type(tables), "dim_customers", property(lambda self: spark.read.parquet(many)), raising=False)
-    plan = jobs.weekly_sales_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = sales.weekly_sales_extract(tables, DEFAULT_CONFIG)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _goal_files(spark, *contents: str):
+    """Made-up goal files, received one day after the other."""
+    rows = [(f"goals/{i}.json", dt.datetime(2025, 1, 1 + i), len(c), bytearray(c.encode())) for i, c in enumerate(contents)]
+    return spark.createDataFrame(rows, "path string, received_at timestamp, length long, content binary")
+
+
+def test_goal_changes_are_those_against_the_goal_in_force(spark):
+    first = '{"2025-01-05": {"JA": {"raw_labor_cost/case_goal": ".50", "loaded_labor_cost/case_goal": "2"}}}'
+    later = '{"2025-01-05": {"ja ": {"raw_labor_cost/case_goal": "0.5", "loaded_labor_cost/case_goal": "3"}, "LX": {"raw_labor_cost/case_goal": 1}}, "2025-02-02": {"JA": {"raw_labor_cost/case_goal": 1}}}'
+    got = {(r["path"], r["warehouse"], r["measure"], r["old_goal"], r["new_goal"]) for r in goal_checks.goal_file_diff(_goal_files(spark, first, later)).collect()}
+    assert got == {("goals/1.json", "JA", "loaded_labor_cost_per_case", 2.0, 3.0), ("goals/1.json", "LX", "raw_labor_cost_per_case", None, 1.0)}
+
+
+def test_rejected_goal_values_name_their_reason(spark):
+    rows = _goal_files(spark, '{"2025": {"JA": {"a": ".45", "b": "n/a", "c": null}}, "Q1": {" ja": {"a": 1}}, "2026": {}}', "[1]")
+    got = {tuple(r) for r in goal_checks.goal_rejected_values(rows).collect()}
+    assert got == {
+        ("goals/0.json", "2025", "JA", "b", "n/a", "not_a_number"),
+        ("goals/0.json", "2025", "JA", "c", None, "not_a_number"),
+        ("goals/0.json", "Q1", " ja", "a", "1", "bad_label"),
+        ("goals/1.json", None, None, None, None, "bad_file"),
+    }
+    with pytest.raises(Exception, match="neither a year nor a date: Q1"):
+        goal_checks.goal_rejected_values(rows, strict=True).collect()
+
+
+def test_older_layout_orders_known_columns_and_keeps_unknown_ones(spark):
+    rows = spark.createDataFrame([("x", 1.0, 0, "SP", 2.0), (None, None, None, None, None)], "note string, sales double, transfer_cases int, warehouse string, cases double")
+    got = older_layout(rows, {"SP": "HA"})
+    assert got.columns == ["warehouse", "cases", "sales", "note"]
+    assert [tuple(r) for r in got.collect()] == [("HA", 2.0, 1.0, "x")]
+
+
+def test_customer_costs_add_up_to_the_site_costs(spark, sf001):
+    served = jobs.customer_cost_to_serve(spark, sf001).groupBy("acc_year", "warehouse").sum("labor_cost").collect()
+    kpis = jobs.weekly_labor_kpis(spark, sf001).where("warehouse != 'TOTAL' AND cases != 0")
+    want = {tuple(r[:2]): r[2] for r in kpis.groupBy("acc_year", "warehouse").sum("loaded_labor_cost").collect() if r[2] is not None}
+    assert served and {tuple(r[:2]): pytest.approx(r[2]) for r in served} == want
+
+
+@pytest.mark.parametrize("job", ["weekly_sales_extract", "fiscal_calendar_extract", "weekly_transfer_table", "weekly_labor_kpis", "legacy_labor_kpis"])
+def test_a_second_run_replaces_the_written_file(spark, sf001, job):
+    path = new_work_dir(spark, "file-test")
+    for _ in range(2):
+        rows = getattr(jobs, job)(spark, sf001, out_dir=path)
+    assert files.read_csv(spark, path, rows.schema).exceptAll(rows).isEmpty()
+    assert spark.read.option("header", True).csv(path).count() == rows.count()
