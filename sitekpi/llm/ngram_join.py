@@ -1,13 +1,17 @@
 """Near-duplicate documents by the Jaccard similarity of their five-word shingles, without missing a link.
 
 Two sets with a similarity of at least t differ in at most (1 - t) / (1 + t) of their
-joint size. Each set's tokens are dealt to more parts than may differ, and the tokens of a
-part are XORed into one word of a parity sketch. A differing token changes one word, so
+joint size. Each set's tokens are dealt to twice as many parts as may differ, and the tokens
+of a part are XORed into one word of a parity sketch. A differing token changes one word, so
 the number of different words never exceeds the number of different tokens, and two
-similar sets agree in at least one word. Sketches are therefore joined word by word,
+similar sets agree in a known number of words. Sketches are therefore joined word by word,
 separately for bands of similar set sizes, and what meets is verified on the sets.
 
-Work is saved in three places. Equal sets are joined as one. Before sketches are made,
+As several words must agree, one that is missing from a set's most frequent words is among
+them, so those are left out of the join: a set shares too few words, or meets its partners
+under a rare one. Texts that have a long passage in common, but little else, thus don't meet.
+
+Work is saved in three more places. Equal sets are joined as one. Before sketches are made,
 texts of which hardly any sampled shingle occurs elsewhere are set aside: of a text with a
 partner, at least four fifths of the shingles occur elsewhere, and the chance that so few
 of the sampled ones do is below one in 10**9. And texts that are known to be connected
@@ -32,9 +36,13 @@ SIMILAR = 80
 # Sampled shingles per text: between this many and twice as many, or all of a short text's.
 SAMPLE = 48
 # Largest size in a band over its smallest.
-BAND = 1.15
+BAND = 1.25
+# Parts per token that may differ.
+PARTS = 2
 # Further ways to deal tokens to parts, for sets that leave too many parts empty.
 RETRIES = 4
+# Numbers for a size band and a way to deal; a power of two.
+DEALS = 1024
 # Rounds in which each set is compared with one other per word, before all that are still unconnected.
 STARS = 2
 
@@ -65,29 +73,42 @@ def bands(size: int) -> list[int]:
     return list(range(first, last + 1))
 
 
-def sketch_words(tokens: np.ndarray) -> np.ndarray:
-    """Keys under which the set meets every similar one: a hash of band, part and the part's parity word."""
-    found = []
+def sketch_words(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which the set meets every similar one, and how many of them it shares at least.
+
+    A key is a hash of part and parity word whose lowest bits tell the deal (a size band and
+    a way to deal tokens to parts). The second array has one number for each deal, holding
+    the deal in the same bits and above them the number of its keys that a similar set of
+    that band has too.
+    """
+    found, shared = [], []
     for band in bands(len(tokens)) if len(tokens) else ():
         largest = int(BAND ** (band + 1) + 1e-6)
         differing = 2 * largest * (100 - SIMILAR) // (100 + SIMILAR)
         if not differing:
             continue  # only equal sets are similar
-        parts = differing + 2 + differing // 12
+        parts = PARTS * differing + 2
         for turn in range(RETRIES + 1):
+            deal = np.uint64((band * (RETRIES + 1) + turn) % DEALS)
             dealt = mixed(tokens + np.uint64(turn + 1))
             part = (dealt >> np.uint64(32)) % np.uint64(parts)
             order = np.argsort(part, kind="stable")
             used, first = np.unique(part[order], return_index=True)
             words = np.bitwise_xor.reduceat(mixed(dealt[order] * np.uint64(BASE)), first)
-            found.append(mixed(words * np.uint64(BASE) + used + np.uint64((band * (RETRIES + 1) + turn) << 32)))
-            # At least parts - differing words agree. If more than the empty ones must, a shared key exists.
-            if parts - len(used) < parts - differing:
+            found.append(_marked(words * np.uint64(BASE) + used, deal))
+            # At most ``differing`` of the used parts have other words in a similar set.
+            shared.append(max(1, len(used) - differing) * DEALS + int(deal))
+            if len(used) > differing:
                 break
         else:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)
-            found.append(mixed(empty + np.uint64((band * (RETRIES + 1) + RETRIES) << 32)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            found.append(_marked(np.setdiff1d(np.arange(parts, dtype=np.uint64), used), deal))
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    return np.concatenate(found), np.array(shared, np.uint64)
+
+
+def _marked(values: np.ndarray, deal: np.uint64) -> np.ndarray:
+    return mixed(values + (deal << np.uint64(32))) & ~np.uint64(DEALS - 1) | deal
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
@@ -121,6 +142,28 @@ def _promising(sets: DataFrame) -> DataFrame:
     return sets.join(found, "_set").where(enough).select(*sets.columns)
 
 
+def _meetings(sketched: DataFrame) -> DataFrame:
+    """(word, _set, _first): sets under words that similar ones share, and the smallest set of each word.
+
+    Of the words that a set shares with others in one deal, the most frequent are left
+    out: one fewer than it shares with every similar set.
+    """
+    words = sketched.select("_set", F.explode("_words").alias("word"))
+    frequent = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    found = words.join(frequent, "word").groupBy("_set").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("_found"))
+
+    def rarest(deal):
+        of_deal = F.filter("_found", lambda w: w["word"].bitwiseAND(DEALS - 1) == deal.bitwiseAND(DEALS - 1))
+        return F.slice(of_deal, 1, F.greatest(F.lit(0), F.size(of_deal) + 1 - F.shiftright(deal, DEALS.bit_length() - 1).cast("int")))
+
+    chosen = found.join(sketched.select("_set", "_shared"), "_set").select("_set", F.explode(F.flatten(F.transform("_shared", rarest))).alias("_key"))
+    keys = materialize(chosen.select("_set", "_key.word"), "sketch-keys")
+    # Similar sets meet under many of their words: of the words with the same sets, one is enough.
+    groups = keys.groupBy("word").agg(F.min("_set").alias("_first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("_set")).alias("_members"))
+    meets = groups.where("n > 1").groupBy("_members", "n", "_first").agg(F.min("word").alias("word")).select("word", "_first")
+    return materialize(keys.join(meets, "word"), "sketch-groups")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar."""
     left = sets.select(F.col("_set").alias("a"), F.col("_tokens").alias("_left"))
@@ -157,19 +200,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def make():
         def sketch(texts):
             tokens = [shingle_set(t) for t in texts]
-            return [_lists(tokens), _lists([sketch_words(t) for t in tokens])]
+            words, shared = zip(*(sketch_words(t) for t in tokens))
+            return [_lists(tokens), _lists(list(words)), _lists(list(shared))]
 
         return sketch
 
-    fields = [StructField("_tokens", ArrayType(LongType())), StructField("_words", ArrayType(LongType()))]
+    fields = [StructField("_tokens", ArrayType(LongType())), StructField("_words", ArrayType(LongType())), StructField("_shared", ArrayType(LongType()))]
     texts = rows.join(promising, F.col("_id") == F.col("_of")).select("_set", "_text")
     sketched = materialize(add_columns(texts, "_text", fields, make), "parity-sketches")
     tokens = sketched.select("_set", "_tokens")
-    words = sketched.select("_set", F.explode("_words").alias("word"))
-    # Similar sets meet under most of their words: of the words with the same sets, one is enough.
-    groups = words.groupBy("word").agg(F.min("_set").alias("_first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("_set")).alias("_members"))
-    meets = groups.where("n > 1").groupBy("_members", "n", "_first").agg(F.min("word").alias("word")).select("word", "_first")
-    met = materialize(words.join(meets, "word"), "sketch-groups")
+    met = _meetings(sketched)
 
     # Every set against one of those it meets, a few times over with others, then what is still unconnected.
     stars = met.where("_set != _first").select(F.col("_first").alias("a"), F.col("_set").alias("b")).distinct()
