@@ -15,12 +15,14 @@ Work is saved in three more places. Equal sets are joined as one. Before sketche
 texts of which hardly any sampled shingle occurs elsewhere are set aside: of a text with a
 partner, at least four fifths of the shingles occur elsewhere, and the chance that so few
 of the sampled ones do is below one in 10**9. And texts that are known to be connected
-need no further links between them.
+need no further links between them: each set is first compared with one other per word, and
+what stays unconnected is compared in blocks of whole sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +45,8 @@ PARTS = 2
 RETRIES = 4
 # Numbers for a size band and a way to deal; a power of two.
 DEALS = 1024
-# Rounds in which each set is compared with one other per word, before all that are still unconnected.
-STARS = 2
+# Tokens of the sets that a task compares with as many others.
+TILE = 1_000_000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -181,6 +183,71 @@ def _unsettled(met: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(placed.join(groups.select("word"), "word"), "open-groups")
 
 
+def similar_in_tile(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links (a, b) between queries and other sets that connect all similar ones of different roots.
+
+    ``rows`` has _set, _root, _tokens and query; no link is given that others already imply.
+    """
+    asked, held = rows[rows["query"]], rows[~rows["query"]]
+    sizes = held["_tokens"].map(len).to_numpy()
+    tokens = np.concatenate([*held["_tokens"], np.zeros(0, np.int64)]).astype(np.int64)
+    order = np.argsort(tokens, kind="stable")
+    tokens, owners = tokens[order], np.repeat(np.arange(len(held)), sizes)[order]
+    sets, roots = held["_set"].to_numpy(), held["_root"].to_numpy()
+    above: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while root in above:
+            root = above[root]
+        return root
+
+    links = []
+    for a, root, own in zip(asked["_set"], asked["_root"], asked["_tokens"]):
+        start, end = np.searchsorted(tokens, own), np.searchsorted(tokens, own, "right")
+        counts = end - start
+        places = np.arange(counts.sum()) + np.repeat(start - np.cumsum(counts) + counts, counts)
+        common = np.bincount(owners[places], minlength=len(held))
+        similar = np.flatnonzero((100 * common >= SIMILAR * (sizes + len(own) - common)) & (roots != root))
+        for other, at in zip(*np.unique(roots[similar], return_index=True)):
+            low, high = sorted((top(root), top(int(other))))
+            if low != high:
+                above[high] = low
+                links.append((a, int(sets[similar[at]])))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _linked_in_blocks(met: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar sets that share a word in ``met`` (word, _set, _root).
+
+    Each set belongs to the class of its most frequent word. Two classes that occur under one
+    word are compared as a whole, once, however many words their sets share: the sets of the
+    smaller class are queries to the larger. Both sides are cut into blocks of about TILE tokens.
+    """
+    frequent = met.groupBy("word").agg(F.count("*").alias("n"))
+    homes = met.join(frequent, "word").groupBy("_set", "_root").agg(F.max(F.struct("n", "word"))["word"].alias("home"))
+    homes = materialize(homes.join(tokens.select("_set", F.size("_tokens").alias("size")), "_set"), "set-classes")
+    weights = homes.groupBy("home").agg(F.sum("size").alias("held"))
+    seen = met.join(homes.select("_set", "home"), "_set").select("word", "home").distinct().join(weights, "home")
+    one, other = (seen.select("word", F.struct("held", "home").alias(side)) for side in ("_large", "_small"))
+    pairs = one.join(other, "word").where("_large >= _small").select("_large.held", F.col("_large.home").alias("of"), F.col("_small.home").alias("home")).distinct()
+    queries = materialize(pairs.join(homes, "home").select("of", "held", "_set", "_root", "size"), "set-queries")
+
+    def blocks(total):
+        return F.ceil(F.col(total) / TILE).cast("int")
+
+    def block(total):
+        return F.pmod(F.hash("_set"), blocks(total))
+
+    def each(total):
+        return F.explode(F.sequence(F.lit(0), blocks(total) - 1))
+
+    shares = queries.groupBy("of").agg(F.first("held").alias("held"), F.sum("size").alias("asked"))
+    held = homes.withColumnRenamed("home", "of").join(shares, "of").select("of", "_set", "_root", F.lit(False).alias("query"), block("held").alias("row"), each("asked").alias("column"))
+    asked = queries.join(shares.select("of", "asked"), "of").select("of", "_set", "_root", F.lit(True).alias("query"), each("held").alias("row"), block("asked").alias("column"))
+    tiles = held.unionByName(asked).join(tokens, "_set")
+    return tiles.groupBy("of", "row", "column").applyInPandas(similar_in_tile, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, n_shingles and component_id, the smallest id reachable over links.
 
@@ -211,20 +278,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens = sketched.select("_set", "_tokens")
     met = _meetings(sketched)
 
-    # Every set against one of those it meets, a few times over with others, then what is still unconnected.
+    # Every set against one of those it meets, then what is still unconnected.
     stars = met.where("_set != _first").select(F.col("_first").alias("a"), F.col("_set").alias("b")).distinct()
     links = materialize(_verified(stars, tokens), "similar-sets")
-    for turn in range(STARS):
-        met = unsettled = _unsettled(met, links)
-        centre = F.min(F.struct(F.xxhash64("_root", F.lit(turn)).alias("order"), "_set", "_root")).alias("_centre")
-        centres = unsettled.groupBy("word").agg(centre).select("word", "_centre._set", "_centre._root").toDF("word", "a", "_root_a")
-        stars = unsettled.join(centres, "word").where("_root != _root_a").select("a", F.col("_set").alias("b")).distinct()
-        links = materialize(links.unionByName(_verified(stars, tokens)), "similar-sets")
-    unsettled = _unsettled(met, links)
-    one = unsettled.select("word", F.col("_set").alias("a"), F.col("_root").alias("_root_a"))
-    other = unsettled.select("word", F.col("_set").alias("b"), F.col("_root").alias("_root_b"))
-    rest = one.join(other, "word").where("a < b AND _root_a != _root_b").select("a", "b").distinct()
-    links = materialize(links.unionByName(_verified(rest, tokens)), "similar-sets")
+    links = materialize(links.unionByName(_linked_in_blocks(_unsettled(met, links), tokens)), "similar-sets")
 
     groups = connected_components(links)
     least = sets.select("_set", "_least").join(groups, F.col("_set") == F.col("node"), "left").withColumn("_root", F.coalesce("root", "_set"))
