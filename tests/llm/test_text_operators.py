@@ -108,6 +108,27 @@ def test_near_duplicates(docs, texts, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_are_linked_as_by_comparing_all(spark, monkeypatch):
+    """Made-up copies of two texts with up to six changed words each: many are close, but not similar."""
+    monkeypatch.setattr(ngram_join, "TILE", 3000)  # several blocks even for these few texts
+    rng = random.Random(4)
+    texts = []
+    for i in range(120):
+        words = made_up(i % 2, 110).split()
+        for k in range(rng.randrange(7)):
+            words[rng.randrange(len(words))] = f"edit{i}-{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    least = list(range(len(texts)))
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for a, b in links:
+        low, high = sorted((least[a], least[b]))
+        least = [low if x == high else x for x in least]
+    assert 2 < len(set(least)) < len(texts)
+    got = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(least))
+
+
 def test_repeated_strings(docs, texts, empty):
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
