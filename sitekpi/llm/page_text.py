@@ -1,10 +1,10 @@
 """Main text of web pages: page structure, and a style tree of each site for what structure doesn't tell.
 
 Menus, footers, forms, adverts, comments and the like are known by their element or by
-the names that pages give them. Where a page marks its article, that is its text. On
-other pages, the trees of all pages of a host are merged: a branch that looks the same on
-most pages and holds the same text there has a low entropy, hence little importance, and
-is removed.
+the names that pages give them. What is left of all pages of a host is merged into one
+tree: a branch that looks the same on most pages and holds the same text there has a low
+entropy, hence little importance, and is removed. Where a page marks its article, a
+branch inside has to be less important still to be removed.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from sitekpi.session import materialize
 
 # Branches below this importance are removed: with 0.1, text found on most pages of a host.
 MIN_IMPORTANCE = 0.1
+# The same inside article and main elements: text found on nearly all pages of a host.
+MIN_MARKED_IMPORTANCE = 0.05
 # Hosts with fewer different pages tell nothing about what repeats.
 MIN_PAGES = 5
 # Weight of the children's importance for each further style of an element.
@@ -49,6 +51,8 @@ _ASIDE_NAMES = set(
     "related recommended replies search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
 _HEADER_NAMES = {"header", "banner"}
+# Elements by which a page marks its article.
+_MARKS = ("article", "main")
 
 
 class Node:
@@ -98,45 +102,42 @@ def parse(source: str) -> Node:
     return root
 
 
-def _holds_article(node: Node) -> bool:
-    return any(isinstance(c, Node) and (c.tag in ("article", "main", "h1") or _holds_article(c)) for c in node.children)
+def _holds(node: Node, tags: tuple[str, ...], outside: str = "") -> bool:
+    """Whether the branch has an element of these kinds below it, not counting those in ``outside`` elements."""
+    return any(isinstance(c, Node) and (c.tag in tags or c.tag != outside and _holds(c, tags, outside)) for c in node.children)
 
 
-def _is_aside(node: Node, in_article: bool) -> bool:
-    """Whether structure tells that the branch is not part of the page's article."""
-    if node.tag in _ASIDE:
-        return not (node.tag == "form" and _holds_article(node))
-    if not in_article and (node.tag == "header" or node.names & _HEADER_NAMES):
-        return not _holds_article(node)
-    return bool(node.names & _ASIDE_NAMES) and node.tag != "main" and not _holds_article(node)
+def _holds_body(node: Node, n_chars: int) -> bool:
+    """Whether the page's own text is in the branch; ``n_chars`` is the length of all text of the page.
 
+    Teasers and comments can be article elements too, so these tell it only of a branch
+    with half of the page's text.
+    """
+    return _holds(node, ("main", "h1"), "article") or _holds(node, ("article",)) and 2 * len(node_text(node)) >= n_chars
 
-def _prune(node: Node, in_article: bool = False) -> None:
-    in_article = in_article or node.tag in ("article", "main")
-    node.children = [c for c in node.children if isinstance(c, str) or not _is_aside(c, in_article)]
-    for c in node.children:
-        if isinstance(c, Node):
-            _prune(c, in_article)
+
+def _is_aside(node: Node, in_article: bool, n_chars: int) -> bool:
+    """Whether structure tells that the branch is not part of the page's own text."""
+    if node.tag in _ASIDE:
+        return not (node.tag == "form" and _holds_body(node, n_chars))
+    if not in_article and (node.tag == "header" or node.names & _HEADER_NAMES):
+        return not _holds_body(node, n_chars)
+    return bool(node.names & _ASIDE_NAMES) and node.tag != "main" and not _holds_body(node, n_chars)
 
 
-def _marked(node: Node, tag: str) -> Iterator[Node]:
-    """The outermost elements of a kind."""
+def _prune(node: Node, n_chars: int, in_article: bool = False) -> None:
+    in_article = in_article or node.tag in _MARKS
+    node.children = [c for c in node.children if isinstance(c, str) or not _is_aside(c, in_article, n_chars)]
     for c in node.children:
         if isinstance(c, Node):
-            if c.tag == tag:
-                yield c
-            else:
-                yield from _marked(c, tag)
+            _prune(c, n_chars, in_article)
 
 
-def article_nodes(source: str) -> tuple[list[Node], bool]:
-    """The branches that can hold the page's text, and whether the page marks them as its article."""
+def page_tree(source: str) -> Node:
+    """The page's element tree without the branches that structure tells apart from its own text."""
     root = parse(source)
-    _prune(root)
-    for tag in ("article", "main"):
-        if found := [n for n in _marked(root, tag) if node_text(n)]:
-            return found, True
-    return [root], False
+    _prune(root, len(node_text(root)))
+    return root
 
 
 def _strings(node: Node) -> Iterator[str]:
@@ -176,8 +177,11 @@ def style_features(node: Node, place: int) -> Iterator[tuple[int, int]]:
             yield from style_features(c, _hash(place, style, i, c.label))
 
 
-def importance(node: Node, place: int, common: dict[int, float], shown: dict[tuple[int, int], float]) -> float:
-    """Importance of a branch from 0 to 1; branches below ``MIN_IMPORTANCE`` are taken out of the tree on the way."""
+def importance(node: Node, place: int, common: dict[int, float], shown: dict[tuple[int, int], float], marked: bool = False) -> float:
+    """Importance of a branch from 0 to 1; branches of too little importance are taken out of the tree on the way.
+
+    ``marked`` tells that the branch is in an article or main element.
+    """
     if _is_leaf(node):
         text = node_text(node)
         return shown.get((place, _hash(text)), 1.0) if text else 0.0
@@ -185,8 +189,9 @@ def importance(node: Node, place: int, common: dict[int, float], shown: dict[tup
     values, kept = [], []
     for i, c in enumerate(node.children):
         if isinstance(c, Node):
-            value = importance(c, _hash(place, style, i, c.label), common, shown)
-            if value < MIN_IMPORTANCE and node_text(c):
+            inside = marked or c.tag in _MARKS
+            value = importance(c, _hash(place, style, i, c.label), common, shown, inside)
+            if value < (MIN_MARKED_IMPORTANCE if inside else MIN_IMPORTANCE) and node_text(c):
                 values.append(value)
                 continue
             values.append(value)
@@ -205,9 +210,9 @@ def _tree_statistics(pages: DataFrame) -> DataFrame:
         def features(sources):
             keys, found = [], []
             for s in sources:
-                nodes, marked = article_nodes(s or "")
-                found.append([] if marked else [{"place": p, "shows": x} for p, x in style_features(nodes[0], 0)])
-                keys.append(0 if marked else _hash(node_text(nodes[0])))
+                root = page_tree(s or "")
+                found.append([{"place": p, "shows": x} for p, x in style_features(root, 0)])
+                keys.append(_hash(node_text(root)))
             return [pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.struct([("place", pa.int64()), ("shows", pa.int64())])))]
 
         return features
@@ -244,11 +249,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         def extract(found):
             texts = []
             for page in found:
-                nodes, marked = article_nodes(page["text"] or "")
-                if not marked and page["tree"]:
+                root = page_tree(page["text"] or "")
+                if page["tree"]:
                     shown = {(r["place"], r["shows"]): r["value"] for r in page["tree"]}
-                    importance(nodes[0], 0, {r["place"]: r["entropy"] for r in page["tree"]}, shown)
-                texts.append(" ".join(t for t in map(node_text, nodes) if t))
+                    importance(root, 0, {r["place"]: r["entropy"] for r in page["tree"]}, shown)
+                texts.append(node_text(root))
             return [pa.array([t.encode("utf-8", "replace").decode() for t in texts], pa.string())]
 
         return extract

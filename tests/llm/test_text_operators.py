@@ -201,3 +201,13 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (got[0], got[1], got[2]) == ("", "", "Head A & bc d Last")
     assert [got[3 + i] for i in range(8)] == [made_up(i, 20) for i in range(8)]
+
+
+def test_page_text_beside_and_in_article_elements(spark):
+    """Made-up pages of one site: the body is in main or a div and teasers are article elements, or a notice is in every article."""
+    teasers = "<div class=related><article><h3>More</h3><p>Read on</p></article><article><h3>Else</h3></article></div>"
+    layouts = ["<main><h1>Head</h1><p>{}</p></main>" + teasers, "<div><p>{}</p></div>" + teasers, "<article><p>{}</p><p>Call us today</p></article>"]
+    rows = [(i, f"http://site{i % 3}.b/x", layouts[i % 3].format(made_up(i, 20))) for i in range(24)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(made_up(i, 20) in got[i] for i in range(24))
+    assert not any(x in t for t in got.values() for x in ("Read on", "Else", "Call us"))
