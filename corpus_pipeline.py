@@ -15,32 +15,40 @@ from sitekpi.llm.queries import tokenizer_file
 from sitekpi.session import materialize
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is (left_semi) or isn't (left_anti) among ``ids``; null matches null."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), how)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row, a key of each row's own: ids can be missing or shared. It is written, so it stays the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``keyed`` whose _row isn't in ``dropped``, without that column."""
+    return keyed.join(dropped.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = quality_rules.judge_quality(docs)
-    return _with_ids(docs, judged.where("NOT kept"), "left_anti")
+    keyed = _with_keys(docs)
+    return _without(keyed, quality_rules.judge_quality(keyed, id_col="_row").where("NOT kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; n_chars follows the text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    cleaned = line_dedup.drop_repeated_lines(_with_keys(docs), id_col="_row")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return _with_ids(docs, groups.where("doc_id != component_id"), "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    keyed = _with_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = ngram_join.near_duplicates(keyed.select(place.alias("place"), "text"), id_col="place")
+    return _without(keyed, groups.where("place._row != component_id._row").select("place._row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _with_ids(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")), "left_anti")
+    keyed = _with_keys(docs)
+    return _without(keyed, decontamination.find_leaks(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="_row"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
