@@ -106,7 +106,7 @@ def sketch_words(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             found.append(_marked(np.setdiff1d(np.arange(parts, dtype=np.uint64), used), deal))
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    return np.concatenate(found), np.array(shared, np.uint64)
+    return np.unique(np.concatenate(found)), np.array(shared, np.uint64)
 
 
 def _marked(values: np.ndarray, deal: np.uint64) -> np.ndarray:
@@ -114,7 +114,7 @@ def _marked(values: np.ndarray, deal: np.uint64) -> np.ndarray:
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """Per row: _id, n_shingles, _set (hash of the whole set; null if empty), _sample and _mask."""
+    """Per row: _id, _of, n_shingles, _set (hash of the whole set; null if empty), _sample and _mask."""
 
     def make():
         def summarize(texts):
@@ -254,15 +254,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are runs of other than ASCII white space, with A-Z in lower case. A text with
     fewer than five words has one shingle, its whole sequence; a null or blank text has
     none and is linked with nothing. Rows with equal sets are linked, so repeated rows
-    are. A null id counts as no id: such a row gets the smallest id of its group, and a
-    text that only such rows hold is linked with equal texts alone.
+    are. Ids take no part in the comparison: they can be shared or null. A row with a null
+    id gets the smallest id of its group.
     """
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_of"), F.col(text_col).alias("_text"))
     summaries = materialize(_summaries(rows), "shingle-samples")
     sets = summaries.where("_set IS NOT NULL").groupBy("_set").agg(
-        F.min("_id").alias("_least"), F.first("n_shingles").alias("n_shingles"), F.first("_sample").alias("_sample"), F.first("_mask").alias("_mask")
+        F.min("_id").alias("_least"), F.min("_of").alias("_of"), F.first("n_shingles").alias("n_shingles"), F.first("_sample").alias("_sample"), F.first("_mask").alias("_mask")
     )
-    promising = materialize(_promising(sets).select("_set", F.col("_least").alias("_of")), "shingle-candidates")
+    promising = materialize(_promising(sets).select("_set", "_of"), "shingle-candidates")
 
     def make():
         def sketch(texts):
@@ -273,7 +273,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return sketch
 
     fields = [StructField("_tokens", ArrayType(LongType())), StructField("_words", ArrayType(LongType())), StructField("_shared", ArrayType(LongType()))]
-    texts = rows.join(promising, F.col("_id") == F.col("_of")).select("_set", "_text")
+    # One text for each set, however many rows hold it: the words of a set must count once.
+    texts = rows.select("_of", "_text").dropDuplicates(["_of"]).join(promising, "_of").select("_set", "_text")
     sketched = materialize(add_columns(texts, "_text", fields, make), "parity-sketches")
     tokens = sketched.select("_set", "_tokens")
     met = _meetings(sketched)

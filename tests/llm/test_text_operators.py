@@ -211,3 +211,11 @@ def test_page_text_beside_and_in_article_elements(spark):
     got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(made_up(i, 20) in got[i] for i in range(24))
     assert not any(x in t for t in got.values() for x in ("Read on", "Else", "Call us"))
+
+
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    """Made-up texts: two unrelated ones share an id, one has none, and one is delivered twice."""
+    a, b, c = made_up(1, 200), made_up(2, 200), made_up(3, 200)
+    rows = [(9, a), (9, b), (1, a + " more"), (2, b + " more"), (3, c), (None, c + " more"), (3, c)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.component_id) for r in got.collect()) == [(0, 3), (1, 1), (2, 2), (3, 3), (3, 3), (9, 1), (9, 2)]
