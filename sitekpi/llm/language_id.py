@@ -108,19 +108,23 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 300, features:
 
 
 def fit_on_sample(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 250, max_chars: int = 20_000) -> LanguageModel | None:
-    """Fit on about ``per_language`` texts of each language, of at most ``max_chars`` characters each.
+    """Fit on about ``per_language`` different texts of each language, with at most ``max_chars`` characters of each.
 
     Texts are chosen by a hash of the text, so the choice is the same in every run and
-    copies of one text count once. Null texts and labels are left out.
+    copies of one text count once. Of a longer text, windows spread evenly over it are
+    used. Null texts and labels are left out.
     """
-    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where(
-        "lang IS NOT NULL AND text IS NOT NULL AND length(text) BETWEEN 1 AND " + str(max_chars)
-    )
-    counts = usable.groupBy("lang").count()
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang IS NOT NULL AND text != ''")
+    counts = usable.select("lang", F.xxhash64("text").alias("_hash")).distinct().groupBy("lang").count()
     # The share of a language's texts to take, as a bound on the hash's 2**32 values.
     share = counts.select("lang", F.least(F.lit(1.0), F.lit(float(per_language)) / F.col("count")).alias("share"))
     chosen = usable.join(F.broadcast(share), "lang").where(F.crc32(F.encode("text", "UTF-8")) < F.col("share") * (1 << 32))
-    rows = chosen.distinct().orderBy("lang", "text").collect()
+    windows = max(1, max_chars // WINDOW)
+    spare = F.length("text") - WINDOW
+    # With the space between them, pieces are as long as the windows that texts are compared in.
+    pieces = [F.substring("text", F.floor(spare * i / max(1, windows - 1)).cast("int") + 1, F.lit(WINDOW - 1)) for i in range(windows)]
+    used = F.when(F.length("text") <= max_chars, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+    rows = chosen.select(used.alias("text"), "lang").distinct().orderBy("lang", "text").collect()
     return fit([r.text for r in rows], [r.lang for r in rows])
 
 

@@ -219,3 +219,18 @@ def test_near_duplicates_with_shared_and_missing_ids(spark):
     rows = [(9, a), (9, b), (1, a + " more"), (2, b + " more"), (3, c), (None, c + " more"), (3, c)]
     got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.component_id) for r in got.collect()) == [(0, 3), (1, 1), (2, 2), (3, 3), (3, 3), (9, 1), (9, 2)]
+
+
+def test_languages_with_many_copies_or_long_texts_only(spark):
+    # Made-up languages: each has its own syllables.
+    def text(syllables, seed, words=40):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(words))
+
+    aa, bb, cc = ["ka", "lo", "mi"], ["ße", "xu", "or"], ["du", "he", "ny"]
+    rows = [(text(aa, 0), "aa")] * 20_000 + [(text(aa, i), "aa") for i in range(1, 20)]
+    rows += [(text(bb, i), "bb") for i in range(20)] + [(text(cc, i, 4000), "cc") for i in range(5)]
+    model = language_id.fit_on_sample(spark.createDataFrame(rows, "text string, lang string"), per_language=30)
+    assert model.languages == ["aa", "bb", "cc"]
+    new = spark.createDataFrame([(i, text(x, 900 + i)) for i, x in enumerate([aa, bb, cc])], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.predict_language(new, model).collect()} == {0: "aa", 1: "bb", 2: "cc"}
