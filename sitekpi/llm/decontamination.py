@@ -12,6 +12,8 @@ verified by the share of the item's word sequences that the passage holds.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
 
@@ -19,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from sitekpi.llm.arrow import add_columns
+from sitekpi.session import materialize
 
 # BM25: saturation of repeated words and weight of an item's length.
 K1, B = 1.2, 0.75
@@ -37,23 +40,36 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))} if words else set()
 
 
+def item_words(question: str | None, answer: str | None) -> list[str]:
+    return ((question or "") + " " + (answer or "")).lower().split()
+
+
+@dataclass
+class Totals:
+    """What BM25 needs to know of the whole benchmark: number of items, their mean and largest length in words, and how many hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    holding: dict[str, int]
+
+
 class ItemIndex:
     """Postings of the heavier words of each item, and what verification needs."""
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float):
-        words = [((q or "") + " " + (a or "")).lower().split() for _, q, a in items]
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float, totals: Totals):
+        words = [item_words(q, a) for _, q, a in items]
         self.ids = [i for i, _, _ in items]
         self.parts = [[s for s in (shingles((x or "").lower().split()) for x in (q, a)) if s] for _, q, a in items]
         self.threshold = threshold
-        self.span = max(map(len, words), default=1) or 1
-        df = Counter(w for x in words for w in set(x))
-        mean = sum(map(len, words)) / max(1, len(words)) or 1
+        self.span = totals.longest or 1
+        df, mean = totals.holding, totals.mean or 1
         self.weights, self.vocabulary = [], {}
         heavy: dict[int, list[tuple[int, float]]] = {}
         self.light_sum = np.zeros(len(items))
         for item, x in enumerate(words):
             norm = K1 * (1 - B + B * len(x) / mean)
-            raw = {w: np.log(1 + (len(items) - df[w] + 0.5) / (df[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(x).items()}
+            raw = {w: np.log(1 + (totals.items - df[w] + 0.5) / (df[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in Counter(x).items()}
             total = sum(raw.values())
             self.weights.append({w: v / total for w, v in raw.items()})
             for w, v in sorted(self.weights[-1].items(), key=lambda p: (p[1], p[0])):
@@ -122,16 +138,42 @@ def find_leaks(
     wanted = wanted.where(F.trim(F.concat_ws(" ", "question", "answer")) != "")
     size = wanted.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     shares = size // INDEX_CHARS + 1
+    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("question", "answer"), F.lit(shares)))
+    totals = _totals(wanted)
     found = []
     for share in range(shares):
-        part = wanted.where(F.pmod(F.xxhash64("question", "answer"), F.lit(shares)) == share).orderBy("item", "question", "answer")
-        index = ItemIndex([tuple(r) for r in part.collect()], threshold)
+        part = wanted.where(F.col("share") == share).drop("share").orderBy("item", "question", "answer")
+        index = ItemIndex([tuple(r) for r in part.collect()], threshold, totals(share))
         found.append(_search(rows, index, min_overlap))
     leaks = reduce(DataFrame.unionByName, found)
     best = leaks.groupBy("_id", "item").agg(F.max("score").alias("score"), F.max("overlap").alias("overlap"))
     return best.select(F.col("_id").alias(id_col), F.col("item").alias(item_col), "score", "overlap")
 
 
+def _totals(wanted: DataFrame) -> Callable[[int], Totals]:
+    """For each share of the items: totals of all items, with the counts of the words that the share has."""
+
+    def make():
+        def split(texts):
+            words = [item_words(t, None) for t in texts]
+            return [pa.array([len(x) for x in words], pa.int64()), pa.array([sorted(set(x)) for x in words], pa.list_(pa.string()))]
+
+        return split
+
+    fields = [StructField("n_words", LongType()), StructField("words", ArrayType(StringType()))]
+    texts = wanted.select("share", F.concat_ws(" ", "question", "answer").alias("_text"))
+    items = materialize(add_columns(texts, "_text", fields, make), "benchmark-words")
+    n, total, longest = items.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
+    counts = items.select("share", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.collect_set("share").alias("shares"))
+    counts = materialize(counts, "benchmark-word-counts")
+
+    def of_share(share: int) -> Totals:
+        held = counts.where(F.array_contains("shares", F.lit(share).cast("long"))).select("word", "n").collect()
+        return Totals(n, (total or 0) / max(1, n), longest or 0, {r.word: r.n for r in held})
+
+    return of_share
+
+
 def _search(rows: DataFrame, index: ItemIndex, min_overlap: float) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(index)
     leak = StructType([StructField("item", LongType()), StructField("score", DoubleType()), StructField("overlap", DoubleType())])

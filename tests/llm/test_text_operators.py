@@ -234,3 +234,17 @@ def test_languages_with_many_copies_or_long_texts_only(spark):
     assert model.languages == ["aa", "bb", "cc"]
     new = spark.createDataFrame([(i, text(x, 900 + i)) for i, x in enumerate([aa, bb, cc])], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language_id.predict_language(new, model).collect()} == {0: "aa", 1: "bb", 2: "cc"}
+
+
+def test_benchmark_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = spark.createDataFrame([(i, made_up(i, 20 + 3 * i, 60)) for i in range(12)], "item_id long, text string")
+    held = [(i, " ".join(made_up(i, 20 + 3 * i, 60).split()[: 14 + 2 * i])) for i in range(12)]
+    docs = spark.createDataFrame(held, "doc_id long, text string")
+
+    def found():
+        leaks = decontamination.find_leaks(docs, items, threshold=0.3, min_overlap=0.3)
+        return {(r.doc_id, r.item_id): (round(r.score, 9), r.overlap) for r in leaks.collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 700)
+    assert len(whole) >= 12 and found() == whole
