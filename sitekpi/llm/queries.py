@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitekpi.llm import decontamination, language_id, line_dedup, ngram_join, packing, page_text, quality_rules, repeats, token_counts, url_filter
+from sitekpi.llm import decontamination, language_id, line_dedup, ngram_join, packing, page_text, quality_rules, repeats, source_mix, token_counts, url_filter
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -76,3 +76,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix takes from every document, with sources weighing 5, 2 and 1 in turn."""
+    docs = _table(spark, data_dir, "documents")
+    names = sorted((r[0] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    mix = source_mix.mix_sources(docs, {s: (5.0, 2.0, 1.0)[i % 3] for i, s in enumerate(names)})
+    part = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("repeats") * F.col("size") + part).alias("taken"))
