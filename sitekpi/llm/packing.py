@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from sitekpi.llm.arrow import add_columns
-from sitekpi.llm.tokenizing import PieceEncoder, encoded_slices, read_definition
+from sitekpi.llm.tokenizing import encoded_slices, piece_encoder, read_definition
 from sitekpi.session import materialize
 
 # Documents of one length that are numbered by one task.
@@ -44,7 +44,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
     arrow_piece = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def make():
-        encoder = PieceEncoder(definition.value)
+        encoder = piece_encoder(definition.value)
 
         def encode(texts):
             parts = [[] for _ in texts]

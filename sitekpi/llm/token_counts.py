@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from sitekpi.llm.arrow import add_columns
-from sitekpi.llm.tokenizing import PieceEncoder, encoded_slices, read_definition
+from sitekpi.llm.tokenizing import encoded_slices, piece_encoder, read_definition
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", limit: int = 512) -> DataFrame:
@@ -23,7 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_file))
 
     def make():
-        encoder = PieceEncoder(definition.value, lengths_only=True)
+        encoder = piece_encoder(definition.value, lengths_only=True)
 
         def count(texts):
             counts = [0] * len(texts)

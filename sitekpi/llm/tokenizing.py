@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 from sitekpi.llm.arrow import slices
 
@@ -20,6 +21,18 @@ _CUT = re.compile(f"(?<=[^{_ASCII}{_WIDE}])(?=[{_ASCII}{_WIDE}])")
 # White space before a space: no cut between them.
 _ASCII_RUNS = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ")
 _WIDE_RUN = re.compile(f"[{_WIDE}] ")
+# Lower-case letters of western European languages. None of them changes under normalization.
+_LATIN = re.compile("[a-z\xdf-\xf6\xf8-\xff]+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 def safe_pieces(text: str) -> list[str]:
@@ -45,11 +58,11 @@ def safe_segments(text: str, most: int) -> list[str]:
 class PieceEncoder:
     """Token ids of pieces for a tokenizer definition (the content of its .json file).
 
-    Pieces seen before are looked up. At most ``remember`` pieces are kept; as frequent
+    Pieces seen before are looked up. About ``remember`` bytes of pieces are kept; as frequent
     ones come early, the rest are rare and encoded again when they return.
     """
 
-    def __init__(self, definition: str, lengths_only: bool = False, remember: int = 600_000):
+    def __init__(self, definition: str, lengths_only: bool = False, remember: int = 150_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
 
@@ -60,7 +73,7 @@ class PieceEncoder:
         self.marks = {}
         if getattr(self.tokenizer.model, "end_of_word_suffix", None):
             marks = {m: self.ids([m])[0] for m in ".,"}
-            words = "an other. word, THIS".split()
+            words = "an other. word, THIS déjà Übergröße. piñón, ÿ".split()
             if [i for w in words for i in self._word(w, marks) or ()] == self.ids([" ".join(words)])[0]:
                 self.marks = marks
 
@@ -68,11 +81,13 @@ class PieceEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _word(self, piece: str, marks: dict[str, list[int]]) -> list[int] | None:
-        """Ids of an English word with at most one mark after it, straight from the BPE model; None for others."""
+        """Ids of a word in Latin letters with at most one mark after it, straight from the BPE model; None for others."""
         word = piece.strip(" \n").lower()
         mark = marks.get(word[-1:], [])
         word = word[:-1] if mark else word
-        if not (word.isascii() and word.isalpha()):
+        if not word.isascii() and _LATIN.fullmatch(word):
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        elif not (word.isascii() and word.isalpha()):
             return None
         return [t.id for t in self.tokenizer.model.tokenize(word)] + mark
 
@@ -81,7 +96,7 @@ class PieceEncoder:
         if self.marks:
             others = []
             for p in pieces:
-                if p.isascii() and (ids := self._word(p, self.marks)) is not None:
+                if (ids := self._word(p, self.marks)) is not None:
                     found[p] = ids
                 else:
                     others.append(p)
@@ -95,12 +110,20 @@ class PieceEncoder:
     def lookup(self, pieces: set[str]) -> dict:
         """A mapping that holds every one of ``pieces``: its token count, or its ids as unsigned 32-bit integers."""
         new = self._encode(list(pieces.difference(self.known)))
-        if len(self.known) + len(new) <= self.remember:
+        size = 230 * len(new) + 2 * sum(map(len, new))  # a piece, its ids and its place in the dictionary
+        if size <= self.remember:
+            self.remember -= size
             self.known.update(new)
             return self.known
         return {p: self.known[p] for p in pieces.intersection(self.known)} | new
 
 
+@lru_cache(maxsize=2)
+def piece_encoder(definition: str, lengths_only: bool = False) -> PieceEncoder:
+    """The encoder of this worker process: the tasks that it runs one after another share what was looked up."""
+    return PieceEncoder(definition, lengths_only)
+
+
 def encoded_slices(encoder: PieceEncoder, texts: list[str | None]) -> Iterator[list[tuple[int, list]]]:
     """Per slice of the texts: (index of the text, values of its pieces), in text order.
 
