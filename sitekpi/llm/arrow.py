@@ -18,16 +18,17 @@ def add_columns(
     fields: list[StructField],
     make: Callable[[], Callable[[list[str | None]], list[pa.Array]]],
     slice_chars: int = SLICE_CHARS,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """``df`` without ``text_col``, with the columns that ``make()`` computes from the texts.
+    """``df`` with the columns that ``make()`` computes from the texts, and without ``text_col`` unless ``keep_text``.
 
     ``make`` is called once per task; what it returns gets the texts of slices of at most
     ``slice_chars`` characters (one longer text is a slice of its own) and gives one
     array per field.
     """
-    kept = [f for f in df.schema.fields if f.name != text_col]
+    kept = [f for f in df.schema.fields if keep_text or f.name != text_col]
     names = [f.name for f in kept] + [f.name for f in fields]
-    keep_at = [i for i, f in enumerate(df.schema.fields) if f.name != text_col]
+    keep_at = [i for i, f in enumerate(df.schema.fields) if keep_text or f.name != text_col]
     text_at = df.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,3 +53,11 @@ def slices(texts: list[str | None], most: int) -> Iterator[tuple[int, int]]:
         size += n
     if start < len(texts):
         yield start, len(texts)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -12,7 +12,7 @@ verified by the share of the item's word sequences that the passage holds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from sitekpi.llm.arrow import add_columns
+from sitekpi.llm.arrow import add_columns, unused_name
 from sitekpi.session import materialize
 
 # BM25: saturation of repeated words and weight of an item's length.
@@ -57,7 +57,7 @@ class Totals:
 class ItemIndex:
     """Postings of the heavier words of each item, and what verification needs."""
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float, totals: Totals):
+    def __init__(self, items: list[tuple], threshold: float, totals: Totals):
         words = [item_words(q, a) for _, q, a in items]
         self.ids = [i for i, _, _ in items]
         self.parts = [[s for s in (shingles((x or "").lower().split()) for x in (q, a)) if s] for _, q, a in items]
@@ -114,6 +114,20 @@ class ItemIndex:
         return found
 
 
+def _indexes(items: DataFrame, item_col: str, question_col: str, answer_col: str | None, threshold: float) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items with a word, each made when it is asked for."""
+    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
+    wanted = items.select(F.col(item_col).alias("item"), F.col(question_col).alias("question"), answer.alias("answer"))
+    wanted = wanted.where(F.trim(F.concat_ws(" ", "question", "answer")) != "")
+    size = wanted.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
+    shares = size // INDEX_CHARS + 1
+    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("question", "answer"), F.lit(shares)))
+    totals = _totals(wanted)
+    for share in range(shares):
+        part = wanted.where(F.col("share") == share).drop("share").orderBy("item", "question", "answer")
+        yield ItemIndex([tuple(r) for r in part.collect()], threshold, totals(share))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -133,21 +147,22 @@ def find_leaks(
     rows that repeat an id count as one document; a null id is an id like any other.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    wanted = items.select(F.col(item_col).cast("long").alias("item"), F.col(question_col).alias("question"), answer.alias("answer"))
-    wanted = wanted.where(F.trim(F.concat_ws(" ", "question", "answer")) != "")
-    size = wanted.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
-    shares = size // INDEX_CHARS + 1
-    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("question", "answer"), F.lit(shares)))
-    totals = _totals(wanted)
-    found = []
-    for share in range(shares):
-        part = wanted.where(F.col("share") == share).drop("share").orderBy("item", "question", "answer")
-        index = ItemIndex([tuple(r) for r in part.collect()], threshold, totals(share))
-        found.append(_search(rows, index, min_overlap))
+    kind = items.schema[item_col].dataType
+    found = [
+        _searched(rows, "_text", "_leaks", index, min_overlap).select("_id", F.inline("_leaks"))
+        for index in _indexes(items, item_col, question_col, answer_col, threshold)
+    ]
     leaks = reduce(DataFrame.unionByName, found)
     best = leaks.groupBy("_id", "item").agg(F.max("score").alias("score"), F.max("overlap").alias("overlap"))
-    return best.select(F.col("_id").alias(id_col), F.col("item").alias(item_col), "score", "overlap")
+    return best.select(F.col("_id").alias(id_col), F.col("item").cast(kind).alias(item_col), "score", "overlap")
+
+
+def drop_leaking(docs: DataFrame, items: DataFrame, text_col: str = "text", min_overlap: float = 0.8, **index) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, as ``find_leaks`` finds them; every row is judged by its own text."""
+    kept, leaks = docs, unused_name(docs, "_leaks")
+    for part in _indexes(items, **{"item_col": "item_id", "question_col": "text", "answer_col": None, "threshold": 0.5} | index):
+        kept = _searched(kept, text_col, leaks, part, min_overlap, keep_text=True).where(F.size(leaks) == 0).drop(leaks)
+    return kept
 
 
 def _totals(wanted: DataFrame) -> Callable[[int], Totals]:
@@ -174,20 +189,21 @@ def _totals(wanted: DataFrame) -> Callable[[int], Totals]:
     return of_share
 
 
-def _search(rows: DataFrame, index: ItemIndex, min_overlap: float) -> DataFrame:
+def _searched(rows: DataFrame, text_col: str, name: str, index: ItemIndex, min_overlap: float, keep_text: bool = False) -> DataFrame:
+    """``rows`` with the column ``name``: item (as text), score and overlap of everything that the index finds in them."""
     shared = rows.sparkSession.sparkContext.broadcast(index)
-    leak = StructType([StructField("item", LongType()), StructField("score", DoubleType()), StructField("overlap", DoubleType())])
-    arrow_leak = pa.struct([("item", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64())])
+    leak = StructType([StructField("item", StringType()), StructField("score", DoubleType()), StructField("overlap", DoubleType())])
+    arrow_leak = pa.struct([("item", pa.string()), ("score", pa.float64()), ("overlap", pa.float64())])
 
     def make():
         def search(texts):
             found = [[] for _ in texts]
             for doc, item, score, overlap in shared.value.search([(t or "").lower().split() for t in texts]):
                 if overlap >= min_overlap:
-                    found[doc].append({"item": shared.value.ids[item], "score": score, "overlap": overlap})
+                    name = shared.value.ids[item]
+                    found[doc].append({"item": None if name is None else str(name), "score": score, "overlap": overlap})
             return [pa.array(found, pa.list_(arrow_leak))]
 
         return search
 
-    searched = add_columns(rows, "_text", [StructField("_leaks", ArrayType(leak))], make)
-    return searched.select("_id", F.inline("_leaks"))
+    return add_columns(rows, text_col, [StructField(name, ArrayType(leak))], make, keep_text=keep_text)

@@ -79,25 +79,26 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text", batches: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text", batches: int = 4, counts: tuple[str, str] | None = ("n_lines", "n_dropped")) -> DataFrame:
     """``docs`` without the lines found in at least ``min_docs`` documents, with n_lines and n_dropped.
 
-    Lines are compared without outer white space and with A-Z in lower case; blank lines
-    always stay. n_lines counts a text's lines before dropping. A null text is one empty
-    line and comes back empty. Documents are told apart by ``id_col``; rows that repeat
-    an id, or have none, share the ids' lines. Other columns are carried along.
+    Every row is a document of its own, whatever its other columns hold. Lines are compared
+    without outer white space and with A-Z in lower case; blank lines always stay. n_lines
+    counts a text's lines before dropping; ``counts`` gives both columns other names, or
+    leaves them out if None. A null text is one empty line and comes back empty; an empty
+    table gives an empty result. Other columns are carried along.
     """
     names = docs.columns
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c != text_col]).alias("_row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    # What a text loses depends on the text alone, so its hash and length lead to it; copies share one entry.
+    of = F.struct(F.xxhash64(text_col), F.octet_length(text_col))
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names if c != text_col]).alias("_row"), of.alias("_of"), F.col(text_col).alias("_text"))
     runs = LineRuns(docs.sparkSession, min_docs)
-    keys = materialize(line_keys(rows.select("_id", "_text"), "_text").select("_id", F.explode("_keys").alias("key")), "line-keys")
+    keys = materialize(line_keys(rows.select("_of", "_text"), "_text").select("_of", F.explode("_keys").alias("key")), "line-keys")
     for batch in range(batches):
-        runs.add(keys.where(F.pmod(F.xxhash64("_id"), F.lit(batches)) == batch).distinct())
+        runs.add(keys.where(F.pmod(F.xxhash64("_of"), F.lit(batches)) == batch))
 
-    drops = keys.join(runs.frequent(), "key").groupBy("_id").agg(F.collect_set("key").alias("_drop"))
-    found = rows.join(drops.withColumnRenamed("_id", "_of"), F.col("_id").eqNullSafe(F.col("_of")), "left").select(
-        "_row", F.struct(F.col("_text").alias("text"), F.col("_drop").alias("drop")).alias("_text")
-    )
+    drops = keys.join(runs.frequent(), "key").groupBy(F.col("_of").alias("_for")).agg(F.collect_set("key").alias("_drop"))
+    found = rows.join(drops, F.col("_of") == F.col("_for"), "left").select("_row", F.struct(F.col("_text").alias("text"), F.col("_drop").alias("drop")).alias("_text"))
 
     def make():
         def clean(rows):
@@ -116,4 +117,4 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_
     fields = [StructField("_clean", StringType()), StructField("_n_lines", LongType()), StructField("_n_dropped", LongType())]
     cleaned = add_columns(found, "_text", fields, make)
     columns = [F.col("_clean").alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in names]
-    return cleaned.select(*columns, F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"))
+    return cleaned.select(*columns, *[F.col(c).alias(name) for c, name in zip(("_n_lines", "_n_dropped"), counts or ())])

@@ -39,3 +39,20 @@ def test_copies_without_an_id_of_their_own_are_dropped(spark):
 def test_shared_lines_count_in_documents_without_an_id(spark):
     rows = [(None, made_up(i) + "\nA line of all") for i in range(12)]
     assert left(spark, corpus_pipeline.drop_shared_lines, rows) == sorted([(None, made_up(i)) for i in range(12)], key=str)
+
+
+def test_all_stages_with_clashing_columns_and_no_rows(spark, tmp_path):
+    item = made_up(99, 30)
+    texts = [made_up(i, 200) for i in range(20)]
+    rows = [(i, t, "en", "a", len(t), "kept", 7) for i, t in enumerate(texts)]
+    rows += [(50, "short", "en", "a", 5, "", 0), (51, texts[3], "en", "a", 9, "", 0), (52, texts[0] + " " + item, "en", "a", 9, "", 0), (None, None, None, None, None, None, None)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    schema = SCHEMA + ", _row string, n_lines int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in packed.collect()) == list(range(20))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(rows[:5], schema)
+        assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), str(tmp_path)).count() == 0
