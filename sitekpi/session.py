@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,5 +72,29 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     stay small. (A reliable ``checkpoint()`` would evaluate its input twice.)
     """
     path = new_work_dir(df.sparkSession, label)
+    for made in _recorded:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_recorded: list[list[str]] = []
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The paths of all tables that ``materialize`` writes inside the block, so that they can be removed later."""
+    made: list[str] = []
+    _recorded.append(made)
+    try:
+        yield made
+    finally:
+        _recorded[:] = [m for m in _recorded if m is not made]
+
+
+def remove_tables(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that ``recorded_tables`` listed in this run, through the file system that holds them."""
+    for path in made:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    made.clear()
