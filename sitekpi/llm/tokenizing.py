@@ -6,7 +6,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 from sitekpi.llm.arrow import slices
 
@@ -43,6 +44,8 @@ def safe_pieces(text: str) -> list[str]:
     """
     if "\0" in text or any(x in text for x in _ASCII_RUNS) or (not text.isascii() and _WIDE_RUN.search(text)):
         return _PIECE.findall(text)
+    if "\n" in text and not ("\n\n" in text or any(x + "\n" in text for x in " \t\r\v\f") or text[0] == "\n"):
+        text = text.replace("\n", "\0\n")
     return text.replace(" ", "\0 ").split("\0")
 
 
@@ -69,53 +72,65 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.lengths_only, self.remember, self.known = lengths_only, remember, {}
+        self.lengths_only, self.remember, self.known, self.passing = lengths_only, remember, {}, ()
         self.marks = {}
         if getattr(self.tokenizer.model, "end_of_word_suffix", None):
-            marks = {m: self.ids([m])[0] for m in ".,"}
+            marks = {m: self._values([m])[0] for m in ".,"}
             words = "an other. word, THIS déjà Übergröße. piñón, ÿ".split()
-            if [i for w in words for i in self._word(w, marks) or ()] == self.ids([" ".join(words)])[0]:
+            found = [self._word(w, marks, {}) for w in words]
+            if None not in found and reduce(add, found) == self._values([" ".join(words)])[0]:
                 self.marks = marks
 
-    def ids(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _values(self, pieces: list[str]) -> list:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [len(e) for e in found] if self.lengths_only else [array("I", e.ids).tobytes() for e in found]
 
-    def _word(self, piece: str, marks: dict[str, list[int]]) -> list[int] | None:
-        """Ids of a word in Latin letters with at most one mark after it, straight from the BPE model; None for others."""
+    def _word(self, piece: str, marks: dict, words: dict):
+        """Value of a word in Latin letters with at most one mark after it, straight from the BPE model; None for others.
+
+        ``words`` holds the values of the words without case and marks, and gets new ones.
+        """
         word = piece.strip(" \n").lower()
-        mark = marks.get(word[-1:], [])
-        word = word[:-1] if mark else word
-        if not word.isascii() and _LATIN.fullmatch(word):
-            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        elif not (word.isascii() and word.isalpha()):
-            return None
-        return [t.id for t in self.tokenizer.model.tokenize(word)] + mark
+        mark = marks.get(word[-1:])
+        if mark is not None:
+            word = word[:-1]
+        value = words.get(word)
+        if value is None:
+            if word.isascii() and word.isalpha():
+                letters = word
+            elif _LATIN.fullmatch(word):
+                letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            else:
+                return None
+            found = self.tokenizer.model.tokenize(letters)
+            value = words[word] = len(found) if self.lengths_only else array("I", [t.id for t in found]).tobytes()
+        return value if mark is None else value + mark
 
     def _encode(self, pieces: list[str]) -> dict:
-        found, others = {}, pieces
+        found, others, words = {}, pieces, {}
         if self.marks:
             others = []
             for p in pieces:
-                if (ids := self._word(p, self.marks)) is not None:
-                    found[p] = ids
-                else:
+                if (value := self._word(p, self.marks, words)) is None:
                     others.append(p)
-        if self.lengths_only:
-            found = {p: len(x) for p, x in found.items()}
-            found.update(zip(others, map(len, self.tokenizer.encode_batch_fast(others, add_special_tokens=False))))
-            return found
-        found.update(zip(others, self.ids(others)))
-        return {p: array("I", x).tobytes() for p, x in found.items()}
+                else:
+                    found[p] = value
+        found.update(zip(others, self._values(others)))
+        return found
 
     def lookup(self, pieces: set[str]) -> dict:
-        """A mapping that holds every one of ``pieces``: its token count, or its ids as unsigned 32-bit integers."""
+        """A mapping that holds every one of ``pieces`` until the next call: its token count, or its ids as unsigned 32-bit integers."""
+        for p in self.passing:
+            del self.known[p]
         new = self._encode(list(pieces.difference(self.known)))
         size = 230 * len(new) + 2 * sum(map(len, new))  # a piece, its ids and its place in the dictionary
         if size <= self.remember:
             self.remember -= size
-            self.known.update(new)
-            return self.known
-        return {p: self.known[p] for p in pieces.intersection(self.known)} | new
+            self.passing = ()
+        else:
+            self.passing = new
+        self.known.update(new)
+        return self.known
 
 
 @lru_cache(maxsize=2)

@@ -6,12 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from sitekpi.llm import decontamination, language_id, line_dedup, ngram_join, packing, page_text, quality_rules, repeats, token_counts, url_filter
+from sitekpi.llm import decontamination, language_id, line_dedup, ngram_join, packing, page_text, quality_rules, repeats, token_counts, tokenizing, url_filter
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, _text int, length string"
@@ -74,6 +75,41 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, tokenizer("word_bpe_49k.json")).count() == 0
 
 
+def test_packed_pieces_hold_the_library_ids(docs, texts):
+    import numpy as np
+
+    rows = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), max_tokens=512).collect()
+    for i, t in enumerate(texts):
+        ids = np.array([*library_ids("word_bpe_49k.json", t), 1], "<u4")
+        wanted = [(k, s, len(ids[s : s + 512]), zlib.crc32(ids[s : s + 512].tobytes())) for k, s in enumerate(range(0, len(ids), 512))]
+        assert sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i) == wanted
+    room = []  # plain best fit, longest piece first
+    for length in sorted((r.length for r in rows), reverse=True):
+        fits = [k for k, free in enumerate(room) if free >= length]
+        if fits:
+            room[min(fits, key=room.__getitem__)] -= length
+        else:
+            room.append(512 - length)
+    assert len({r.sequence_id for r in rows}) <= len(room)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_encode_as_the_whole_text(name):
+    with open(tokenizer(name), encoding="utf-8") as f:
+        definition = f.read()
+    rng = random.Random(3)
+    letters = "aàßÿÀÞÕ÷×µªºéÈ.,'! \n\t\r\xa0\xad\u0301İıſKΣσς﷽9Éœ一"
+    found = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 50))) for _ in range(3000)]
+    found += ["Déjà vu.\nNext line, ÜBER all.\n", "\nstart", "a \nb", "a\n\nb", "x" * 5000]
+    for remember in (0, 10**9):
+        encoder = tokenizing.PieceEncoder(definition, lengths_only=True, remember=remember)
+        counts = [0] * len(found)
+        for part in tokenizing.encoded_slices(encoder, found):
+            for i, n in part:
+                counts[i] += sum(n)
+        assert counts == [len(e.ids) for e in encoder.tokenizer.encode_batch(found, add_special_tokens=False)]
+
+
 def test_plan_uses_every_document_once():
     import numpy as np
 
