@@ -50,7 +50,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096,
             parts = [[] for _ in texts]
             for found in encoded_slices(encoder, texts):
                 for i, ids in found:
-                    parts[i].extend(ids)
+                    parts[i].append(ids)
             rows = []
             for p in parts:
                 ids = b"".join(p) + end

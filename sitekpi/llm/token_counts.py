@@ -28,8 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         def count(texts):
             counts = [0] * len(texts)
             for part in encoded_slices(encoder, texts):
-                for i, lengths in part:
-                    counts[i] += sum(lengths)
+                for i, n in part:
+                    counts[i] += n
             return [pa.array(counts, pa.int64())]
 
         return count

@@ -139,16 +139,17 @@ def piece_encoder(definition: str, lengths_only: bool = False) -> PieceEncoder:
     return PieceEncoder(definition, lengths_only)
 
 
-def encoded_slices(encoder: PieceEncoder, texts: list[str | None]) -> Iterator[list[tuple[int, list]]]:
-    """Per slice of the texts: (index of the text, values of its pieces), in text order.
+def encoded_slices(encoder: PieceEncoder, texts: list[str | None]) -> Iterator[list[tuple[int, int | bytes]]]:
+    """Per slice of the texts: (index of the text, its token count or ids), in text order.
 
     A long text comes as several entries, cut at safe places.
     """
+    total = sum if encoder.lengths_only else b"".join
     parts = [(i, s) for i, t in enumerate(texts) if t for s in safe_segments(t, SEGMENT_CHARS)]
     for start, end in slices([s for _, s in parts], 4 * SEGMENT_CHARS):
         split = [(i, safe_pieces(s)) for i, s in parts[start:end]]
         known = encoder.lookup(set().union(*(p for _, p in split)))
-        yield [(i, list(map(known.__getitem__, p))) for i, p in split]
+        yield [(i, total(map(known.__getitem__, p))) for i, p in split]
 
 
 def read_definition(spark, path: str) -> str:

@@ -106,7 +106,7 @@ def test_pieces_encode_as_the_whole_text(name):
         counts = [0] * len(found)
         for part in tokenizing.encoded_slices(encoder, found):
             for i, n in part:
-                counts[i] += sum(n)
+                counts[i] += n
         assert counts == [len(e.ids) for e in encoder.tokenizer.encode_batch(found, add_special_tokens=False)]
 
 
