@@ -20,13 +20,16 @@ from sitekpi.operators.dims import days_between
 from sitekpi.operators.goals import GOAL_COLUMNS, goal_periods as goal_period_table
 from sitekpi.operators.kpis import TOTAL_MEASURES, site_totals as replace_site_totals
 from sitekpi.operators.report import display_header, goal_status_long, older_layout, report_layout as display_layout, ytd_summary as ytd_rows
-from sitekpi.plans import annual_report, audits, legacy, reconciliation, refresh, weekly_kpis
+from sitekpi.plans import annual_report, audits, forecast, legacy, reconciliation, refresh, revisions, weekly_kpis
 from sitekpi.session import materialize, new_work_dir
 from sitekpi.sources import files, goal_checks, inbox, timecards
 from sitekpi.sources.tables import Tables
 
 UTC = dt.timezone.utc
 
+# First weekly run of the report.
+FIRST_RUN = dt.date(2025, 1, 8)
+
 # Time of the previous weekly run, for restatement checks.
 PREVIOUS_RUN = dt.datetime(2026, 1, 14, 0, 0, tzinfo=UTC)
 
@@ -562,3 +565,16 @@ def labor_range_totals(
 def payroll_vs_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly payroll against timecard totals per site, with the gaps."""
     return audits.payroll_vs_timecards(payroll_history_load(spark, data_dir), timecard_weekly_labor(spark, data_dir))
+
+
+# ------------------------------------------------------------------ runs over time
+
+
+def kpi_revision_history(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, first_run: dt.date = FIRST_RUN) -> DataFrame:
+    """What every past weekly run would have reported, to show how figures settle."""
+    return revisions.kpi_revision_history(_t(spark, data_dir), cfg, first_run)
+
+
+def labor_need_forecast(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each site's cases and labor hours for the next four weeks, with a backtest over 26."""
+    return forecast.labor_need_forecast(materialize(weekly_kpis.weekly_labor_kpis(_t(spark, data_dir), cfg), "weekly-kpis"), cfg)

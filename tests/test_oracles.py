@@ -6,7 +6,7 @@ import pytest
 
 from sitekpi import jobs
 from sitekpi.operators import calendar, sales, transfers
-from sitekpi.plans import annual_report, audits, legacy, reconciliation, weekly_kpis
+from sitekpi.plans import annual_report, audits, forecast, legacy, reconciliation, weekly_kpis
 from sitekpi.sources import inbox, timecards
 from tests.oracle import assert_matches_sql, duck
 
@@ -51,6 +51,7 @@ CASES = {
     "period_summary": (jobs.period_summary, audits.PERIOD_SUMMARY_SQL),
     "site_week_coverage": (jobs.site_week_coverage, audits.SITE_WEEK_COVERAGE_SQL),
     "kpi_head_tail": (jobs.kpi_head_tail, audits.KPI_HEAD_TAIL_SQL),
+    "labor_need_forecast": (jobs.labor_need_forecast, forecast.LABOR_NEED_FORECAST_SQL),
     "goal_gap_trend": (jobs.goal_gap_trend, audits.GOAL_GAP_TREND_SQL),
     "weekly_cost_bridge": (jobs.weekly_cost_bridge, audits.WEEKLY_COST_BRIDGE_SQL),
     "site_cost_outliers": (jobs.site_cost_outliers, audits.SITE_COST_OUTLIERS_SQL),
