@@ -56,14 +56,21 @@ def dict_entries_sql(m: str, tag: str) -> str:
     ``from_json`` keeps every occurrence of a repeated key. A JSON object read as a
     dictionary keeps one entry per key, at the key's first position and with its
     last value; this returns exactly those entries, in order, as
-    ``array<struct<key, value>>``. ``tag`` keeps lambda names apart when nested.
-    The expression is built as SQL text so it reaches the JVM in one call.
+    ``array<struct<key, value>>``. Entries are sorted by key, so that the first and last
+    occurrence of each are found next to each other, in one pass. ``tag`` keeps lambda
+    names apart when nested; arrays are bound to such names so that they are made once.
     """
-    ents = f"map_entries({m})"
-    keys = f"transform({ents}, k{tag} -> k{tag}.key)"
-    last = f"element_at({ents}, cast(size({ents}) - array_position(reverse({keys}), e{tag}.key) + 1 as int)).value"
-    firsts = f"filter({ents}, (f{tag}, i{tag}) -> array_position({keys}, f{tag}.key) = i{tag} + 1)"
-    return f"transform({firsts}, e{tag} -> named_struct('key', e{tag}.key, 'value', {last}))"
+    e, s = f"e{tag}", f"s{tag}"
+    by_key = f"array_sort(transform({e}, (x{tag}, i{tag}) -> named_struct('key', x{tag}.key, 'at', i{tag})))"
+    ends = [f"transform(filter({s}, (x{tag}, i{tag}) -> NOT (get({s}, i{tag} {step}).key <=> x{tag}.key)), x{tag} -> x{tag}.at)" for step in ("- 1", "+ 1")]
+    places = f"array_sort(zip_with({ends[0]}, {ends[1]}, (f{tag}, l{tag}) -> named_struct('first', f{tag}, 'last', l{tag})))"
+    found = f"transform({places}, p{tag} -> named_struct('key', {e}[p{tag}.first].key, 'value', {e}[p{tag}.last].value))"
+    return f"transform(array(map_entries({m})), {e} -> transform(array({by_key}), {s} -> {found})[0])[0]"
+
+
+def object_sql(text: str) -> str:
+    """SQL for the members of a JSON object given as text, each value as text again; NULL for anything else."""
+    return f"CASE WHEN {text} RLIKE '^\\\\s*[{{]' THEN from_json({text}, 'map<string,string>') END"
 
 
 def dict_get_sql(m: str, key: str, tag: str) -> str:
@@ -334,13 +341,21 @@ def payroll_duplicate_keys(rows: DataFrame) -> DataFrame:
 
 
 def goal_documents(inbox: DataFrame) -> DataFrame:
-    """Goal files decoded as label -> site -> metrics; doc is NULL for a file that is not a JSON object."""
+    """Goal files as a map from label to what stands there, as text; doc is NULL for a file that is not a JSON object."""
     files = inbox.filter(F.col("path").startswith(GOALS_PREFIX)).select(
         "path", "received_at", _text(F.col("content")).alias("text")
     )
-    first = _first_char(F.col("text"))
-    doc = F.when(first == "{", F.from_json(F.col("text"), NESTED_SCHEMA))
-    return files.select("path", "received_at", doc.alias("doc"))
+    return files.select("path", "received_at", F.expr(object_sql("text")).alias("doc"))
+
+
+def is_year(label: Column) -> Column:
+    """Whether a goal label is exactly four digits."""
+    return label.rlike(r"^\d{4}\z")
+
+
+def goal_day(label: Column) -> Column:
+    """The day that a goal label gives as yyyy-mm-dd, without blanks around it; else NULL."""
+    return F.when(label.rlike(r"^\d{4}-\d{2}-\d{2}\z"), iso_date_or_null(label))
 
 
 def goal_files(inbox: DataFrame) -> DataFrame:
@@ -357,28 +372,30 @@ def goal_files(inbox: DataFrame) -> DataFrame:
 
 
 def goal_entries(inbox: DataFrame) -> DataFrame:
-    """One row per (file, label, site) with position in file and the three goal values."""
+    """One row per (file, label, site) with position in file and the three goal values.
+
+    Labels and sites that don't hold an object, such as notes, give no rows.
+    """
     empty = "cast(array() as array<struct<key:string,value:map<string,string>>>)"
-    metrics = ", ".join(
-        f"'{out}', {dict_get_sql('s.value', name, str(i))}" for i, (name, out) in enumerate(GOAL_METRICS.items())
-    )
+    metrics = ", ".join(f"'{out}', {dict_get_sql('s.value', name, str(i))}" for i, (name, out) in enumerate(GOAL_METRICS.items()))
+    sites = f"""filter(transform({dict_entries_sql(object_sql('lab.value'), 's')},
+                 o -> named_struct('key', o.key, 'value', {object_sql('o.value')})), o -> o.value IS NOT NULL)"""
     rows = F.expr(
         f"""flatten(transform({dict_entries_sql('doc', 'l')}, lab ->
-              transform(coalesce({dict_entries_sql('lab.value', 's')}, {empty}), s ->
+              transform(coalesce({sites}, {empty}), s ->
                 named_struct('label', lab.key, 'site', s.key, {metrics}))))"""
     )
     exploded = goal_files(inbox).select("path", "received_at", F.posexplode(rows).alias("position", "r"))
-    label = F.trim(F.col("r.label"))
-    is_year = label.rlike(r"^\d{4}$")
-    day = iso_date_or_null(label)
-    grain = F.when(is_year, F.lit("year")).when(day.isNotNull(), F.lit("period"))
+    label = F.col("r.label")
+    day = goal_day(label)
+    grain = F.when(is_year(label), F.lit("year")).when(day.isNotNull(), F.lit("period"))
     return exploded.select(
         "path",
         "received_at",
         "position",
         grain.alias("grain"),
-        F.when(~is_year, day).alias("week_start"),
-        F.when(is_year, label.cast("int")).alias("goal_year"),
+        day.alias("week_start"),
+        F.when(is_year(label), label.cast("int")).alias("goal_year"),
         normalize_site(F.col("r.site")).alias("warehouse"),
         *[lenient_double(F.col(f"r.{v}")).alias(v) for v in GOAL_METRICS.values()],
     ).filter(F.col("grain").isNotNull())
@@ -540,7 +557,7 @@ goal_metrics AS (
          json_extract_string(m.value, '$') AS mv, m.id AS mid
   FROM goal_sites_d s LEFT JOIN LATERAL (SELECT * FROM json_each(s.v)) m ON TRUE),
 goal_raw AS (
-  SELECT path, received_at, trim(lk) AS label, k,
+  SELECT path, received_at, lk AS label, k,
          ROW_NUMBER() OVER (PARTITION BY path ORDER BY lpos, spos) - 1 AS position,
          list(mv ORDER BY mid) FILTER (WHERE mk = 'raw_labor_cost/case_goal')[-1] AS g1,
          list(mv ORDER BY mid) FILTER (WHERE mk = 'labor_cost_with_pto/case_goal')[-1] AS g2,

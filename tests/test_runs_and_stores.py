@@ -93,6 +93,25 @@ def test_rejected_goal_values_name_their_reason(spark):
         goal_checks.goal_rejected_values(rows, strict=True).collect()
 
 
+def test_notes_in_goal_files_stop_nothing(spark):
+    note = '{"note": "draft", "owners": ["JA"], "2025-01-05": {"JA": {"raw_labor_cost/case_goal": ".5"}, "LX": 5}}'
+    blanks = '{" 2026 ": {"JA": {"raw_labor_cost/case_goal": 7}}, "2025": {"JA": {"raw_labor_cost/case_goal": "TBD"}}}'
+    rows = _goal_files(spark, note, blanks)
+    got = {(r.grain, r.warehouse, r.raw_labor_cost_per_case_goal) for r in inbox.goals_json(rows).collect()}
+    assert got == {("period", "JA", 0.5), ("year", "JA", None)}
+    assert {tuple(r) for r in goal_checks.goal_rejected_values(rows).collect()} == {
+        ("goals/1.json", " 2026 ", "JA", "raw_labor_cost/case_goal", "7", "bad_label"),
+        ("goals/1.json", "2025", "JA", "raw_labor_cost/case_goal", "TBD", "not_a_number"),
+    }
+
+
+def test_large_objects_with_repeated_keys(spark):
+    n = 50_000  # a search of all keys for each key would take minutes
+    members = [f'"{i % (n - 100)}": {{"JA": {{"a": "{i}x"}}}}' for i in range(n)]
+    rows = goal_checks.goal_rejected_values(_goal_files(spark, "{" + ", ".join(members) + "}")).collect()
+    assert {int(r.label): r.value for r in rows} == {i % (n - 100): f"{i}x" for i in range(n)}
+
+
 def test_older_layout_orders_known_columns_and_keeps_unknown_ones(spark):
     rows = spark.createDataFrame([("x", 1.0, 0, "SP", 2.0), (None, None, None, None, None)], "note string, sales double, transfer_cases int, warehouse string, cases double")
     got = older_layout(rows, {"SP": "HA"})
