@@ -19,7 +19,7 @@ from sitekpi.operators import calendar, sales, transfers
 from sitekpi.operators.dims import days_between
 from sitekpi.operators.goals import GOAL_COLUMNS, goal_periods as goal_period_table
 from sitekpi.operators.kpis import TOTAL_MEASURES, site_totals as replace_site_totals
-from sitekpi.operators.report import display_header, goal_status_long, older_layout, report_layout as display_layout, ytd_summary as ytd_rows
+from sitekpi.operators.report import display_header, goal_status_long, older_layout, report_layout as display_layout, report_order, ytd_summary as ytd_rows
 from sitekpi.plans import annual_report, audits, forecast, legacy, reconciliation, refresh, revisions, weekly_kpis
 from sitekpi.session import materialize, new_work_dir
 from sitekpi.sources import files, goal_checks, inbox, timecards
@@ -46,9 +46,10 @@ def _csv(spark: SparkSession, df: DataFrame, label: str, order: tuple[str, ...],
 
 
 def _parts(spark: SparkSession, report: DataFrame, label: str, out_dir: str | None, keys=("acc_year", "warehouse")) -> DataFrame:
-    """Replace the report parts in ``out_dir`` (a fresh folder if not given) with ``report``."""
-    files.write_report_parts(report, out_dir or new_work_dir(spark, label), keys=keys)
-    return report
+    """Replace the report parts in ``out_dir`` (a fresh folder if not given) with ``report``, which is computed once."""
+    rows = materialize(report, label)
+    files.write_report_parts(rows, out_dir or new_work_dir(spark, label), keys=keys)
+    return report_order(rows, keys)
 
 
 def _yearly_report(spark: SparkSession, data_dir: str, cfg: ReportConfig) -> DataFrame:
