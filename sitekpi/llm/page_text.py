@@ -3,8 +3,9 @@
 Menus, footers, forms, adverts, comments and the like are known by their element or by
 the names that pages give them. What is left of all pages of a host is merged into one
 tree: a branch that looks the same on most pages and holds the same text there has a low
-entropy, hence little importance, and is removed. Where a page marks its article, a
-branch inside has to be less important still to be removed.
+entropy, hence little importance, and is removed. What elements of the same kind are worth
+on all hosts counts too, like half a page, so that few pages of a host tell little by themselves.
+Where a page marks its article, a branch inside has to be less important still to be removed.
 """
 
 from __future__ import annotations
@@ -26,14 +27,16 @@ from sitekpi.session import materialize
 MIN_IMPORTANCE = 0.1
 # The same inside article and main elements: text found on nearly all pages of a host.
 MIN_MARKED_IMPORTANCE = 0.05
-# Hosts with fewer different pages tell nothing about what repeats.
-MIN_PAGES = 5
+# Pages that the average importance of an element's kind over all hosts counts for.
+PRIOR_PAGES = 0.5
+# Elements nested deeper than this become part of the one around them.
+MAX_DEPTH = 200
 # Weight of the children's importance for each further style of an element.
 DAMPING = 0.9
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -51,12 +54,23 @@ _ASIDE_NAMES = set(
     "related recommended replies search share sharing sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
 _HEADER_NAMES = {"header", "banner"}
+# Words that say where or how large a part of the page is, not what it is.
+_PLACE_NAMES = set(
+    "area article articles bar block body bottom box center col column container content footer form global group header inner item items left "
+    "links list main mobile outer page panel post posts primary right row secondary section site stories sub text title top wrap wrapper".split()
+)
 # Elements by which a page marks its article.
 _MARKS = ("article", "main")
 
 
+def _names(term: str) -> set[str]:
+    """Words of a class, id or role that say what an element is; none if they say more than one thing, as in ``share-price``."""
+    words = {w.lower() for w in _WORDS.findall(term)} - _PLACE_NAMES | {w for w in (term.lower(),) if w in _HEADER_NAMES | _ASIDE_NAMES}
+    return words if words <= _ASIDE_NAMES | _HEADER_NAMES else set()
+
+
 class Node:
-    """An element: tag, names (words of class, id and role), label for comparison, children (nodes and strings)."""
+    """An element: tag, names (of what it is, by class, id and role), label for comparison, children (nodes and strings)."""
 
     __slots__ = ("tag", "names", "label", "children")
 
@@ -64,7 +78,7 @@ class Node:
         self.tag, self.children, self.names, self.label = tag, [], frozenset(), tag
         if attributes and (found := _NAMED.findall(attributes)):
             text = " ".join("".join(x) for x in found)
-            self.names, self.label = frozenset(w.lower() for w in _WORDS.findall(text)), f"{tag} {text}"
+            self.names, self.label = frozenset(w for term in text.split() for w in _names(term)), f"{tag} {text}"
 
 
 def parse(source: str) -> Node:
@@ -82,6 +96,8 @@ def parse(source: str) -> Node:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
+                    if i >= MAX_DEPTH and tag not in _INLINE:
+                        stack[-1].children.append(" ")
                     break
             continue
         if tag in ("html", "body"):
@@ -94,7 +110,11 @@ def parse(source: str) -> Node:
             if stack[i].tag in _STOPS:
                 break
         node = Node(tag, m[4])
-        stack[-1].children.append(node)
+        if len(stack) < MAX_DEPTH:
+            stack[-1].children.append(node)
+        else:
+            stack[-1].children.append("" if tag in _INLINE else " ")
+            node.children = stack[-1].children
         if tag not in _VOID:
             stack.append(node)
     if at < len(source):
@@ -121,7 +141,7 @@ def _is_aside(node: Node, in_article: bool, n_chars: int) -> bool:
     if node.tag in _ASIDE:
         return not (node.tag == "form" and _holds_body(node, n_chars))
     if not in_article and (node.tag == "header" or node.names & _HEADER_NAMES):
-        return not _holds_body(node, n_chars)
+        return 2 * len(node_text(node)) < n_chars
     return bool(node.names & _ASIDE_NAMES) and node.tag != "main" and not _holds_body(node, n_chars)
 
 
@@ -164,14 +184,14 @@ def _is_leaf(node: Node) -> bool:
     return all(isinstance(c, str) or c.tag in _INLINE or c.tag in _VOID for c in node.children)
 
 
-def style_features(node: Node, place: int) -> Iterator[tuple[int, int]]:
-    """(element of the site's style tree, what this page shows there): child elements, or the text of a leaf."""
+def style_features(node: Node, place: int) -> Iterator[tuple[int, int, int]]:
+    """(element of the site's style tree, what this page shows there, kind of element): child elements, or the text of a leaf."""
     if _is_leaf(node):
         if text := node_text(node):
-            yield place, _hash(text)
+            yield place, _hash(text), _hash("leaf", node.label)
         return
     style = _hash(*[c.label for c in node.children if isinstance(c, Node)])
-    yield place, style
+    yield place, style, _hash("branch", node.label)
     for i, c in enumerate(node.children):
         if isinstance(c, Node):
             yield from style_features(c, _hash(place, style, i, c.label))
@@ -211,25 +231,31 @@ def _tree_statistics(pages: DataFrame) -> DataFrame:
             keys, found = [], []
             for s in sources:
                 root = page_tree(s or "")
-                found.append([{"place": p, "shows": x} for p, x in style_features(root, 0)])
+                found.append([dict(zip(("place", "shows", "kind"), f)) for f in style_features(root, 0)])
                 keys.append(_hash(node_text(root)))
-            return [pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.struct([("place", pa.int64()), ("shows", pa.int64())])))]
+            return [pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("place", "shows", "kind")])))]
 
         return features
 
-    pair = StructType([StructField("place", LongType()), StructField("shows", LongType())])
+    pair = StructType([StructField(c, LongType()) for c in ("place", "shows", "kind")])
     fields = [StructField("content", LongType()), StructField("features", ArrayType(pair))]
     # Copies of a page count once: their text repeats, but isn't the site's.
     seen = add_columns(pages.select("_host", "_html"), "_html", fields, make).where(F.size("features") > 0).dropDuplicates(["_host", "content"])
-    shows = seen.select("_host", F.inline("features")).groupBy("_host", "place", "shows").agg(F.count("*").alias("k"))
+    shows = seen.select("_host", F.inline("features")).groupBy("_host", "place", "shows").agg(F.count("*").alias("k"), F.min("kind").alias("kind"))
     shows = materialize(shows, "style-tree")
     k = F.col("k")
     # Entropy of an element's looks over its m pages, to base m: log(m) - sum(k log k) / m, divided by log(m).
-    places = shows.groupBy("_host", "place").agg(F.sum("k").alias("m"), F.sum(k * F.log(k)).alias("s")).where(f"m >= {MIN_PAGES}")
-    low = shows.where("k > 1").join(places, ["_host", "place"])
+    places = shows.groupBy("_host", "place").agg(F.sum("k").alias("m"), F.sum(k * F.log(k)).alias("s"), F.min("kind").alias("kind")).where("m > 1")
+    entropy = 1 - F.col("s") / F.col("m") / F.log("m")
+    places = places.select("_host", "place", "m", "kind", F.greatest(F.lit(0.0), entropy).alias("entropy"))
+    kinds = places.groupBy(F.col("kind").alias("_kind")).agg((F.sum(F.col("entropy") * F.col("m")) / F.sum("m")).alias("usual"))
+
+    def weighed(own):
+        return (F.col("m") * own + PRIOR_PAGES * F.col("usual")) / (F.col("m") + PRIOR_PAGES)
+
+    low = shows.where("k > 1").select("_host", "place", "shows", "k").join(places, ["_host", "place"]).join(kinds, F.col("kind") == F.col("_kind"))
     value = F.greatest(F.lit(0.0), 1 - F.log("k") / F.log("m"))
-    entropy = F.greatest(F.lit(0.0), 1 - F.col("s") / F.col("m") / F.log("m"))
-    rows = low.select("_host", "place", "shows", value.alias("value"), entropy.alias("entropy")).where("value < 0.5")
+    rows = low.select("_host", "place", "shows", weighed(value).alias("value"), weighed(F.col("entropy")).alias("entropy")).where("value < 0.5")
     return rows.groupBy(F.col("_host").alias("_site")).agg(F.collect_list(F.struct("place", "shows", "value", "entropy")).alias("_tree"))
 
 
@@ -237,7 +263,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     """Per row: ``id_col``, ``url_col``, text and n_chars, its number of code points.
 
     Text is joined in page order by single spaces; null or empty pages give an empty one.
-    Null addresses form a host of their own. Repeated rows and null ids are kept.
+    Null addresses form a host of their own. Repeated rows and null ids are kept; an
+    empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host.alias("_host"), F.col(html_col).alias("_html"))

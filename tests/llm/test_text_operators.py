@@ -249,6 +249,28 @@ def test_page_text_beside_and_in_article_elements(spark):
     assert not any(x in t for t in got.values() for x in ("Read on", "Else", "Call us"))
 
 
+def test_page_text_of_ordinary_layouts(spark):
+    """Made-up pages: names that only look like those of boxes, a site header, quotes without a pair, and deep nesting."""
+    story = "<p>One two three.</p><p>Four five six.</p>"
+    whole = "One two three. Four five six."
+    cases = [
+        (f'<div class="layout no-sidebar">{story}</div>', whole),
+        (f'<div class="content ad-free">{story}</div>', whole),
+        ('<article><p>One two three.</p><p class="share-price">Four five six.</p></article>', whole),
+        (f"<header><h1>Site name</h1></header><div>{story}</div>", whole),
+        ("<p title=it's>One two three.</p><p>Don't lose <b>me</b> now.", "One two three. Don't lose me now."),
+        ("<div>a<i>b</i>" * 1000 + "end" + "</div>z" * 1000, " ".join(["ab"] * 999 + ["abend"] + ["z"] * 1000)),
+        (f'<div class="site-nav">Home</div>{story}<div id="left_sidebar">Links</div><div class="adBanner">Buy</div><ul class="comment-list"><li>Nice</ul>', whole),
+        ("<p>" + "long " * 300_000 + "</p>", ("long " * 300_000).strip()),
+    ]
+    cases += cases[:1]
+    rows = [(i, f"http://host{i}.b/x", h, "x") for i, (h, _) in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    assert {i: got[i] for i, (_, t) in enumerate(cases) if got[i] != t} == {} and len(got) == len(cases)
+    assert page_text.main_text(pages.limit(0)).count() == 0
+
+
 def test_near_duplicates_with_shared_and_missing_ids(spark):
     """Made-up texts: two unrelated ones share an id, one has none, and one is delivered twice."""
     a, b, c = made_up(1, 200), made_up(2, 200), made_up(3, 200)
