@@ -22,14 +22,17 @@ MAX_REPEATED = 50
 SPACES = " \t\n\x0b\x0c\r"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Share of a group that the estimate is fitted on, and its refinement steps.
-CORE_SHARE = 0.75
-STEPS = 3
-# Groups with fewer usable texts are judged with their whole language, or all texts.
-MIN_GROUP = 100
+# Share of a group that the estimate is fitted on, and the factor by which the covariance of
+# that share of a five-dimensional normal distribution is too small.
+CORE_SHARE = 0.6
+CONSISTENCY = 1.68
+# Steps from every start; the best one then goes on until the determinant stops falling, or for so many steps.
+TRIAL_STEPS, MOST_STEPS = 2, 30
+# Texts that the estimate of the wider group (the language, or all texts) counts for.
+WIDER_TEXTS = 50
 # Rejected beyond this squared distance; texts of a normal distribution with five
-# dimensions pass it less than once in a billion.
-MAX_DISTANCE = 60.0
+# dimensions pass it about once in ten million.
+MAX_DISTANCE = 42.0
 # Standard deviations below which a statistic does not count as varying.
 FLOORS = {"length": 0.5, "word_length": 0.1, "symbols": 0.15, "dup_lines": 0.15, "repeats": 0.1}
 
@@ -93,32 +96,42 @@ def _sum(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, columns)
 
 
-def _distances(rows: DataFrame, fits: DataFrame, names: list[str]) -> DataFrame:
-    """``rows`` with _d, the squared Mahalanobis distance by their group's centre and Cholesky factor."""
+def _placed(rows: DataFrame, fits: DataFrame, names: list[str]) -> DataFrame:
+    """``rows`` with _y_*, their place in units of their group's spread, by its centre and Cholesky factor."""
     joined = rows.join(fits, F.col("_group") == F.col("_fit"), "left").drop("_fit")
     for i, a in enumerate(names):
         known = [F.col(f"_l_{a}_{b}") * F.col(f"_y_{b}") for b in names[:i]]
         joined = joined.withColumn(f"_y_{a}", (F.col(a) - F.col(f"_m_{a}") - (_sum(known) if known else F.lit(0.0))) / F.col(f"_l_{a}_{a}"))
-    distance = _sum([F.col(f"_y_{a}") * F.col(f"_y_{a}") for a in names])
-    return joined.select(*rows.columns, distance.alias("_d"))
+    return joined.select(*rows.columns, *[f"_y_{a}" for a in names])
+
+
+def _distances(rows: DataFrame, fits: DataFrame, names: list[str]) -> DataFrame:
+    """``rows`` with _d, the squared Mahalanobis distance from their group's centre."""
+    return _placed(rows, fits, names).select(*rows.columns, _sum([F.col(f"_y_{a}") * F.col(f"_y_{a}") for a in names]).alias("_d"))
 
 
-def _fit(core: DataFrame, names: list[str]) -> DataFrame:
-    """Per group: centre _m_* and the Cholesky factor _l_* of the covariance, with variances held above their floors."""
+def _core_moments(near: DataFrame, names: list[str]) -> DataFrame:
+    """Per group: number of rows, and centre _m_* and covariance _c_* of the share of them with the least _d."""
+    bounds = near.groupBy(F.col("_group").alias("_near")).agg(F.percentile_approx("_d", CORE_SHARE, 1000).alias("_bound"), F.count("*").alias("_size"))
+    core = near.join(bounds, F.col("_group") == F.col("_near")).where("_d <= _bound")
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    sums = core.groupBy(F.col("_group").alias("_fit")).agg(
-        *[F.avg(a).alias(f"_m_{a}") for a in names], *[F.covar_pop(a, b).alias(f"_c_{a}_{b}") for a, b in pairs]
+    return core.groupBy(F.col("_group").alias("_fit")).agg(
+        F.first("_size").alias("_size"), *[F.avg(a).alias(f"_m_{a}") for a in names], *[F.covar_pop(a, b).alias(f"_c_{a}_{b}") for a, b in pairs]
     )
+
+
+def _factored(moments: DataFrame, names: list[str], scale: float = 1.0) -> DataFrame:
+    """Per group: centre, Cholesky factor _l_* of ``scale`` times the covariance, with variances held above their floors, and _spread, the log of its determinant."""
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            left = F.col(f"_c_{a}_{b}")
+            left = scale * F.col(f"_c_{a}_{b}")
             if a == b:
                 left = left + F.lit(FLOORS[a] ** 2)
             if j:
                 left = left - _sum([F.col(f"_l_{a}_{c}") * F.col(f"_l_{b}_{c}") for c in names[:j]])
             value = F.sqrt(F.greatest(left, F.lit(1e-9))) if a == b else left / F.col(f"_l_{b}_{b}")
-            sums = sums.withColumn(f"_l_{a}_{b}", value)
-    return sums.drop(*[f"_c_{a}_{b}" for a, b in pairs])
+            moments = moments.withColumn(f"_l_{a}_{b}", value)
+    return moments.withColumn("_spread", 2 * _sum([F.log(f"_l_{a}_{a}") for a in names]))
 
 
 def _start(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -134,15 +147,54 @@ def _start(rows: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def least_determinant(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Minimum covariance determinant estimate per _group: size _size, centre _m_* and covariance _c_*.
+
+    There are three starts: the rows closest to the medians by the sum of squares, the
+    largest and the sum of their deviations. A step fits the closest rows and looks which are
+    closest by that fit; the determinant never grows.
+    """
+    placed = _placed(rows, materialize(_start(rows, names), "quality-fit"), names)
+    size = F.array(*[F.abs(f"_y_{a}") for a in names])
+    total = F.aggregate(size, F.lit(0.0), lambda s, x: s + x)
+    starts = F.array(F.aggregate(size, F.lit(0.0), lambda s, x: s + x * x), F.array_max(size), total)
+    tried = placed.select(F.col("_group").alias("_of"), *names, F.posexplode(starts).alias("_turn", "_d"))
+    tried = tried.select(F.struct("_of", "_turn").alias("_group"), *names, "_d")
+    fits = materialize(_factored(_core_moments(tried, names), names), "quality-fit")
+    for _ in range(TRIAL_STEPS - 1):
+        fits = materialize(_factored(_core_moments(_distances(tried.drop("_d"), fits, names), names), names), "quality-fit")
+    best = fits.groupBy(F.col("_fit._of").alias("_best")).agg(F.min_by(F.struct(*[c for c in fits.columns if c != "_fit"]), F.struct("_spread", "_fit._turn")).alias("_v"))
+    fits = best.select(F.col("_best").alias("_fit"), "_v.*")
+    for _ in range(MOST_STEPS):
+        after = materialize(_factored(_core_moments(_distances(rows, fits, names), names), names), "quality-fit")
+        fall = fits.select(F.col("_fit").alias("_before"), F.col("_spread").alias("_was")).join(after, F.col("_before") == F.col("_fit")).agg(F.max(F.col("_was") - F.col("_spread"))).first()[0]
+        fits = after
+        if fall is None or fall < 1e-3:
+            break
+    return fits.select("_fit", "_size", *[c for c in fits.columns if c.startswith(("_m_", "_c_"))])
+
+
+def _shrunk(moments: DataFrame, levels: int) -> DataFrame:
+    """Estimates of the narrowest groups, each drawn towards that of the group around it by the sizes of both."""
+    values = [c for c in moments.columns if c.startswith(("_m_", "_c_"))]
+    wider = moments.where(F.size("_fit") == 0)
+    for level in range(1, levels + 1):
+        outer = wider.select(F.col("_fit").alias("_outer"), *[F.col(c).alias(f"_o{c}") for c in values])
+        own = moments.where(F.size("_fit") == level).join(outer, F.slice("_fit", 1, level - 1) == F.col("_outer"))
+        drawn = [((F.col("_size") * F.col(c) + WIDER_TEXTS * F.col(f"_o{c}")) / (F.col("_size") + WIDER_TEXTS)).alias(c) for c in values]
+        wider = own.select("_fit", "_size", *drawn)
+    return wider
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Per row: ``id_col``, the counts of ``text_counts``, base_failed, distance and kept.
 
     base_failed: fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEATED`` percent of
     them in repeated windows. The other rows are kept unless their distance exceeds
-    ``MAX_DISTANCE``. Groups come from the columns ``by``, null being a value of its own;
-    groups under ``MIN_GROUP`` usable rows are judged with the rows that share the first
-    of these columns, or with all. Null or empty texts fail. Repeated rows and null ids
-    are judged like any other; an empty table gives an empty result.
+    ``MAX_DISTANCE``. Groups come from the columns ``by``, null being a value of its own.
+    The estimate of a group is drawn towards that of all rows sharing the first of these
+    columns, and so on up to all rows: the smaller the group, the more. Null or empty texts
+    fail. Repeated rows and null ids are judged like any other; an empty table gives an empty result.
     """
     labels = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("null")) for c in by]
     chosen = docs.select(F.col(id_col).alias("_id"), F.array(*labels).alias("_by"), F.col(text_col).alias("_text"))
@@ -151,25 +203,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     stats = statistics()
     names = list(stats)
-    sizes = counted.where("NOT base_failed").groupBy("_by").count()
-    wide = sizes.groupBy(F.slice("_by", 1, 1).alias("_first")).agg(F.sum("count").alias("_n"))
-    group = (
-        F.when(F.col("count") >= MIN_GROUP, F.col("_by")).when(F.col("_n") >= MIN_GROUP, F.col("_first")).otherwise(F.array().cast("array<string>"))
-    )
-    groups = sizes.join(wide, F.slice("_by", 1, 1) == F.col("_first")).select(F.col("_by").alias("_key"), F.to_json(group).alias("_group"))
-    groups = materialize(groups, "quality-groups")
-    rows = counted.where("NOT base_failed").join(groups, F.col("_by") == F.col("_key")).select("_group", *[c.alias(n) for n, c in stats.items()])
-    fits = materialize(_start(rows, names), "quality-fit")
-    for _ in range(STEPS):
-        near = _distances(rows, fits, names)
-        bounds = near.groupBy(F.col("_group").alias("_near")).agg(F.percentile_approx("_d", CORE_SHARE, 1000).alias("_bound"))
-        core = near.join(bounds, F.col("_group") == F.col("_near")).where("_d <= _bound")
-        fits = materialize(_fit(core, names), "quality-fit")
-
-    judged = _distances(
-        counted.join(groups, F.col("_by") == F.col("_key"), "left").select("_id", *COUNTS, "base_failed", "_group", *[c.alias(n) for n, c in stats.items()]),
-        fits,
-        names,
-    )
+    columns = [c.alias(n) for n, c in stats.items()]
+    groups = F.explode(F.array(*[F.slice("_by", 1, n) for n in range(len(by) + 1)])).alias("_group")
+    moments = least_determinant(counted.where("NOT base_failed").select(groups, *columns), names)
+    fits = materialize(_factored(_shrunk(moments, len(by)), names, CONSISTENCY), "quality-fit")
+    judged = _distances(counted.select("_id", *COUNTS, "base_failed", F.col("_by").alias("_group"), *columns), fits, names)
     kept = ~F.col("base_failed") & (F.coalesce(F.col("_d"), F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select(F.col("_id").alias(id_col), *COUNTS, "base_failed", F.when(~F.col("base_failed"), F.col("_d")).alias("distance"), kept.alias("kept"))

@@ -185,7 +185,9 @@ def test_quality_counts_and_outliers(spark, docs, texts, empty):
         w = WORD.findall(t)
         seen = Counter(tuple(w[i : i + 3]) for i in range(len(w) - 2))
         repeated = {j for i in range(len(w) - 2) if seen[tuple(w[i : i + 3])] > 1 for j in (i, i + 1, i + 2)}
+        lines = [x for x in t.split("\n") if WORD.search(x)]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(repeated))
+        assert (r.n_symbols, r.n_dup_lines) == (sum(c in "#*$%&|<>" for c in t), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 50 or 100 * len(repeated) > 50 * len(w))
     plain = [(i, made_up(i, 60 + i % 90, 5000), "en", "a") for i in range(300)]
     junk = [(1000 + i, made_up(i, 100, 5000).replace("x", "$$#"), "en", "a") for i in range(60)]
@@ -194,6 +196,45 @@ def test_quality_counts_and_outliers(spark, docs, texts, empty):
     assert quality_rules.judge_quality(empty).count() == 0
 
 
+def test_least_determinant_against_many_random_starts(spark, monkeypatch):
+    """Made-up points: three groups with a third of outliers each, one of them close together."""
+    import numpy as np
+
+    monkeypatch.setattr(quality_rules, "FLOORS", {"a": 1e-3, "b": 1e-3, "c": 1e-3})
+    rng = np.random.default_rng(2)
+    groups = {}
+    for g, far in (("one", 3.0), ("two", 0.01), ("few", 2.0)):
+        n = 10 if g == "few" else 60
+        good = rng.normal(size=(2 * n, 3)) @ np.array([[1, 0.8, 0], [0, 0.5, 0.2], [0, 0, 0.3]])
+        groups[g] = np.concatenate([good, 8 + far * rng.normal(size=(n, 3))])
+    rows = [(g, *map(float, x)) for g, xs in groups.items() for x in xs]
+    found = quality_rules.least_determinant(spark.createDataFrame(rows, "_group string, a double, b double, c double"), ["a", "b", "c"])
+    for r in found.collect():
+        x = groups[r._fit]
+        size = int(np.ceil(quality_rules.CORE_SHARE * len(x)))
+        best = (np.inf, None)
+        for _ in range(300):
+            core, last = x[rng.choice(len(x), 5, replace=False)], np.inf
+            while True:
+                spread = np.cov(core.T, bias=True) + 1e-6 * np.eye(3)
+                if np.linalg.det(spread) > last * 0.999:
+                    break
+                last = np.linalg.det(spread) if len(core) == size else np.inf
+                off = x - core.mean(0)
+                core = x[np.argsort((off @ np.linalg.inv(spread) * off).sum(1))[:size]]
+            best = min(best, (last, core.mean(0).tolist()))
+        own = np.array([[r[f"_c_{max(p, q)}_{min(p, q)}"] for p in "abc"] for q in "abc"]) + 1e-6 * np.eye(3)
+        assert r._size == len(x) and np.linalg.det(own) <= 1.1 * best[0]
+        assert np.abs(np.array([r._m_a, r._m_b, r._m_c]) - best[1]).max() < 0.5  # outliers are 8 away
+
+
+def test_a_small_group_is_judged_with_its_language(spark):
+    # Made-up texts: a source of two documents, one of them full of symbols.
+    rows = [(i, made_up(i, 60 + i % 90, 5000), "en", "a") for i in range(100)] + [(200, made_up(7, 90, 5000), "en", "b"), (201, made_up(8, 90, 5000).replace("x", "$$#"), "en", "b")]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {201}
+
+
 def test_benchmark_items_are_found(spark, docs, texts, empty):
     items = [(1, " ".join(texts[8].split()[20_000:20_030])), (2, made_up(99, 30)), (3, None), (4, "")]
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
