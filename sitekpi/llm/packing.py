@@ -2,9 +2,10 @@
 
 How documents fit together depends only on how many there are of each length, and that
 histogram has at most one count per possible length. So the plan is made from the
-histogram alone: patterns of a few lengths that fill a sequence exactly, with repeat
-counts fitted to the histogram by non-negative least squares and rounded down; what is
-left is packed best fit first, again length by length. Spark then numbers the documents
+histogram alone. Lengths are put into classes of near-equal ones, and patterns of a few
+classes that fill a sequence get repeat counts, fitted to the histogram by non-negative
+least squares and rounded. Within its classes, a pattern takes documents whose lengths add up
+to a full sequence. What is left is packed best fit first. Spark then numbers the documents
 of each length and every document finds its place in the plan by its number.
 """
 
@@ -25,9 +26,11 @@ from sitekpi.session import materialize
 
 # Documents of one length that are numbered by one task.
 NUMBERED_TOGETHER = 1_000_000
-# Most documents in a fitted pattern, and patterns tried per length and size.
-PATTERN_SIZE = 6
-PATTERNS_EACH = 2
+# Classes of lengths, and most documents in a pattern of them.
+CLASSES = 128
+PATTERN_SIZE = 4
+# Lowest classes, left out of patterns: their short documents fill the gaps in the end.
+GAP_CLASSES = 4
 
 
 def encode_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1, text_col: str = "text") -> DataFrame:
@@ -77,53 +80,81 @@ def plan_packing(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...
     ``counts[n]`` is the number of documents of length n, from 1 to ``capacity``.
     """
     left = counts.astype(np.int64).copy()
-    plan = [((capacity,), int(left[capacity]))] if left[capacity] else []
+    width = -(-capacity // CLASSES)
+    full = [((capacity,), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    patterns = _exact_patterns(left, capacity)
-    if patterns:
-        repeats = np.floor(_fit_repeats(patterns, left)).astype(np.int64)
-        for k in np.argsort(-repeats, kind="stable"):
-            lengths, times = np.unique(patterns[k], return_counts=True)
-            n = min(int(repeats[k]), int((left[lengths] // times).min()))
-            if n > 0:
-                left[lengths] -= n * times
-                plan.append((tuple(patterns[k]), n))
-    return plan + _best_fit(left, capacity)
-
-
-def _exact_patterns(counts: np.ndarray, capacity: int) -> list[list[int]]:
-    """Patterns of two to ``PATTERN_SIZE`` lengths that occur and add up to ``capacity``, some for every length."""
-    below = np.cumsum(counts)
-    found = set()
-    turn = 0.0
-    for first in np.flatnonzero(counts):
-        for size in range(2, PATTERN_SIZE + 1):
-            for _ in range(PATTERNS_EACH if size > 2 else 1):
-                parts, rest = [int(first)], capacity - int(first)
-                for _ in range(size - 2):
-                    # Lengths in turn from everywhere in the distribution, as far as they leave room.
-                    turn = (turn + 0.6180339887498949) % 1
-                    if rest < 2 or not below[rest - 1]:
-                        break
-                    parts.append(int(np.searchsorted(below, turn * below[rest - 1], side="right")))
-                    rest -= parts[-1]
-                if len(parts) == size - 1 and rest > 0 and counts[rest]:
-                    found.add(tuple(sorted([*parts, rest], reverse=True)))
-    return [list(p) for p in sorted(found)]
-
-
-def _fit_repeats(patterns: list[list[int]], counts: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Non-negative least squares: repeats whose documents come closest to ``counts``, by multiplicative steps."""
-    lengths = np.concatenate(patterns)
-    pattern = np.repeat(np.arange(len(patterns)), [len(p) for p in patterns])
-    goal = np.bincount(pattern, weights=counts[lengths])
-    x = np.ones(len(patterns))
-    for _ in range(steps):
-        used = np.bincount(lengths, weights=x[pattern], minlength=len(counts))
-        x *= goal / np.maximum(np.bincount(pattern, weights=used[lengths]), 1e-12)
+    of_class = np.bincount(-(-np.arange(capacity + 1) // width), weights=left).astype(np.int64)
+    of_class[: GAP_CLASSES + 1] = 0
+    patterns = _patterns(of_class, len(of_class) - 1)
+    repeats = np.rint(_fit_repeats(patterns, of_class)).astype(np.int64)
+    for k in np.argsort(-repeats, kind="stable"):
+        # All but the shortest document, which then has to be as long as the room that they leave.
+        classes = patterns[k][:-1]
+        n = min([int(repeats[k]), *(int(left[(c - 1) * width + 1 : c * width + 1].sum()) // classes.count(c) for c in classes)])
+        for parts, times in _zipped([_taken(left, (c - 1) * width + 1, c * width, n) for c in classes]) if n > 0 else ():
+            room = capacity - sum(parts)
+            found = min(times, int(left[room]))
+            left[room] -= found
+            np.add.at(left, list(parts), times - found)
+            full += [((*parts, room), found)] if found else []
+    return full + _best_fit(left, capacity)
+
+
+def _patterns(of_class: np.ndarray, total: int) -> list[list[int]]:
+    """Descending runs of two to ``PATTERN_SIZE`` classes that occur and add up to ``total``."""
+    held = np.flatnonzero(of_class[1:]) + 1
+    found, begun = [], [[int(c)] for c in held]
+    for _ in range(PATTERN_SIZE - 1):
+        found += [[*p, total - sum(p)] for p in begun if 0 < total - sum(p) <= p[-1] and of_class[total - sum(p)]]
+        begun = [[*p, int(c)] for p in begun for c in held if c <= p[-1] and sum(p) + c < total] if len(begun) < 20_000 else []
+    return found
+
+
+def _fit_repeats(patterns: list[list[int]], of_class: np.ndarray) -> np.ndarray:
+    """Non-negative least squares by an active set: few patterns get repeats, so these are large enough to be rounded."""
+    uses = np.zeros((len(of_class), len(patterns)))
+    for k, p in enumerate(patterns):
+        np.add.at(uses[:, k], p, 1)
+    x, active = np.zeros(len(patterns)), np.zeros(len(patterns), bool)
+    for _ in range(3 * len(of_class) if patterns else 0):
+        gain = np.where(active, -np.inf, uses.T @ (of_class - uses @ x))
+        if gain.max() < 1e-6 * max(1, of_class.max()):
+            break
+        active[gain.argmax()] = True
+        while True:
+            goal = np.zeros(len(patterns))
+            goal[active] = np.linalg.lstsq(uses[:, active], of_class, rcond=None)[0]
+            below = active & (goal <= 0)
+            if not below.any():
+                break
+            # Go as far as no repeat gets negative, and drop the patterns that reach zero.
+            step = (x[below] / np.maximum(x[below] - goal[below], 1e-12)).min()
+            x += step * (goal - x)
+            active &= x > 1e-9
+            x[~active] = 0
+        x = goal
     return x
 
 
+def _taken(left: np.ndarray, low: int, high: int, n: int) -> list[tuple[int, int]]:
+    """(length, count) of ``n`` documents taken out of ``left``, the longest first."""
+    runs = []
+    for length in range(high, low - 1, -1):
+        if n and (k := min(n, int(left[length]))):
+            left[length] -= k
+            n -= k
+            runs.append((length, k))
+    return runs
+
+
+def _zipped(slots: list[list[tuple[int, int]]]) -> list[tuple[tuple[int, ...], int]]:
+    """(lengths, repeats) for slots that are filled by runs of equal lengths."""
+    ends = [np.cumsum([k for _, k in runs]) for runs in slots]
+    edges = np.unique(np.concatenate(ends))
+    at = [np.searchsorted(e, edges) for e in ends]
+    return [(tuple(runs[a[i]][0] for runs, a in zip(slots, at)), int(n)) for i, n in enumerate(np.diff(edges, prepend=0))]
+
+
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Longest first, each into the fullest open sequence with room; equal sequences are handled as one."""
     room: dict[int, list[list]] = defaultdict(list)

@@ -22,10 +22,9 @@ def tokenizer_file(name: str) -> str:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document; a quarter of the documents is kept out of training."""
-    docs = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"), "text", "lang"
-    )
+    """Predicted language of every document; a quarter of those with an id is kept out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     model = language_id.fit_on_sample(docs.where("NOT held_out"))
     return language_id.predict_language(docs.drop("lang"), model)
 

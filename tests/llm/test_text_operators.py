@@ -242,6 +242,29 @@ def test_benchmark_items_are_found(spark, docs, texts, empty):
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_benchmark_search_finds_what_a_plain_scan_finds(spark):
+    """Made-up items, whole or cut or changed, in made-up documents: every one that a comparison of all pairs finds."""
+    rng = random.Random(8)
+    items = [(f"item {i}", made_up(500 + i, 8 + i, 200)) for i in range(40)]
+    docs = []
+    for i in range(150):
+        words = rng.choice(items)[1].split()
+        start = rng.choice([0, 0, 0, len(words) // 8])
+        words = [w if rng.random() > 0.01 else "other" for w in words[start:]]
+        docs.append((i if i % 7 else None, f"{made_up(i, rng.randrange(300), 200)} {' '.join(words).upper()} {made_up(900 + i, 40, 200)}", 1))
+    table = spark.createDataFrame(docs, "doc_id long, text string, item int")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    wanted, clean = set(), []
+    for row in docs:
+        there = decontamination.shingles(row[1].lower().split())
+        held = {name for name, text in items if len(decontamination.shingles(text.lower().split()) & there) >= 0.8 * len(decontamination.shingles(text.lower().split()))}
+        wanted |= {(row[0], name) for name in held}
+        clean += [] if held else [row]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, benchmark).collect()}
+    assert len(wanted) > 60 and found == wanted
+    assert sorted(map(tuple, decontamination.drop_leaking(table, benchmark).collect()), key=str) == sorted(clean, key=str)
+
+
 def test_languages(spark):
     # Made-up languages: each has its own syllables.
     def text(lang, seed):
