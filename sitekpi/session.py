@@ -63,6 +63,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/sitekpi/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _recorded_dir(spark: SparkSession, label: str) -> str:
+    path = new_work_dir(spark, label)
+    for made in _recorded:
+        made.append(path)
+    return path
+
+
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and continue from it.
 
@@ -71,13 +78,30 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     re-reads the table instead of recomputing the fact aggregation, and later plans
     stay small. (A reliable ``checkpoint()`` would evaluate its input twice.)
     """
-    path = new_work_dir(df.sparkSession, label)
-    for made in _recorded:
-        made.append(path)
+    path = _recorded_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_by_key(df: DataFrame, label: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``materialize``, but dealt out and sorted by ``key`` once and for all.
+
+    The first DataFrame is joined by the key without another shuffle of its rows. The second
+    reads the same files as any others; use it for unions, which Spark 4.1 sums up wrongly
+    if their parts are dealt out by key. The catalog entry that tells Spark of the order is
+    removed at once; the first DataFrame keeps what it said.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, name = _recorded_dir(spark, label), f"sitekpi_{uuid.uuid4().hex}"
+    writer = df.repartition(parts, key).write.format("parquet").bucketBy(parts, key).sortBy(key)
+    writer.option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    plain = spark.read.schema(table.schema).parquet(path)
+    spark.sql(f"DROP TABLE {name}")
+    return table, plain
+
+
 _recorded: list[list[str]] = []
 
 
