@@ -1,8 +1,8 @@
 """Removal of lines that many documents share, with line counts kept in levelled sorted runs.
 
-Documents arrive in batches. Each batch is compared with the runs written so far, lines
+Documents arrive in batches. Each batch is joined to the runs written so far, lines
 already known to be frequent need no more counting, and the counts of the others are
-added as a new run, sorted by line hash. Once a level holds ``FANOUT`` runs they are
+added as a new run, partitioned and sorted by line hash once, so that no old run is shuffled again. Once a level holds ``FANOUT`` runs they are
 merged into one run of the next level, so a line is rewritten only a few times however
 many batches arrive.
 """
@@ -13,12 +13,12 @@ from functools import reduce
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from sitekpi.llm.arrow import add_columns
-from sitekpi.session import materialize
+from sitekpi.session import materialize, materialize_by_key
 
 FANOUT = 4
 
@@ -43,41 +43,41 @@ def line_keys(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 class LineRuns:
-    """Runs of (key, n_docs) in the shared folder, by level."""
+    """Runs of (key, n_docs) in the shared folder, by level, each dealt out and sorted by key when it is written."""
 
-    def __init__(self, spark: SparkSession, min_docs: int):
-        self.spark, self.min_docs, self.levels = spark, min_docs, [[]]
+    def __init__(self, min_docs: int):
+        self.min_docs = min_docs
+        self.levels: list[list[tuple[DataFrame, DataFrame]]] = [[]]
+        self.found: list[DataFrame] = []
 
-    def counts(self) -> DataFrame | None:
-        """Documents per key over all runs."""
-        runs = [r for level in self.levels for r in level]
-        return _merged(runs) if runs else None
+    def frequent(self) -> DataFrame:
+        """Keys found in at least ``min_docs`` documents, each once."""
+        return reduce(DataFrame.unionByName, self.found)
 
-    def frequent(self) -> DataFrame | None:
-        """Keys found in at least ``min_docs`` documents."""
-        counts = self.counts()
-        return None if counts is None else counts.where(F.col("n_docs") >= self.min_docs).select("key")
+    def counted(self, keys: DataFrame) -> DataFrame:
+        """(key, n_docs, frequent) for a batch with one row per document and key, without the keys that were frequent before.
+
+        The batch is joined to the runs one by one; none of them is shuffled for it.
+        """
+        new = keys.groupBy("key").agg(F.count("*").alias("n_docs")).withColumn("_before", F.lit(0).cast("long"))
+        for run, _ in (r for level in self.levels for r in level):
+            old = run.select(F.col("key").alias("_key"), F.col("n_docs").alias("_n"))
+            new = new.join(old, F.col("key") == F.col("_key"), "left").select("key", "n_docs", (F.col("_before") + F.coalesce("_n", F.lit(0))).alias("_before"))
+        return new.where(F.col("_before") < self.min_docs).select("key", "n_docs", (F.col("_before") + F.col("n_docs") >= self.min_docs).alias("frequent"))
 
     def add(self, keys: DataFrame) -> None:
-        """Count a batch (one row per document and key) and write it as a run, then merge full levels."""
-        new = keys.groupBy("key").agg(F.count("*").alias("n_docs"))
-        if (known := self.frequent()) is not None:
-            new = new.join(known, "key", "left_anti")
-        self.levels[0].append(self._write(new))
+        """Count a batch, write it as a run, and merge full levels."""
+        run = materialize_by_key(self.counted(keys), "line-run", "key")
+        self.found.append(run[1].where("frequent").select("key"))
+        self.levels[0].append(run)
         for i, level in enumerate(self.levels):
             if len(level) >= FANOUT:
                 if i + 1 == len(self.levels):
                     self.levels.append([])
-                self.levels[i + 1].append(self._write(_merged(level)))
+                merged = reduce(DataFrame.unionByName, [plain.select("key", "n_docs") for _, plain in level]).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
+                self.levels[i + 1].append(materialize_by_key(merged, "line-run", "key"))
                 self.levels[i] = []
 
-    def _write(self, run: DataFrame) -> DataFrame:
-        return materialize(run.select("key", "n_docs").sortWithinPartitions("key"), "line-run")
-
-
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, runs).groupBy("key").agg(F.sum("n_docs").alias("n_docs"))
-
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text", batches: int = 4, counts: tuple[str, str] | None = ("n_lines", "n_dropped")) -> DataFrame:
     """``docs`` without the lines found in at least ``min_docs`` documents, with n_lines and n_dropped.
@@ -92,7 +92,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "te
     # What a text loses depends on the text alone, so its hash and length lead to it; copies share one entry.
     of = F.struct(F.xxhash64(text_col), F.octet_length(text_col))
     rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names if c != text_col]).alias("_row"), of.alias("_of"), F.col(text_col).alias("_text"))
-    runs = LineRuns(docs.sparkSession, min_docs)
+    runs = LineRuns(min_docs)
     keys = materialize(line_keys(rows.select("_of", "_text"), "_text").select("_of", F.explode("_keys").alias("key")), "line-keys")
     for batch in range(batches):
         runs.add(keys.where(F.pmod(F.xxhash64("_of"), F.lit(batches)) == batch))

@@ -242,6 +242,28 @@ def test_benchmark_items_are_found(spark, docs, texts, empty):
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_adding_lines_shuffles_no_old_run(spark):
+    runs = line_dedup.LineRuns(min_docs=3)
+    for batch in range(6):
+        runs.add(spark.range(1000).selectExpr(f"id * {batch + 1} AS key"))
+    assert [len(level) for level in runs.levels] == [2, 1]
+    held = Counter(i * (batch + 1) for batch in range(6) for i in range(1000))
+    assert sorted(r.key for r in runs.frequent().collect()) == sorted(k for k, n in held.items() if n >= 3)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = runs.counted(spark.range(1000).withColumnRenamed("id", "key"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64m")
+    assert plan.count("Bucketed: true") == 3 and plan.count("Exchange") == 1  # the batch's own
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    rows = [(None, f"{made_up(i, 5)}\nThe same line", "n") for i in range(12)] + [(3, None, "n"), (3, "\n\n", "n")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_lines string"), counts=("lines", "dropped")).collect()
+    assert sorted((r.text, r.lines, r.dropped) for r in got) == sorted([(made_up(i, 5), 2, 1) for i in range(12)] + [("", 1, 0), ("\n\n", 3, 0)])
+
+
 def test_benchmark_search_finds_what_a_plain_scan_finds(spark):
     """Made-up items, whole or cut or changed, in made-up documents: every one that a comparison of all pairs finds."""
     rng = random.Random(8)
