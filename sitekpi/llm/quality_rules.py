@@ -26,8 +26,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # that share of a five-dimensional normal distribution is too small.
 CORE_SHARE = 0.6
 CONSISTENCY = 1.68
-# Steps from every start; the best one then goes on until the determinant stops falling, or for so many steps.
-TRIAL_STEPS, MOST_STEPS = 2, 30
+# After a step from every start, the best one goes on until the determinant stops falling, or for
+# so many steps: each reads the statistics of all texts twice, and the first ones gain most.
+MOST_STEPS = 2
 # Texts that the estimate of the wider group (the language, or all texts) counts for.
 WIDER_TEXTS = 50
 # Rejected beyond this squared distance; texts of a normal distribution with five
@@ -147,7 +148,7 @@ def _start(rows: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def least_determinant(rows: DataFrame, names: list[str]) -> DataFrame:
+def least_determinant(rows: DataFrame, names: list[str], most_steps: int = MOST_STEPS) -> DataFrame:
     """Minimum covariance determinant estimate per _group: size _size, centre _m_* and covariance _c_*.
 
     There are three starts: the rows closest to the medians by the sum of squares, the
@@ -161,11 +162,9 @@ def least_determinant(rows: DataFrame, names: list[str]) -> DataFrame:
     tried = placed.select(F.col("_group").alias("_of"), *names, F.posexplode(starts).alias("_turn", "_d"))
     tried = tried.select(F.struct("_of", "_turn").alias("_group"), *names, "_d")
     fits = materialize(_factored(_core_moments(tried, names), names), "quality-fit")
-    for _ in range(TRIAL_STEPS - 1):
-        fits = materialize(_factored(_core_moments(_distances(tried.drop("_d"), fits, names), names), names), "quality-fit")
     best = fits.groupBy(F.col("_fit._of").alias("_best")).agg(F.min_by(F.struct(*[c for c in fits.columns if c != "_fit"]), F.struct("_spread", "_fit._turn")).alias("_v"))
     fits = best.select(F.col("_best").alias("_fit"), "_v.*")
-    for _ in range(MOST_STEPS):
+    for _ in range(most_steps):
         after = materialize(_factored(_core_moments(_distances(rows, fits, names), names), names), "quality-fit")
         fall = fits.select(F.col("_fit").alias("_before"), F.col("_spread").alias("_was")).join(after, F.col("_before") == F.col("_fit")).agg(F.max(F.col("_was") - F.col("_spread"))).first()[0]
         fits = after
@@ -205,7 +204,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     names = list(stats)
     columns = [c.alias(n) for n, c in stats.items()]
     groups = F.explode(F.array(*[F.slice("_by", 1, n) for n in range(len(by) + 1)])).alias("_group")
-    moments = least_determinant(counted.where("NOT base_failed").select(groups, *columns), names)
+    grouped = materialize(counted.where("NOT base_failed").select(groups, *columns), "quality-statistics")
+    moments = least_determinant(grouped, names)
     fits = materialize(_factored(_shrunk(moments, len(by)), names, CONSISTENCY), "quality-fit")
     judged = _distances(counted.select("_id", *COUNTS, "base_failed", F.col("_by").alias("_group"), *columns), fits, names)
     kept = ~F.col("base_failed") & (F.coalesce(F.col("_d"), F.lit(0.0)) <= MAX_DISTANCE)

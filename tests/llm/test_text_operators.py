@@ -208,7 +208,7 @@ def test_least_determinant_against_many_random_starts(spark, monkeypatch):
         good = rng.normal(size=(2 * n, 3)) @ np.array([[1, 0.8, 0], [0, 0.5, 0.2], [0, 0, 0.3]])
         groups[g] = np.concatenate([good, 8 + far * rng.normal(size=(n, 3))])
     rows = [(g, *map(float, x)) for g, xs in groups.items() for x in xs]
-    found = quality_rules.least_determinant(spark.createDataFrame(rows, "_group string, a double, b double, c double"), ["a", "b", "c"])
+    found = quality_rules.least_determinant(spark.createDataFrame(rows, "_group string, a double, b double, c double"), ["a", "b", "c"], most_steps=20)
     for r in found.collect():
         x = groups[r._fit]
         size = int(np.ceil(quality_rules.CORE_SHARE * len(x)))
