@@ -12,11 +12,11 @@ them, so those are left out of the join: a set shares too few words, or meets it
 under a rare one. Texts that have a long passage in common, but little else, thus don't meet.
 
 Work is saved in three more places. Equal sets are joined as one. Before sketches are made,
-texts of which hardly any sampled shingle occurs elsewhere are set aside: of a text with a
-partner, at least four fifths of the shingles occur elsewhere, and the chance that so few
-of the sampled ones do is below one in 10**9. And texts that are known to be connected
-need no further links between them: each set is first compared with one other per word, and
-what stays unconnected is compared in blocks of whole sets.
+sets that can have no partner are set aside by their smallest shingle hashes: similar sets
+have most hashes in common, so the smallest common ones stand near the start of both. And
+texts that are known to be connected need no further links between them: each set is first
+compared with one other per word, and what stays unconnected is compared in blocks of whole
+sets.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from sitekpi.session import materialize
 
 # Similarity in percent from which two texts are linked.
 SIMILAR = 80
-# Sampled shingles per text: between this many and twice as many, or all of a short text's.
-SAMPLE = 48
+# One in this many shingles of a set must be found at the start of a partner.
+SHARED = 10
 # Largest size in a band over its smallest.
 BAND = 1.25
 # Parts per token that may differ.
@@ -64,9 +64,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(a) for a in arrays]), pa.int32()), pa.array(_signed(flat)))
 
 
-def sampling_mask(size: int) -> int:
-    """Bits that are zero in the sampled tokens of a set of this size."""
-    return (1 << max(0, (size // SAMPLE).bit_length() - 1)) - 1
+def start_length(size: int) -> int:
+    """How many of its smallest tokens a set of this size is looked up by.
+
+    At most a fifth of them are missing in a similar set, so the start holds the
+    ``size // SHARED + 1`` smallest tokens that the two have in common.
+    """
+    return size * (100 - SIMILAR) // 100 + size // SHARED + 1
 
 
 def bands(size: int) -> list[int]:
@@ -114,34 +118,31 @@ def _marked(values: np.ndarray, deal: np.uint64) -> np.ndarray:
 
 
 def _summaries(docs: DataFrame) -> DataFrame:
-    """Per row: _id, _of, n_shingles, _set (hash of the whole set; null if empty), _sample and _mask."""
+    """Per row: _id, _of, n_shingles, _set (hash of the whole set; null if empty) and _start (its smallest tokens)."""
 
     def make():
         def summarize(texts):
             sets = [shingle_set(t) for t in texts]
-            masks = [sampling_mask(len(s)) for s in sets]
             keys = [int(_signed(mixed(np.array([np.bitwise_xor.reduce(mixed(s)) + np.uint64(len(s))], np.uint64)))[0]) if len(s) else None for s in sets]
-            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), _lists([s[(s & np.uint64(m)) == 0] for s, m in zip(sets, masks)]), pa.array(masks, pa.int64())]
+            return [pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()), _lists([s[: start_length(len(s))] for s in sets])]
 
         return summarize
 
-    fields = [StructField("n_shingles", LongType()), StructField("_set", LongType()), StructField("_sample", ArrayType(LongType())), StructField("_mask", LongType())]
+    fields = [StructField("n_shingles", LongType()), StructField("_set", LongType()), StructField("_start", ArrayType(LongType()))]
     return add_columns(docs, "_text", fields, make)
 
 
 def _promising(sets: DataFrame) -> DataFrame:
-    """Rows of ``sets`` of which a quarter of the sampled shingles occurs in another set.
+    """Rows of ``sets`` whose starts have enough tokens in common with other starts; no set with a partner is left out.
 
-    A partner may be large enough to sample at half the rate, so the share among the
-    shingles sampled at that rate suffices too.
+    The smaller of two similar sets has at least four fifths of the larger one's size, and
+    both starts hold as many common tokens as its size asks for.
     """
-    tokens = sets.select("_set", F.explode("_sample").alias("token"))
+    tokens = sets.select("_set", F.explode("_start").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    found = tokens.join(shared, "token").groupBy("_set").agg(F.collect_list("token").alias("_found"))
-    half = 2 * F.col("_mask") + 1
-    kept = {c: F.size(F.filter(c, lambda t: t.bitwiseAND(half) == 0)) for c in ("_sample", "_found")}
-    enough = (4 * F.size("_found") >= F.size("_sample")) | ((kept["_found"] > 0) & (4 * kept["_found"] >= kept["_sample"]))
-    return sets.join(found, "_set").where(enough).select(*sets.columns)
+    found = tokens.join(shared, "token").groupBy("_set").agg(F.count("*").alias("_found"))
+    smallest = F.ceil(F.col("n_shingles") * SIMILAR / 100)
+    return sets.join(found, "_set").where(F.col("_found") >= F.floor(smallest / SHARED) + 1).select(*sets.columns)
 
 
 def _meetings(sketched: DataFrame) -> DataFrame:
@@ -258,9 +259,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id gets the smallest id of its group.
     """
     rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_of"), F.col(text_col).alias("_text"))
-    summaries = materialize(_summaries(rows), "shingle-samples")
+    summaries = materialize(_summaries(rows), "shingle-starts")
     sets = summaries.where("_set IS NOT NULL").groupBy("_set").agg(
-        F.min("_id").alias("_least"), F.min("_of").alias("_of"), F.first("n_shingles").alias("n_shingles"), F.first("_sample").alias("_sample"), F.first("_mask").alias("_mask")
+        F.min("_id").alias("_least"), F.min("_of").alias("_of"), F.first("n_shingles").alias("n_shingles"), F.first("_start").alias("_start")
     )
     promising = materialize(_promising(sets).select("_set", "_of"), "shingle-candidates")
 

@@ -357,6 +357,23 @@ def test_page_text_of_ordinary_layouts(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_no_set_with_a_partner_is_set_aside(spark):
+    """Pairs that are barely similar, with all tokens that they don't share before the common ones."""
+    rows = []
+    for pair, size in enumerate([*range(1, 60), 333, 1000, 5001]):
+        base = 1_000_000 * pair
+        for only in range(size // 5 + 1):  # the larger set's own tokens; the smaller one has none or as many as may differ
+            other = max(0, (100 * (size - only) - 80 * size) // 80)
+            common = list(range(base + 10_000, base + 10_000 + size - only))
+            one, two = list(range(base, base + only)) + common, list(range(base + 5_000, base + 5_000 + other)) + common
+            if 100 * len(common) < 80 * (only + other + len(common)) or only not in (0, 1, size // 10, size // 5):
+                continue
+            rows += [(len(rows) + i, len(s), s[: ngram_join.start_length(len(s))]) for i, s in enumerate((one, two))]
+    rows.append((-1, 3, [-5, -4, -3]))
+    sets = spark.createDataFrame(rows, "_set long, n_shingles long, _start array<long>")
+    assert {r._set for r in ngram_join._promising(sets).collect()} == set(range(len(rows) - 1))
+
+
 def test_near_duplicates_with_shared_and_missing_ids(spark):
     """Made-up texts: two unrelated ones share an id, one has none, and one is delivered twice."""
     a, b, c = made_up(1, 200), made_up(2, 200), made_up(3, 200)
