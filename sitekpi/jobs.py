@@ -20,7 +20,7 @@ from sitekpi.operators.dims import days_between
 from sitekpi.operators.goals import GOAL_COLUMNS, goal_periods as goal_period_table
 from sitekpi.operators.kpis import TOTAL_MEASURES, site_totals as replace_site_totals
 from sitekpi.operators.report import display_header, goal_status_long, older_layout, report_layout as display_layout, report_order, ytd_summary as ytd_rows
-from sitekpi.plans import annual_report, audits, forecast, legacy, reconciliation, refresh, revisions, weekly_kpis
+from sitekpi.plans import annual_report, audits, estimates, forecast, goal_file, legacy, productivity, reconciliation, refresh, revisions, weekly_kpis
 from sitekpi.session import materialize, new_work_dir
 from sitekpi.sources import files, goal_checks, inbox, timecards
 from sitekpi.sources.tables import Tables
@@ -118,6 +118,11 @@ def transfer_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.transfer_losses(_t(spark, data_dir))
 
 
+def crossed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods that two warehouses shipped to each other within four weeks."""
+    return productivity.crossed_transfers(_t(spark, data_dir))
+
+
 def outbound_transfer_lines(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Transfer lines that count as outbound site-to-site shipments in the window."""
     return transfers.outbound_transfer_lines(_t(spark, data_dir), cfg)
@@ -568,9 +573,42 @@ def payroll_vs_timecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.payroll_vs_timecards(payroll_history_load(spark, data_dir), timecard_weekly_labor(spark, data_dir))
 
 
+def job_title_cost(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each site's labor cost per case split by job title and fiscal period."""
+    return productivity.job_title_cost(_t(spark, data_dir), cfg)
+
+
+def volume_adjusted_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Labor hours that each site's weekly work should have taken, to tell slow weeks from heavy ones."""
+    return productivity.volume_adjusted_hours(_t(spark, data_dir), cfg)
+
+
 # ------------------------------------------------------------------ runs over time
 
 
+def final_cases_estimate(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each week's cases once its late sales rows are in, and the cost per case then."""
+    return estimates.final_cases_estimate(_t(spark, data_dir), cfg)
+
+
+def ytd_cost_completed(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Year-to-date labor cost per case with missing payroll estimated."""
+    return estimates.ytd_cost_completed(_t(spark, data_dir), cfg)
+
+
+def next_year_goal_file(
+    spark: SparkSession, data_dir: str, acc_year: int = 2025, cfg: ReportConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Goals for the year after ``acc_year`` from its actual costs, also written as a goal file.
+
+    ``out_dir`` is a folder that doesn't exist yet; it gets one JSON file that the goal loader reads.
+    """
+    t = _t(spark, data_dir)
+    goals = materialize(goal_file.next_year_goals(weekly_kpis.weekly_labor_kpis(t, cfg), t.fiscal_days, cfg, acc_year), "next_year_goals")
+    goal_file.write_goal_file(goals, out_dir or new_work_dir(spark, "goal_file"))
+    return goals
+
+
 def kpi_revision_history(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, first_run: dt.date = FIRST_RUN) -> DataFrame:
     """What every past weekly run would have reported, to show how figures settle."""
     return revisions.kpi_revision_history(_t(spark, data_dir), cfg, first_run)

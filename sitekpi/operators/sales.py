@@ -46,9 +46,12 @@ def kept_sales(
     cfg: ReportConfig,
     extra: dict[str, Column] | None = None,
     fact: DataFrame | None = None,
+    sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per (week_start, warehouse, extra keys): sums over the fact rows kept by the report.
 
+    ``sums`` names further columns to sum up beside sales and cases.
+
     Kept rows: calendar week within the closed-week window (also pushed to the fact
     scan as a ``time_key`` range), a reporting site, and a customer whose name is
     present and not one of the excluded pseudo-customers (exact comparison).
@@ -78,6 +81,7 @@ def kept_sales(
         F.sum("sales").alias("sales"),
         F.sum("shipquantitycseq").alias("cases"),
         F.count(F.lit(1)).alias("fact_rows"),
+        *[F.sum(c).alias(name) for name, c in (sums or {}).items()],
     )
 
 

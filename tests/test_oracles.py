@@ -6,7 +6,7 @@ import pytest
 
 from sitekpi import jobs
 from sitekpi.operators import calendar, sales, transfers
-from sitekpi.plans import annual_report, audits, forecast, legacy, reconciliation, weekly_kpis
+from sitekpi.plans import annual_report, audits, estimates, forecast, goal_file, legacy, productivity, reconciliation, weekly_kpis
 from sitekpi.sources import inbox, timecards
 from tests.oracle import assert_matches_sql, duck
 
@@ -65,6 +65,10 @@ CASES = {
     "weekly_refresh": (jobs.weekly_refresh, annual_report.WEEKLY_REFRESH_SQL),
     "sales_reconciliation": (jobs.sales_reconciliation, reconciliation.SALES_RECONCILIATION_SQL),
     "transfer_losses": (jobs.transfer_losses, reconciliation.TRANSFER_LOSSES_SQL),
+    "job_title_cost": (jobs.job_title_cost, productivity.JOB_TITLE_COST_SQL),
+    "final_cases_estimate": (jobs.final_cases_estimate, estimates.FINAL_CASES_ESTIMATE_SQL),
+    "ytd_cost_completed": (jobs.ytd_cost_completed, estimates.YTD_COST_COMPLETED_SQL),
+    "next_year_goal_file": (jobs.next_year_goal_file, goal_file.NEXT_YEAR_GOALS_SQL),
     "legacy_labor_kpis": (jobs.legacy_labor_kpis, legacy.LEGACY_LABOR_KPIS_SQL),
     "legacy_goal_report": (jobs.legacy_goal_report, legacy.LEGACY_GOAL_REPORT_SQL),
 }
