@@ -2,11 +2,13 @@
 
 Each document is read in overlapping passages long enough to hold any item. An item's
 score is the BM25 weight of its words that the passage holds, as a share of the weight
-of all its words. The index keeps two blocks of words for each item: the lighter words,
-which together stay well below the threshold, and the heavier ones. As with WAND, only the
-postings of the heavier words are walked; an item is scored in full only where their
-weight plus the other block's maximum can reach the threshold. What is found is
-verified by the share of the item's word sequences that the passage holds.
+of all its words. An item's lighter words, which together stay well below the threshold,
+have no postings; their sum is kept instead. The postings of the heavier words are in order
+of the items and cut into blocks that know their largest weight. As with block-max WAND, a
+passage first adds up these maxima, and blocks of items that can't reach the threshold are
+skipped without reading their postings. The others are read, and an item is scored in full
+only where its own bound reaches the threshold. What is found is verified by the share of
+the item's word sequences that the passage holds. All passages of a batch are asked at once.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ K1, B = 1.2, 0.75
 SHINGLE = 5
 # Share of the threshold that an item's block of lighter words may reach together.
 LIGHT_SHARE = 0.6
+# Neighbouring items whose postings of a word form one block.
+BLOCK_ITEMS = 8
+# More than what bounds can lose by rounding.
+ROUNDING = 1e-9
 # Characters of benchmark text in one index; a larger benchmark is searched index by index.
 INDEX_CHARS = 32_000_000
 
@@ -44,6 +50,11 @@ def item_words(question: str | None, answer: str | None) -> list[str]:
     return ((question or "") + " " + (answer or "")).lower().split()
 
 
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of these sizes, one range after the other."""
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class Totals:
     """What BM25 needs to know of the whole benchmark: number of items, their mean and largest length in words, and how many hold each word."""
@@ -82,6 +93,23 @@ class ItemIndex:
         flat = [p for t in range(len(heavy)) for p in heavy[t]]
         self.items = np.array([i for i, _ in flat], np.int64)
         self.values = np.array([v for _, v in flat])
+        # Blocks in the order of the postings: where each begins, its items' place and its largest weight.
+        place = self.items // BLOCK_ITEMS
+        begins = np.flatnonzero(np.diff(np.repeat(np.arange(len(heavy)), counts) * (len(items) + 1) + place, prepend=-1))
+        self.block_first = np.append(begins, len(self.items))
+        self.block_place = place[begins]
+        self.block_max = np.maximum.reduceat(self.values, begins) if len(begins) else self.values
+        self.first_block = np.searchsorted(begins, self.first)
+        self.light_max = np.array([self.light_sum[i : i + BLOCK_ITEMS].max() for i in range(0, len(items), BLOCK_ITEMS)])
+
+    def open_blocks(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(passage, block) of the blocks that can hold an item to be found, for passages and the words in them."""
+        sizes = self.first_block[term + 1] - self.first_block[term]
+        block, passage = _ranges(self.first_block[term], sizes), np.repeat(passage, sizes)
+        places, where = np.unique(passage * len(self.light_max) + self.block_place[block], return_inverse=True)
+        bound = np.bincount(where, weights=self.block_max[block]) + self.light_max[places % len(self.light_max)]
+        reach = (bound >= self.threshold - ROUNDING)[where]
+        return passage[reach], block[reach]
 
     def search(self, documents: list[list[str]]) -> list[tuple[int, int, float, float]]:
         """(document, item, score, overlap) of every item found."""
@@ -95,13 +123,13 @@ class ItemIndex:
         place = at + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)[at]
         passage = np.concatenate([place // self.span, place // self.span - 1])
         keys = np.unique(passage * len(self.first) + np.tile(terms[at], 2))
-        passage, term = keys // len(self.first), keys % len(self.first)
-        counts = self.first[term + 1] - self.first[term]
-        posting = np.repeat(self.first[term] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        passage, block = self.open_blocks(keys // len(self.first), keys % len(self.first))
+        counts = self.block_first[block + 1] - self.block_first[block]
+        posting = _ranges(self.block_first[block], counts)
         pairs, where = np.unique(np.repeat(passage, counts) * len(self.ids) + self.items[posting], return_inverse=True)
         bound = np.bincount(where, weights=self.values[posting]) + self.light_sum[pairs % len(self.ids)]
         found = []
-        for pair in pairs[bound >= self.threshold].tolist():
+        for pair in pairs[bound >= self.threshold - ROUNDING].tolist():
             start, item = divmod(pair, len(self.ids))
             doc = int(np.searchsorted(starts, (start + 1) * self.span, side="right")) - 1
             low = start * self.span - int(starts[doc])

@@ -409,3 +409,33 @@ def test_benchmark_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypa
     whole = found()
     monkeypatch.setattr(decontamination, "INDEX_CHARS", 700)
     assert len(whole) >= 12 and found() == whole
+
+
+def test_skipped_blocks_hold_nothing():
+    """The hits of a block-wise search against scoring every item in every passage."""
+    rng = random.Random(8)
+    items = [(i, made_up(3000 + i, rng.randrange(4, 40), 20_000), None) for i in range(400)]
+    words = [decontamination.item_words(q, a) for _, q, a in items]
+    totals = decontamination.Totals(len(items), sum(map(len, words)) / len(items), max(map(len, words)), Counter(w for x in words for w in set(x)))
+    index = decontamination.ItemIndex(items, 0.5, totals)
+    texts = [made_up(9000 + i, 150, 20_000).split() for i in range(60)]
+    for i, text in enumerate(texts):  # whole items and halves of items
+        text[40:40] = words[i * 5][: None if i % 2 else len(words[i * 5]) // 2 + 2]
+    seen = [0, 0]
+    ask = index.open_blocks
+
+    def counted(passage, term):
+        found = ask(passage, term)
+        seen[0] += len(found[0])
+        seen[1] += int((index.first_block[term + 1] - index.first_block[term]).sum())
+        return found
+
+    index.open_blocks = counted
+    got = {(doc, item) for doc, item, _, _ in index.search(texts)}
+    wanted = set()
+    for doc, text in enumerate(texts):
+        for start in range(-index.span, len(text), index.span):
+            held = set(text[max(0, start) : start + 2 * index.span])
+            wanted |= {(doc, i) for i, w in enumerate(index.weights) if sum(v for x, v in w.items() if x in held) >= 0.5}
+    assert got == wanted and len(got) >= 60
+    assert 2 * seen[0] < seen[1]  # most blocks are skipped
