@@ -6,11 +6,15 @@ tree: a branch that looks the same on most pages and holds the same text there h
 entropy, hence little importance, and is removed. What elements of the same kind are worth
 on all hosts counts too, like half a page, so that few pages of a host tell little by themselves.
 Where a page marks its article, a branch inside has to be less important still to be removed.
+
+A site's tree grows with its pages, so no page gets the whole of it: each page is joined
+only to what the trees say about its own elements.
 """
 
 from __future__ import annotations
 
 import html
+import json
 import re
 from collections.abc import Iterator
 
@@ -18,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from sitekpi.llm.arrow import add_columns
 from sitekpi.session import materialize
@@ -33,6 +37,8 @@ PRIOR_PAGES = 0.5
 MAX_DEPTH = 200
 # Weight of the children's importance for each further style of an element.
 DAMPING = 0.9
+# Stands for all looks of an element, where a text's hash stands for one.
+ANY_LOOK = 0
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -184,33 +190,35 @@ def _is_leaf(node: Node) -> bool:
     return all(isinstance(c, str) or c.tag in _INLINE or c.tag in _VOID for c in node.children)
 
 
-def style_features(node: Node, place: int) -> Iterator[tuple[int, int, int]]:
-    """(element of the site's style tree, what this page shows there, kind of element): child elements, or the text of a leaf."""
+def style_features(node: Node, place: int) -> Iterator[tuple[int, int, int, bool]]:
+    """(element of the site's style tree, what this page shows there, kind of element, whether it is a leaf): child elements, or the text of a leaf."""
     if _is_leaf(node):
         if text := node_text(node):
-            yield place, _hash(text), _hash("leaf", node.label)
+            yield place, _hash(text), _hash("leaf", node.label), True
         return
     style = _hash(*[c.label for c in node.children if isinstance(c, Node)])
-    yield place, style, _hash("branch", node.label)
+    yield place, style, _hash("branch", node.label), False
     for i, c in enumerate(node.children):
         if isinstance(c, Node):
             yield from style_features(c, _hash(place, style, i, c.label))
 
 
-def importance(node: Node, place: int, common: dict[int, float], shown: dict[tuple[int, int], float], marked: bool = False) -> float:
+def importance(node: Node, place: int, worth: dict[tuple[int, int], float], marked: bool = False) -> float:
     """Importance of a branch from 0 to 1; branches of too little importance are taken out of the tree on the way.
 
-    ``marked`` tells that the branch is in an article or main element.
+    ``worth`` holds what texts are worth at a place of the site's tree, and, under ``ANY_LOOK``, what
+    the element there is worth; others count in full. ``marked`` tells that the branch is in an
+    article or main element.
     """
     if _is_leaf(node):
         text = node_text(node)
-        return shown.get((place, _hash(text)), 1.0) if text else 0.0
+        return worth.get((place, _hash(text)), 1.0) if text else 0.0
     style = _hash(*[c.label for c in node.children if isinstance(c, Node)])
     values, kept = [], []
     for i, c in enumerate(node.children):
         if isinstance(c, Node):
             inside = marked or c.tag in _MARKS
-            value = importance(c, _hash(place, style, i, c.label), common, shown, inside)
+            value = importance(c, _hash(place, style, i, c.label), worth, inside)
             if value < (MIN_MARKED_IMPORTANCE if inside else MIN_IMPORTANCE) and node_text(c):
                 values.append(value)
                 continue
@@ -219,28 +227,48 @@ def importance(node: Node, place: int, common: dict[int, float], shown: dict[tup
             values.append(1.0)
         kept.append(c)
     node.children = kept
-    own = common.get(place, 1.0)
+    own = worth.get((place, ANY_LOOK), 1.0)
     return max(values, default=0.0) * DAMPING + own * (1 - DAMPING)
 
 
-def _tree_statistics(pages: DataFrame) -> DataFrame:
-    """Per host: elements whose look hardly varies, and texts found on most pages that have their element."""
+def _outline(node: Node) -> list:
+    """A branch as nested lists: tag, label, then the children. All that a leaf holds becomes one string."""
+    if _is_leaf(node):
+        return [node.tag, node.label, "".join(_strings(node))]
+    return [node.tag, node.label, *(c if isinstance(c, str) else _outline(c) for c in node.children)]
+
+
+def _from_outline(outline: list) -> Node:
+    node = Node(outline[0])
+    node.label = outline[1]
+    node.children = [c if isinstance(c, str) else _from_outline(c) for c in outline[2:]]
+    return node
+
+
+def _page_features(pages: DataFrame) -> DataFrame:
+    """Per page: _host, _key, a hash of its text, and its elements as ``style_features`` gives them."""
+    feature = StructType([StructField(c, LongType()) for c in ("place", "shows", "kind")] + [StructField("leaf", BooleanType())])
+    arrow_feature = pa.struct([("place", pa.int64()), ("shows", pa.int64()), ("kind", pa.int64()), ("leaf", pa.bool_())])
 
     def make():
         def features(sources):
             keys, found = [], []
             for s in sources:
                 root = page_tree(s or "")
-                found.append([dict(zip(("place", "shows", "kind"), f)) for f in style_features(root, 0)])
+                found.append([dict(zip(("place", "shows", "kind", "leaf"), f)) for f in style_features(root, 0)])
                 keys.append(_hash(node_text(root)))
-            return [pa.array(keys, pa.int64()), pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("place", "shows", "kind")])))]
+            return [pa.array(keys, pa.int64()), pa.array(found, pa.list_(arrow_feature))]
 
         return features
 
-    pair = StructType([StructField(c, LongType()) for c in ("place", "shows", "kind")])
-    fields = [StructField("content", LongType()), StructField("features", ArrayType(pair))]
+    fields = [StructField("content", LongType()), StructField("features", ArrayType(feature))]
+    return add_columns(pages.select("_host", "_key", "_html"), "_html", fields, make).where(F.size("features") > 0)
+
+
+def _tree_worths(features: DataFrame) -> DataFrame:
+    """Per host: worth of the texts found on most pages that have their element, and of the elements that hold them or hardly vary."""
     # Copies of a page count once: their text repeats, but isn't the site's.
-    seen = add_columns(pages.select("_host", "_html"), "_html", fields, make).where(F.size("features") > 0).dropDuplicates(["_host", "content"])
+    seen = features.select("_host", "content", "features").dropDuplicates(["_host", "content"])
     shows = seen.select("_host", F.inline("features")).groupBy("_host", "place", "shows").agg(F.count("*").alias("k"), F.min("kind").alias("kind"))
     shows = materialize(shows, "style-tree")
     k = F.col("k")
@@ -256,7 +284,20 @@ def _tree_statistics(pages: DataFrame) -> DataFrame:
     low = shows.where("k > 1").select("_host", "place", "shows", "k").join(places, ["_host", "place"]).join(kinds, F.col("kind") == F.col("_kind"))
     value = F.greatest(F.lit(0.0), 1 - F.log("k") / F.log("m"))
     rows = low.select("_host", "place", "shows", weighed(value).alias("value"), weighed(F.col("entropy")).alias("entropy")).where("value < 0.5")
-    return rows.groupBy(F.col("_host").alias("_site")).agg(F.collect_list(F.struct("place", "shows", "value", "entropy")).alias("_tree"))
+    element = F.struct(F.lit(ANY_LOOK).cast("long").alias("shows"), F.col("entropy").alias("worth"))
+    both = rows.select("_host", "place", F.inline(F.array(F.struct("shows", F.col("value").alias("worth")), element)))
+    return both.groupBy("_host", "place", "shows").agg(F.min("worth").alias("worth"))
+
+
+def _page_worths(pages: DataFrame) -> DataFrame:
+    """Per _host and _key: what the site's tree says about the page's own elements."""
+    features = materialize(_page_features(pages), "page-features")
+    # Written, so that Spark knows its size: a small table reaches the pages without a shuffle.
+    worths = materialize(_tree_worths(features), "style-worths")
+    looks = features.select("_host", "_key", F.inline("features"))
+    looks = looks.select("_host", "_key", "place", F.when(F.col("leaf"), F.col("shows")).otherwise(F.lit(ANY_LOOK)).alias("shows"))
+    # A set, since copies of a page have one key.
+    return looks.join(worths, ["_host", "place", "shows"]).groupBy("_host", "_key").agg(F.collect_set(F.struct("place", "shows", "worth")).alias("_worths"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -267,19 +308,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     empty table gives an empty result.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"://([^/?#]*)", 1)), F.lit(""))
-    rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host.alias("_host"), F.col(html_col).alias("_html"))
-    trees = _tree_statistics(rows)
-    joined = rows.join(trees, F.col("_host") == F.col("_site"), "left")
-    paired = joined.select("_id", "_url", F.struct(F.col("_html").alias("text"), F.col("_tree").alias("tree")).alias("_page"))
+    # Should two pages of a host share a key, each also gets what is known about the other's elements, which changes nothing.
+    key = F.xxhash64(html_col).alias("_key")
+    rows = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host.alias("_host"), key, F.col(html_col).alias("_html"))
+    worths = _page_worths(rows)
+
+    def make_outlines():
+        return lambda sources: [pa.array([json.dumps(_outline(page_tree(s or "")), ensure_ascii=False) for s in sources], pa.string())]
+
+    # Outlines are smaller than pages, which spares the shuffle.
+    outlines = add_columns(rows, "_html", [StructField("_outline", StringType())], make_outlines)
+    joined = outlines.join(worths, ["_host", "_key"], "left")
+    paired = joined.select("_id", "_url", F.struct(F.col("_outline").alias("text"), F.col("_worths").alias("worths")).alias("_page"))
 
     def make():
         def extract(found):
             texts = []
             for page in found:
-                root = page_tree(page["text"] or "")
-                if page["tree"]:
-                    shown = {(r["place"], r["shows"]): r["value"] for r in page["tree"]}
-                    importance(root, 0, {r["place"]: r["entropy"] for r in page["tree"]}, shown)
+                root = _from_outline(json.loads(page["text"]))
+                if page["worths"]:
+                    importance(root, 0, {(r["place"], r["shows"]): r["worth"] for r in page["worths"]})
                 texts.append(node_text(root))
             return [pa.array([t.encode("utf-8", "replace").decode() for t in texts], pa.string())]
 

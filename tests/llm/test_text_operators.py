@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitekpi.llm import decontamination, language_id, line_dedup, ngram_join, packing, page_text, quality_rules, repeats, token_counts, tokenizing, url_filter
+from sitekpi.llm.arrow import add_columns
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, _text int, length string"
@@ -357,6 +358,18 @@ def test_page_text_of_ordinary_layouts(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_a_page_gets_only_its_own_part_of_the_sites_tree(spark, monkeypatch):
+    """Made-up pages of one site with a note for each of 12 topics: what reaches a page doesn't grow with the site."""
+    given = []
+    monkeypatch.setattr(page_text, "add_columns", lambda df, *args: given.append(df) or add_columns(df, *args))
+    pages = [f"<div><section class=topic{i % 12}><div>Note {i % 12}</div><p>{made_up(i, 20)}</p></section></div>" for i in range(72)]
+    rows = [(i, "http://a.b/x", h) for i, h in enumerate(pages)]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: made_up(i, 20) for i in range(72)}
+    (known,) = (c for c in given[-1].schema["_page"].dataType.names if c != "text")
+    assert 0 < given[-1].select(F.max(F.size(f"_page.{known}"))).first()[0] <= 5
+
+
 def test_no_set_with_a_partner_is_set_aside(spark):
     """Pairs that are barely similar, with all tokens that they don't share before the common ones."""
     rows = []
