@@ -14,6 +14,9 @@ from sitekpi.llm.arrow import slices
 # Characters of a long text that are split into pieces at a time.
 SEGMENT_CHARS = 1_000_000
 
+# Words that an encoder keeps the values of, about 150 bytes each.
+KNOWN_WORDS = 400_000
+
 # White space as the tokenizers' patterns define it: ASCII, then the rest.
 _ASCII = r"\t-\r "
 _WIDE = r"\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -61,8 +64,9 @@ def safe_segments(text: str, most: int) -> list[str]:
 class PieceEncoder:
     """Token ids of pieces for a tokenizer definition (the content of its .json file).
 
-    Pieces seen before are looked up. About ``remember`` bytes of pieces are kept; as frequent
-    ones come early, the rest are rare and encoded again when they return.
+    Pieces seen before are looked up, and so are words seen before with another case or mark.
+    About ``remember`` bytes of pieces are kept; as frequent ones come early, the rest are rare
+    and encoded again when they return.
     """
 
     def __init__(self, definition: str, lengths_only: bool = False, remember: int = 150_000_000):
@@ -73,11 +77,11 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lengths_only, self.remember, self.known, self.passing = lengths_only, remember, {}, ()
-        self.marks = {}
+        self.marks, self.words = {}, {}
         if getattr(self.tokenizer.model, "end_of_word_suffix", None):
             marks = {m: self._values([m])[0] for m in ".,"}
             words = "an other. word, THIS déjà Übergröße. piñón, ÿ".split()
-            found = [self._word(w, marks, {}) for w in words]
+            found = [self._word(w.lower(), marks, {}) for w in words]
             if None not in found and reduce(add, found) == self._values([" ".join(words)])[0]:
                 self.marks = marks
 
@@ -85,12 +89,11 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [len(e) for e in found] if self.lengths_only else [array("I", e.ids).tobytes() for e in found]
 
-    def _word(self, piece: str, marks: dict, words: dict):
-        """Value of a word in Latin letters with at most one mark after it, straight from the BPE model; None for others.
+    def _word(self, word: str, marks: dict, words: dict):
+        """Value of a lower-case word in Latin letters with at most one mark after it, straight from the BPE model; None for others.
 
-        ``words`` holds the values of the words without case and marks, and gets new ones.
+        ``words`` holds the values of the words without marks, and gets new ones.
         """
-        word = piece.strip(" \n").lower()
         mark = marks.get(word[-1:])
         if mark is not None:
             word = word[:-1]
@@ -107,14 +110,20 @@ class PieceEncoder:
         return value if mark is None else value + mark
 
     def _encode(self, pieces: list[str]) -> dict:
-        found, others, words = {}, pieces, {}
+        found, others, words = {}, pieces, self.words
         if self.marks:
             others = []
             for p in pieces:
-                if (value := self._word(p, self.marks, words)) is None:
+                word = p.strip(" \n").lower()
+                value = words.get(word)
+                if value is None:
+                    value = self._word(word, self.marks, words)
+                if value is None:
                     others.append(p)
                 else:
                     found[p] = value
+            while len(words) > KNOWN_WORDS:  # the latest ones, which are rare
+                words.popitem()
         found.update(zip(others, self._values(others)))
         return found
 

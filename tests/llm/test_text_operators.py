@@ -7,7 +7,9 @@ import os
 import random
 import re
 import zlib
+from array import array
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -358,6 +360,21 @@ def test_page_text_of_ordinary_layouts(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    """Words seen in an earlier batch serve with another case or mark; words beyond the most that are kept are encoded again."""
+    monkeypatch.setattr(tokenizing, "KNOWN_WORDS", 2)
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokenizing.PieceEncoder(f.read())
+    encoder.lookup({" cheese", "\nBread."})
+    encoder.lookup({" butter"})
+    pieces = [" Butter,", " Cheese,", " BREAD"]
+    expected = {p: array("I", library_ids("word_bpe_49k.json", p)).tobytes() for p in pieces}
+    assert {p: encoder.lookup({p})[p] for p in pieces} == expected
+    # Without a model, only known words have values.
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=lambda texts, add_special_tokens: [])
+    assert encoder.lookup({" CHEESE."})[" CHEESE."] == encoder.known[" cheese"] + encoder.marks["."]
+
+
 def test_a_page_gets_only_its_own_part_of_the_sites_tree(spark, monkeypatch):
     """Made-up pages of one site with a note for each of 12 topics: what reaches a page doesn't grow with the site."""
     given = []
